@@ -74,3 +74,25 @@ def show_fees(pairs: DataFrame) -> DataFrame:
         F.sum("fee").alias("fee_sum"),
         F.count("fee").alias("fees_known"),
     )
+
+
+def redelivery_report(ds) -> DataFrame:
+    """Per feed: rows, distinct seq, and rows delivered more than once."""
+    parts = []
+    for feed in ("attendance", "bookings", "show_moves"):
+        parts.append(
+            ds[feed].agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("seq").alias("distinct_seq"))
+            .select(F.lit(feed).alias("feed"), "rows", "distinct_seq", (F.col("rows") - F.col("distinct_seq")).alias("redelivered"))
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def late_arrivals(ds, slack_hours: int = 1) -> DataFrame:
+    """Attendance rows captured more than ``slack_hours`` before the latest capture
+    time among rows with a smaller seq; ``lateness_us`` is the gap in microseconds."""
+    from aforo.operators.ordering import max_before_seq
+
+    rows = distinct_seq(ds["attendance"]).select("seq", "recorded_at")
+    high = max_before_seq(rows, "recorded_at", "_high")
+    gap = F.unix_micros(F.col("_high")) - F.unix_micros(F.col("recorded_at"))
+    return high.filter(gap > slack_hours * 3_600_000_000).select("seq", "recorded_at", gap.alias("lateness_us"))

@@ -1,17 +1,17 @@
-"""Reference SQL for the reports, in plain join-then-group form.
+"""Reference SQL for the queries, in plain join-then-group form.
 
-Each ``sql/<query>.sql`` file states what a query returns, over the tables
-registered as views under their own names (DuckDB dialect). They serve as
-independent checks of the Spark plans, which pre-aggregate facts before
-joining.
+Each ``sql/<query>.sql`` file beside a module states what that query
+returns, over the tables registered as views under their own names (DuckDB
+dialect). They serve as independent checks of the Spark plans, which
+pre-aggregate facts and rank in blocks.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+PACKAGE_DIR = Path(__file__).resolve().parent.parent
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {p.stem: p.read_text() for p in sorted(PACKAGE_DIR.glob("*/sql/*.sql"))}
