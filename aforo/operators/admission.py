@@ -32,7 +32,7 @@ from aforo.sources.tables import Dataset
 DEFAULT_AS_OF = "2026-06-30"
 
 
-def _first_rule(*rules: tuple[str, F.Column]) -> F.Column:
+def first_rule(*rules: tuple[str, F.Column]) -> F.Column:
     """The name of the first rule whose condition holds, else null."""
     expr = F.lit(None).cast("string")
     for name, cond in reversed(rules):
@@ -40,7 +40,7 @@ def _first_rule(*rules: tuple[str, F.Column]) -> F.Column:
     return expr
 
 
-def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_rule(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.filter(F.col("rule").isNotNull()), df.filter(F.col("rule").isNull())
 
 
@@ -147,15 +147,15 @@ def admit_attendance(
     rated = F.col("rating").isNotNull()
     rows = rows.withColumn(
         "rule",
-        _first_rule(
+        first_rule(
             ("rating_range", rated & ~F.col("rating").between(0, 5)),
             ("foreign_key", F.col("_person_known").isNull() | F.col("_show_known").isNull()),
             ("future_rating", rated & (F.col("show_date") > F.to_date(F.lit(as_of)))),
         ),
     )
-    early, rest = _split(rows)
+    early, rest = split_by_rule(rows)
     rest = first_per_key(rest, ["person_id", "show_id"], "primary_key")
-    repeated, rest = _split(rest)
+    repeated, rest = split_by_rule(rest)
     admitted = within_capacity(rest)
     return _union_all(early, repeated, admitted).select("seq", "person_id", "show_id", "rating", "rule")
 
@@ -179,15 +179,15 @@ def admit_bookings(feed: DataFrame, artists: DataFrame, shows: DataFrame) -> Dat
     )
     rows = rows.withColumn(
         "rule",
-        _first_rule(
+        first_rule(
             ("positive", F.col("fee") <= 0),
             ("type", F.abs(F.col("fee")) >= F.lit(FEE_LIMIT).cast(DecimalType(12, 2))),
             ("foreign_key", F.col("_artist_known").isNull() | F.col("_show_known").isNull()),
         ),
     )
-    early, rest = _split(rows)
+    early, rest = split_by_rule(rows)
     rest = first_per_key(rest, ["show_id", "person_id"], "primary_key")
-    repeated, rest = _split(rest)
+    repeated, rest = split_by_rule(rest)
     clashes = first_per_key(rest, ["person_id", "show_date", "start_sec"], "artist_clash")
     return _union_all(early, repeated, clashes).select(
         "seq", "person_id", "show_id", F.col("fee").cast(DecimalType(12, 2)).alias("fee"), "rule"
