@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aforo.operators import admission, checks, feeds
+from aforo.operators import admission, checks, estimates, feeds, graph, learn
 from aforo.plans import jobs, reports
 from aforo.session import scratch_path
 from aforo.sources.tables import load_dataset, load_typed_shows
@@ -242,3 +242,32 @@ def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def nightly_show_summary(spark: SparkSession, root: str) -> DataFrame:
     return jobs.nightly_show_summary(_ds(spark, root), scratch_path(spark, "nightly"))
+
+
+# Graphs, estimates and learned models.
+def artist_collaboration_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graph.artist_collaboration_groups(_ds(spark, root))
+
+
+def person_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graph.person_identity_groups(_ds(spark, root))
+
+
+def approx_distinct_attendees_by_venue(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_attendees_by_venue(_ds(spark, root))
+
+
+def approx_price_quantiles_by_locality(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_price_quantiles_by_locality(_ds(spark, root))
+
+
+def approx_heavy_shows(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_heavy_shows(_ds(spark, root))
+
+
+def predict_missing_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return learn.predict_missing_ratings(_ds(spark, root))
+
+
+def forecast_show_demand(spark: SparkSession, root: str) -> DataFrame:
+    return learn.forecast_show_demand(_ds(spark, root))
