@@ -51,34 +51,47 @@ def _union_all(*parts: DataFrame) -> DataFrame:
     return out
 
 
-def first_per_key(df: DataFrame, key: list[str], rule: str) -> DataFrame:
+def first_per_key(df: DataFrame, key: list[str], rule: str, seen: DataFrame | None = None) -> DataFrame:
     """Set ``rule`` on every row of ``df`` except the smallest seq of each key.
 
-    Rows with a null key part are left as they are. The smallest seq per key
-    is a partial aggregation joined back on the key.
+    Keys listed in ``seen`` (already stored) are taken for every row. Rows
+    with a null key part are left as they are. The smallest seq per key is a
+    partial aggregation joined back on the key.
     """
     has_key = F.lit(True)
     for k in key:
         has_key = has_key & F.col(k).isNotNull()
     keyed = df.filter(has_key)
     first = keyed.groupBy(*key).agg(F.min("seq").alias("_first"))
+    taken = F.col("seq") != F.col("_first")
+    if seen is not None:
+        keyed = keyed.join(seen.select(*key).distinct().withColumn("_seen", F.lit(True)), key, "left")
+        taken = taken | F.col("_seen").isNotNull()
     marked = keyed.join(first, key).withColumn(
-        "rule", F.when(F.col("seq") != F.col("_first"), F.lit(rule)).otherwise(F.col("rule"))
-    ).drop("_first")
+        "rule", F.when(taken, F.lit(rule)).otherwise(F.col("rule"))
+    ).drop("_first", "_seen")
     return marked.unionByName(df.filter(~has_key))
 
 
-def within_capacity(df: DataFrame, capacity_col: str = "capacity", rule: str = "capacity") -> DataFrame:
+def within_capacity(
+    df: DataFrame, capacity_col: str = "capacity", rule: str = "capacity", prior: DataFrame | None = None
+) -> DataFrame:
     """Set ``rule`` on rows beyond their show's capacity, earliest seq first.
 
-    A null capacity means no limit; zero or less admits nothing.
+    A null capacity means no limit; zero or less admits nothing. ``prior``
+    (show_id, admitted) counts seats already taken by stored rows.
     """
     limited, unlimited = df.filter(F.col(capacity_col).isNotNull()), df.filter(F.col(capacity_col).isNull())
-    ranked = rank_by_seq(limited, ["show_id"], "_rank").withColumn(
+    ranked = rank_by_seq(limited, ["show_id"], "_rank")
+    taken = F.col("_rank")
+    if prior is not None:
+        ranked = ranked.join(prior.select("show_id", F.col("admitted").alias("_prior")), "show_id", "left")
+        taken = taken + F.coalesce(F.col("_prior"), F.lit(0))
+    ranked = ranked.withColumn(
         "rule",
-        F.when(F.col("_rank") > F.greatest(F.col(capacity_col), F.lit(0)), F.lit(rule)).otherwise(F.col("rule")),
+        F.when(taken > F.greatest(F.col(capacity_col), F.lit(0)), F.lit(rule)).otherwise(F.col("rule")),
     )
-    return ranked.drop("_rank").unionByName(unlimited)
+    return ranked.drop("_rank", "_prior").unionByName(unlimited)
 
 
 def _show_limits(ds: Dataset) -> DataFrame:
@@ -126,14 +139,22 @@ def admit_timely_ratings(ds: Dataset, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 
 def admit_attendance(
-    feed: DataFrame, people: DataFrame, shows: DataFrame, venues: DataFrame, as_of: str = DEFAULT_AS_OF
+    feed: DataFrame,
+    people: DataFrame,
+    shows: DataFrame,
+    venues: DataFrame,
+    as_of: str = DEFAULT_AS_OF,
+    seen_pairs: DataFrame | None = None,
+    admitted_per_show: DataFrame | None = None,
 ) -> DataFrame:
-    """Admit an attendance feed into an empty table; one row per distinct seq.
+    """Admit an attendance feed; one row per distinct seq.
 
     Rules, first that applies: rating_range, foreign_key, future_rating,
     primary_key (a pair already seen among rows passing the rules above),
     capacity (the show's venue is full). Columns: seq, person_id, show_id,
-    rating, rule.
+    rating, rule. Into an empty table by default; ``seen_pairs`` (person_id,
+    show_id) and ``admitted_per_show`` (show_id, admitted) describe rows
+    stored before, all with smaller seq.
     """
     limits = shows.select("show_id", "show_date", "venue_id").join(
         venues.select("venue_id", "capacity"), "venue_id", "left"
@@ -154,19 +175,27 @@ def admit_attendance(
         ),
     )
     early, rest = split_by_rule(rows)
-    rest = first_per_key(rest, ["person_id", "show_id"], "primary_key")
+    rest = first_per_key(rest, ["person_id", "show_id"], "primary_key", seen_pairs)
     repeated, rest = split_by_rule(rest)
-    admitted = within_capacity(rest)
+    admitted = within_capacity(rest, prior=admitted_per_show)
     return _union_all(early, repeated, admitted).select("seq", "person_id", "show_id", "rating", "rule")
 
 
-def admit_bookings(feed: DataFrame, artists: DataFrame, shows: DataFrame) -> DataFrame:
-    """Admit a booking feed into an empty table; one row per distinct seq.
+def admit_bookings(
+    feed: DataFrame,
+    artists: DataFrame,
+    shows: DataFrame,
+    seen_pairs: DataFrame | None = None,
+    held_slots: DataFrame | None = None,
+) -> DataFrame:
+    """Admit a booking feed; one row per distinct seq.
 
     Rules, first that applies: positive (fee zero or less), type (fee too
     wide), foreign_key (unknown show or a person who is not an artist),
     primary_key (pair already seen), artist_clash (the artist already holds
     that show date and start time). Columns: seq, person_id, show_id, fee, rule.
+    Into an empty table by default; ``seen_pairs`` (show_id, person_id) and
+    ``held_slots`` (person_id, show_date, start_sec) describe stored rows.
     """
     slots = shows.select("show_id", "show_date", start_seconds(F.col("start_time")).alias("start_sec")).withColumn(
         "_show_known", F.lit(True)
@@ -186,11 +215,12 @@ def admit_bookings(feed: DataFrame, artists: DataFrame, shows: DataFrame) -> Dat
         ),
     )
     early, rest = split_by_rule(rows)
-    rest = first_per_key(rest, ["show_id", "person_id"], "primary_key")
+    rest = first_per_key(rest, ["show_id", "person_id"], "primary_key", seen_pairs)
     repeated, rest = split_by_rule(rest)
-    clashes = first_per_key(rest, ["person_id", "show_date", "start_sec"], "artist_clash")
+    clashes = first_per_key(rest, ["person_id", "show_date", "start_sec"], "artist_clash", held_slots)
     return _union_all(early, repeated, clashes).select(
-        "seq", "person_id", "show_id", F.col("fee").cast(DecimalType(12, 2)).alias("fee"), "rule"
+        "seq", "person_id", "show_id", F.col("fee").cast(DecimalType(12, 2)).alias("fee"), "rule",
+        "show_date", "start_sec",
     )
 
 
@@ -199,7 +229,7 @@ def admit_attendance_feed(ds: Dataset, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 
 def admit_booking_feed(ds: Dataset) -> DataFrame:
-    return admit_bookings(ds["bookings"], ds["artists"], ds["shows"])
+    return admit_bookings(ds["bookings"], ds["artists"], ds["shows"]).drop("show_date", "start_sec")
 
 
 def audit_over_capacity(ds: Dataset) -> DataFrame:

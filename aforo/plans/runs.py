@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aforo.operators import admission, checks, estimates, feeds, graph, learn
 from aforo.plans import jobs, reports
+from aforo.streaming import feeds as stream
 from aforo.session import scratch_path
 from aforo.sources.tables import load_dataset, load_typed_shows
 
@@ -271,3 +272,53 @@ def predict_missing_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_show_demand(spark: SparkSession, root: str) -> DataFrame:
     return learn.forecast_show_demand(_ds(spark, root))
+
+
+# Streaming jobs: consume the whole feed as a stream, then return the final tables.
+def _feed(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def stream_admit_attendance(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    log = stream.stream_admit_attendance(
+        spark, _feed(root, "attendance"), ds["people"], ds["shows"], ds["venues"], scratch_path(spark, "stream_attendance")
+    )
+    return stream.admitted_attendance(log)
+
+
+def stream_sold_out_alerts(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    log = stream.stream_admit_attendance(
+        spark, _feed(root, "attendance"), ds["people"], ds["shows"], ds["venues"], scratch_path(spark, "stream_alerts")
+    )
+    return stream.sold_out_alerts(log)
+
+
+def stream_admit_bookings(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    log = stream.stream_admit_bookings(
+        spark, _feed(root, "bookings"), ds["artists"], ds["shows"], scratch_path(spark, "stream_bookings")
+    )
+    return stream.admitted_bookings(log)
+
+
+def stream_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_hourly"))
+    return stream.hourly_demand(log)
+
+
+def stream_daily_ratings(spark: SparkSession, root: str) -> DataFrame:
+    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_daily"))
+    return stream.daily_ratings(log)
+
+
+def stream_late_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_late"))
+    return stream.late_row_table(log)
+
+
+def stream_show_attendance(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_shows"), shows=ds["shows"])
+    return stream.current_show_state(log)
