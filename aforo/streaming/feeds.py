@@ -9,10 +9,12 @@ Feeds arrive in ``seq`` order except for redelivered copies, which repeat an
 earlier ``seq``; so a row whose ``seq`` is above the largest ``seq`` already
 processed is new without any lookup, and only rows at or below it are
 checked against the seqs already stored. Admission results equal the batch
-admission when the feed is streamed in ``seq`` order, as it is delivered. Capture times can run late: a row is late when its
-``recorded_at`` is more than the allowed lateness before the largest capture
-time among rows with a smaller ``seq``; the running maximum carries from batch
-to batch as one value and is exact per row inside a batch.
+admission when the feed is streamed in ``seq`` order, as it is delivered.
+
+Capture times can run late: a row is late when its ``recorded_at`` is more
+than the allowed lateness before the largest capture time among rows with a
+smaller ``seq``; the running maximum carries from batch to batch as one
+value and is exact per row inside a batch.
 """
 
 from __future__ import annotations
