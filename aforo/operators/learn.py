@@ -5,15 +5,13 @@ predicted by a regularised baseline model, global mean plus a per-show and a
 per-person offset, fitted by a few rounds of alternating least squares. Each
 round is two grouped sums and two joins over the rated pairs, so it runs at
 any size and no group is gathered in one task. Demand is forecast per show
-with gradient-boosted trees (Spark ML) from the venue, activity, calendar and
-price, trained on the shows already held.
+from the venue, activity and calendar as shrunken additive effects on log
+demand, learned from the shows already held; strong shrinkage keeps the
+forecast at the overall level wherever the groups show no real difference.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +95,7 @@ def show_features(ds) -> DataFrame:
         .select(
             "show_id",
             "show_date",
+            "venue_id",
             F.coalesce(F.col("records"), F.lit(0)).cast("double").alias("records"),
             F.log1p(F.greatest(F.coalesce(F.col("capacity"), F.lit(0)), F.lit(0)).cast("double")).alias("log_capacity"),
             F.coalesce(F.col("ticket_price").cast("double"), F.lit(-1.0)).alias("price"),
@@ -108,23 +107,48 @@ def show_features(ds) -> DataFrame:
     )
 
 
-def demand_model(train: DataFrame, seed: int = 7):
-    """Gradient-boosted trees on log demand from venue size, price, calendar and kind."""
-    stages = [
-        StringIndexer(inputCols=["activity_type", "locality"], outputCols=["type_idx", "town_idx"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["type_idx", "town_idx"], outputCols=["type_vec", "town_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["log_capacity", "price", "weekday", "month", "type_vec", "town_vec"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="log_records", maxIter=40, maxDepth=5, seed=seed),
-    ]
-    return Pipeline(stages=stages).fit(train.withColumn("log_records", F.log1p("records")))
+# Shrinkage of each demand effect towards zero, in shows' worth.
+DEMAND_SHRINK = 400.0
+DEMAND_EFFECTS = ("venue_id", "activity_type", "weekday", "month")
+
+
+def fit_demand_effects(train: DataFrame, rounds: int = 3) -> tuple[float, dict[str, DataFrame]]:
+    """Fit log demand = level + shrunken effects of venue, kind, weekday and month.
+
+    Each effect is the shrunken mean residual of its group, refitted in turn
+    (backfitting); groups with few shows stay near zero, so noise is not
+    mistaken for signal. Every step is one grouped sum and one join.
+    """
+    data = train.select(*DEMAND_EFFECTS, F.log1p("records").alias("y")).checkpoint()
+    level = data.agg(F.avg("y")).first()[0]
+    effects = {name: data.select(name).distinct().withColumn(f"e_{name}", F.lit(0.0)) for name in DEMAND_EFFECTS}
+    for _ in range(rounds):
+        for name in DEMAND_EFFECTS:
+            joined = data
+            for other in DEMAND_EFFECTS:
+                if other != name:
+                    joined = joined.join(effects[other], other, "left")
+            others = sum((F.coalesce(F.col(f"e_{o}"), F.lit(0.0)) for o in DEMAND_EFFECTS if o != name), F.lit(0.0))
+            effects[name] = (
+                joined.groupBy(name)
+                .agg((F.sum(F.col("y") - level - others) / (F.count(F.lit(1)) + DEMAND_SHRINK)).alias(f"e_{name}"))
+                .checkpoint()
+            )
+    return level, effects
+
+
+def predict_demand(features: DataFrame, level: float, effects: dict[str, DataFrame]) -> DataFrame:
+    out = features
+    for name in DEMAND_EFFECTS:
+        out = out.join(effects[name], name, "left")
+    log_pred = F.lit(level) + sum((F.coalesce(F.col(f"e_{n}"), F.lit(0.0)) for n in DEMAND_EFFECTS), F.lit(0.0))
+    return out.withColumn("log_prediction", log_pred)
 
 
 def forecast_show_demand(ds, as_of: str = "2026-06-30") -> DataFrame:
-    """Forecast attendance records for every show after ``as_of``, trained on shows held by then."""
+    """Forecast attendance records for every show after ``as_of``, learned from shows held by then."""
     features = show_features(ds).checkpoint()
     cutoff = F.to_date(F.lit(as_of))
-    model = demand_model(features.filter(F.col("show_date") <= cutoff))
-    future = features.filter(F.col("show_date") > cutoff)
-    return model.transform(future).select(
-        "show_id", "show_date", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_records")
-    )
+    level, effects = fit_demand_effects(features.filter(F.col("show_date") <= cutoff))
+    future = predict_demand(features.filter(F.col("show_date") > cutoff), level, effects)
+    return future.select("show_id", "show_date", F.greatest(F.expm1("log_prediction"), F.lit(0.0)).alias("predicted_records"))
