@@ -27,6 +27,7 @@ from aforo.functions.columns import start_seconds
 from aforo.operators.feeds import distinct_seq
 from aforo.operators.ordering import rank_by_seq
 from aforo.schema import FEE_LIMIT
+from aforo.session import materialize
 from aforo.sources.tables import Dataset
 
 DEFAULT_AS_OF = "2026-06-30"
@@ -174,8 +175,8 @@ def admit_attendance(
             ("future_rating", rated & (F.col("show_date") > F.to_date(F.lit(as_of)))),
         ),
     )
-    early, rest = split_by_rule(rows)
-    rest = first_per_key(rest, ["person_id", "show_id"], "primary_key", seen_pairs)
+    early, rest = split_by_rule(materialize(rows))
+    rest = materialize(first_per_key(rest, ["person_id", "show_id"], "primary_key", seen_pairs))
     repeated, rest = split_by_rule(rest)
     admitted = within_capacity(rest, prior=admitted_per_show)
     return _union_all(early, repeated, admitted).select("seq", "person_id", "show_id", "rating", "rule")
@@ -214,8 +215,8 @@ def admit_bookings(
             ("foreign_key", F.col("_artist_known").isNull() | F.col("_show_known").isNull()),
         ),
     )
-    early, rest = split_by_rule(rows)
-    rest = first_per_key(rest, ["show_id", "person_id"], "primary_key", seen_pairs)
+    early, rest = split_by_rule(materialize(rows))
+    rest = materialize(first_per_key(rest, ["show_id", "person_id"], "primary_key", seen_pairs))
     repeated, rest = split_by_rule(rest)
     clashes = first_per_key(rest, ["person_id", "show_date", "start_sec"], "artist_clash", held_slots)
     return _union_all(early, repeated, clashes).select(

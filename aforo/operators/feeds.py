@@ -23,19 +23,15 @@ def distinct_seq(feed: DataFrame) -> DataFrame:
 def attendance_pairs(attendance: DataFrame) -> DataFrame:
     """Distinct (person_id, show_id) pairs with the rating of their earliest row.
 
-    Ratings outside 0-5 count as not rated. Columns: person_id, show_id,
+    ``min_by`` keeps a null rating of the earliest row (not rated) and runs as
+    a hash aggregate with a map-side partial step. Ratings outside 0-5 count
+    as not rated. Columns: person_id, show_id,
     first_seq, rating.
     """
-    first = F.min(F.struct(F.col("seq"), F.col("rating"))).alias("first")
     return (
         attendance.groupBy("person_id", "show_id")
-        .agg(first)
-        .select(
-            "person_id",
-            "show_id",
-            F.col("first.seq").alias("first_seq"),
-            clean_rating(F.col("first.rating")).alias("rating"),
-        )
+        .agg(F.min("seq").alias("first_seq"), F.min_by("rating", "seq").alias("_rating"))
+        .select("person_id", "show_id", "first_seq", clean_rating(F.col("_rating")).alias("rating"))
     )
 
 
@@ -54,16 +50,10 @@ def booking_pairs(bookings: DataFrame) -> DataFrame:
     A fee of zero or less counts as unknown (null). Columns: show_id,
     person_id, first_seq, fee.
     """
-    first = F.min(F.struct(F.col("seq"), F.col("fee"))).alias("first")
     return (
         bookings.groupBy("show_id", "person_id")
-        .agg(first)
-        .select(
-            "show_id",
-            "person_id",
-            F.col("first.seq").alias("first_seq"),
-            positive_fee(F.col("first.fee")).alias("fee"),
-        )
+        .agg(F.min("seq").alias("first_seq"), F.min_by("fee", "seq").alias("_fee"))
+        .select("show_id", "person_id", "first_seq", positive_fee(F.col("_fee")).alias("fee"))
     )
 
 

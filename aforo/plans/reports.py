@@ -112,10 +112,9 @@ def busy_artists(ds: Dataset) -> DataFrame:
         .groupBy("person_id")
         .agg(F.count(F.lit(1)).alias("show_count"))
     )
-    pairs_total = per_person.select(F.sum("show_count")).scalar()
-    people_total = per_person.select(F.count(F.lit(1))).scalar()
+    totals = per_person.select(F.struct(F.sum("show_count").alias("pairs"), F.count(F.lit(1)).alias("people"))).scalar()
     return (
-        per_person.filter(F.col("show_count") * people_total > pairs_total)
+        per_person.filter(F.col("show_count") * totals.getField("people") > totals.getField("pairs"))
         .join(ds["artists"].select("person_id", "stage_name"), "person_id")
         .select("person_id", "stage_name", "show_count")
     )
@@ -234,11 +233,9 @@ def standout_shows(ds: Dataset, min_rating: float = 4) -> DataFrame:
     """Summary rows with revenue above the mean revenue and a rounded rating of at
     least ``min_rating``, highest revenue first."""
     summary = show_summary(ds)
-    known = summary.filter(F.col("revenue").isNotNull())
-    total = known.select(F.sum("revenue")).scalar()
-    n = known.select(F.count(F.lit(1))).scalar()
+    totals = summary.select(F.struct(F.sum("revenue").alias("total"), F.count("revenue").alias("n"))).scalar()
     return (
-        summary.filter(F.col("revenue") * n > total)
+        summary.filter(F.col("revenue") * totals.getField("n") > totals.getField("total"))
         .filter(F.col("avg_rating") >= F.lit(Decimal(str(min_rating))))
         .select("show_id", "show_name", "venue_name", "activity_name", "show_date", "attendees", "avg_rating", "revenue")
         .orderBy(F.desc("revenue"), F.asc("show_id"))

@@ -51,3 +51,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint folder for one job's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches read the stored copy instead of recomputing it from the sources,
+    and a lost executor recomputes from the checkpoint, not from the start.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -319,11 +319,10 @@ def _write_show_state(log: BatchLog, writer, batch_id: int, rows: DataFrame, sho
     """Upsert the per-show attendance table: new pairs add attendees and ratings."""
     rows = rows.join(shows.select("show_id"), "show_id", "left_semi")
     seen = log.read("pairs", PAIRS, before=batch_id)
-    first = F.min(F.struct("seq", "rating")).alias("_first")
     new_pairs = (
-        rows.groupBy("person_id", "show_id").agg(first)
+        rows.groupBy("person_id", "show_id").agg(F.min_by("rating", "seq").alias("_rating"))
         .join(seen, ["person_id", "show_id"], "left_anti")
-        .select("person_id", "show_id", F.when(F.col("_first.rating").between(0, 5), F.col("_first.rating")).alias("rating"))
+        .select("person_id", "show_id", F.when(F.col("_rating").between(0, 5), F.col("_rating")).alias("rating"))
     )
     writer.write("pairs", new_pairs.select("person_id", "show_id"))
     delta = (
