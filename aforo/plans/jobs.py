@@ -21,7 +21,7 @@ from aforo.operators.checks import duplicate_names, not_null_flags, repeated_key
 from aforo.operators.feeds import distinct_seq
 from aforo.plans import reports
 from aforo.schema import ROW_KEY
-from aforo.sources.tables import Dataset
+from aforo.sources.tables import Dataset, register_views
 
 log = logging.getLogger(__name__)
 
@@ -310,11 +310,8 @@ def publish_dataset(spark: SparkSession, ds: Dataset, out: str) -> DataFrame:
 
     tables = dict(ds)
     tables["shows"] = ds["shows"].withColumn("start_sec", start_seconds(F.col("start_time"))).drop("start_time")
-    reread: Dataset = {}
-    for name in DATASET_TABLES:
-        reread[name] = write_table(tables[name], f"{out}/{name}")
-        reread[name].createOrReplaceTempView(name)
-    reports.show_summary(reread).createOrReplaceTempView("show_summary")
+    reread: Dataset = {name: write_table(tables[name], f"{out}/{name}") for name in DATASET_TABLES}
+    register_views(reread, reports.show_summary(reread))
     parts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name in DATASET_TABLES]
     out_df = parts[0]

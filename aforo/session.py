@@ -36,11 +36,14 @@ def get_spark(master: str = "local[*]", partitions: int = 8, app: str = "aforo")
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (local
-    runs and tests) a fresh temporary folder is created and set.
+    Read from ``spark.checkpoint.dir``. Only a local session without one (local
+    runs and tests) gets a fresh temporary folder; on a cluster the setting
+    must name a shared folder, since executors cannot see the driver's disk.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="aforo-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)

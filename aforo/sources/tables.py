@@ -40,3 +40,11 @@ ALL_TABLES = (
 def load_dataset(spark: SparkSession, root: str) -> Dataset:
     """All tables under ``root``, lazily; only the columns a query uses are read."""
     return load_tables(spark, root, ALL_TABLES)
+
+
+def register_views(ds: Dataset, summary: DataFrame | None = None) -> None:
+    """Expose every table of ``ds`` by its name to SQL, and ``summary`` as show_summary."""
+    for name, df in ds.items():
+        df.createOrReplaceTempView(name)
+    if summary is not None:
+        summary.createOrReplaceTempView("show_summary")

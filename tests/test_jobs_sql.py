@@ -19,6 +19,8 @@ JOBS = [
     "rekey_people",
     "apply_show_moves",
     "publish_dataset",
+    "ingest_catalog",
+    "nightly_show_summary",
 ]
 
 
