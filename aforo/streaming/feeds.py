@@ -271,7 +271,9 @@ def capture_handler(log: BatchLog, shows: DataFrame | None = None) -> Callable[[
         writer.write("rows", mark_late(rows, high_us))
         marked = log.spark.read.parquet(f"{log.out}/rows/batch={batch_id}/attempt={writer.attempt}")
         kept = marked.filter(~F.col("late"))
-        writer.write("main", kept.drop("late").withColumn("day", _utc_day(F.col("recorded_at"))), partition_by=["day"])
+        # One file per capture day and micro-batch, not one per task and day.
+        by_day = kept.drop("late").withColumn("day", _utc_day(F.col("recorded_at"))).repartition("day")
+        writer.write("main", by_day, partition_by=["day"])
         writer.write("quarantine", marked.filter(F.col("late")).drop("late"))
         writer.write(
             "hourly",
