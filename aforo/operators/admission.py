@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from aforo.functions.columns import start_seconds
+from aforo.functions.frames import union_all
 from aforo.operators.feeds import distinct_seq
 from aforo.operators.ordering import rank_by_seq
 from aforo.schema import FEE_LIMIT
@@ -45,13 +46,6 @@ def split_by_rule(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.filter(F.col("rule").isNotNull()), df.filter(F.col("rule").isNull())
 
 
-def _union_all(*parts: DataFrame) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def first_per_key(df: DataFrame, key: list[str], rule: str, seen: DataFrame | None = None) -> DataFrame:
     """Set ``rule`` on every row of ``df`` except the smallest seq of each key.
 
@@ -179,7 +173,7 @@ def admit_attendance(
     rest = materialize(first_per_key(rest, ["person_id", "show_id"], "primary_key", seen_pairs))
     repeated, rest = split_by_rule(rest)
     admitted = within_capacity(rest, prior=admitted_per_show)
-    return _union_all(early, repeated, admitted).select("seq", "person_id", "show_id", "rating", "rule")
+    return union_all([early, repeated, admitted]).select("seq", "person_id", "show_id", "rating", "rule")
 
 
 def admit_bookings(
@@ -219,7 +213,7 @@ def admit_bookings(
     rest = materialize(first_per_key(rest, ["show_id", "person_id"], "primary_key", seen_pairs))
     repeated, rest = split_by_rule(rest)
     clashes = first_per_key(rest, ["person_id", "show_date", "start_sec"], "artist_clash", held_slots)
-    return _union_all(early, repeated, clashes).select(
+    return union_all([early, repeated, clashes]).select(
         "seq", "person_id", "show_id", F.col("fee").cast(DecimalType(12, 2)).alias("fee"), "rule",
         "show_date", "start_sec",
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from aforo.functions.columns import fold_name, is_valid_email, is_valid_phone, start_seconds
+from aforo.functions.frames import union_all
 from aforo.operators.feeds import distinct_seq
 from aforo.schema import FEE_LIMIT, LINKS, PRICE_LIMIT, RENT_LIMIT, ROW_KEY, SPECS
 from aforo.sources.tables import Dataset
@@ -60,7 +61,7 @@ def check_types(ds: Dataset) -> DataFrame:
         for t in ("people", "phones", "activities", "venues", "shows", "artists")
     ]
     parts.append(_explode_flags(distinct_seq(ds["bookings"]), "bookings", type_flags("bookings")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def not_null_flags(table: str) -> dict[str, F.Column]:
@@ -74,8 +75,11 @@ def check_not_null(ds: Dataset) -> DataFrame:
         F.col("person_id").cast("string").alias("row_key"),
         F.lit("phone").alias("column_name"),
     )
-    return _union([phones, _explode_flags(ds["venues"], "venues", not_null_flags("venues")),
-                   _explode_flags(ds["shows"], "shows", not_null_flags("shows"))])
+    return union_all([
+        phones,
+        _explode_flags(ds["venues"], "venues", not_null_flags("venues")),
+        _explode_flags(ds["shows"], "shows", not_null_flags("shows")),
+    ])
 
 
 def check_email(ds: Dataset) -> DataFrame:
@@ -163,7 +167,7 @@ def check_primary_key(ds: Dataset) -> DataFrame:
     phone_repeats = _repeat_rows(repeated_keys(phones, "phone", "person_id")).select(
         F.lit("phones").alias("table_name"), F.col("phone").alias("row_key"), "person_id", F.lit("repeat").alias("reason")
     )
-    return _union([
+    return union_all([
         repeated_pairs(ds["attendance"], "attendance"),
         repeated_pairs(ds["bookings"], "bookings"),
         phone_nulls,
@@ -187,7 +191,7 @@ def check_unique_names(ds: Dataset) -> DataFrame:
         duplicate_names(ds[t], id_col, SPECS[t].unique_name).select(F.lit(t).alias("table_name"), "id", "name")
         for t, id_col in (("activities", "activity_id"), ("venues", "venue_id"), ("artists", "person_id"))
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 def taken_slots(shows: DataFrame) -> DataFrame:
@@ -230,7 +234,7 @@ def check_foreign_key(ds: Dataset) -> DataFrame:
         if "seq" in child.columns:
             child = distinct_seq(child)
         parts.append(missing_parents(child, link.child, link.column, ds[link.parent], link.parent_column))
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_move_capacity(ds: Dataset) -> DataFrame:
@@ -258,10 +262,3 @@ def check_move_capacity(ds: Dataset) -> DataFrame:
         .withColumn("attendees", F.coalesce(F.col("attendees"), F.lit(0)).cast("long"))
         .select("seq", "show_id", "attendees", "capacity", (~refused).alias("admitted"))
     )
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
