@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aforo.schema import LINKS
 from aforo.sources.tables import Dataset
 
-# The key column a table passes on to its children when its rows are removed.
+# The key column a table passes on to its children when its rows are removed or renamed.
 CASCADE_KEY = {
     "people": "person_id",
     "artists": "person_id",
@@ -97,19 +97,37 @@ def rekey_statuses(rekeys: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
+def update_key_cascade(ds: Dataset, table: str, mapping: DataFrame, tables: tuple[str, ...]) -> Dataset:
+    """Replace keys of ``table`` by ``mapping`` (old_key, new_key) and carry the change
+    to every referencing column among ``tables``, following the links.
+
+    A child whose own key is the changed column passes it on (a person's id
+    reaches bookings through artists). Rows and all other values are unchanged.
+    """
+    m = mapping.select("old_key", "new_key").distinct()
+    columns: dict[str, set[str]] = {table: {CASCADE_KEY[table]}}
+    frontier = [table]
+    while frontier:
+        parent = frontier.pop(0)
+        for link in CASCADE_LINKS:
+            if link.parent == parent and link.child in tables:
+                columns.setdefault(link.child, set()).add(link.column)
+                if CASCADE_KEY.get(link.child) == link.column:
+                    frontier.append(link.child)
+    out = dict(ds)
+    for name, cols in columns.items():
+        if name not in tables:
+            continue
+        df = ds[name]
+        for col in sorted(cols):
+            renamed = m.select(F.col("old_key").alias(col), F.col("new_key").alias("_new"))
+            df = df.join(renamed, col, "left").withColumn(col, F.coalesce(F.col("_new"), F.col(col))).drop("_new")
+        out[name] = df.select(*ds[name].columns)
+    return {name: out[name] for name in tables}
+
+
 def rekey_people(ds: Dataset, mapping: DataFrame, tables: tuple[str, ...]) -> Dataset:
     """Replace person ids by ``mapping`` (old_person_id, new_person_id) in every table
-    of ``tables`` that holds a ``person_id``; nothing else changes."""
-    m = mapping.select("old_person_id", "new_person_id").distinct()
-    out = {}
-    for name in tables:
-        df = ds[name]
-        cols = df.columns
-        joined = df.join(m, df["person_id"] == m["old_person_id"], "left")
-        out[name] = joined.select(
-            *[
-                F.coalesce(m["new_person_id"], df["person_id"]).alias("person_id") if c == "person_id" else df[c]
-                for c in cols
-            ]
-        )
-    return out
+    of ``tables`` that refers to a person; nothing else changes."""
+    keys = mapping.select(F.col("old_person_id").alias("old_key"), F.col("new_person_id").alias("new_key"))
+    return update_key_cascade(ds, "people", keys, tables)

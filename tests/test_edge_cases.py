@@ -122,3 +122,28 @@ def test_block_rank_and_running_max_equal_plain_windows(spark, rows, bits):
     ranked = max_before_seq(rank_by_seq(df, ["g"], "r", bits=bits), "v", "m", bits=bits)
     got = {(r.g, r.seq): (r.r, r.m) for r in ranked.collect()}
     assert got == want
+
+
+def test_key_change_reaches_every_reference(spark):
+    from aforo.operators.cascade import update_key_cascade
+
+    ds = {
+        "venues": spark.createDataFrame([(1, 10), (2, 20)], "venue_id long, capacity int"),
+        "shows": spark.createDataFrame([(10, 1), (11, 2), (12, None)], "show_id long, venue_id long"),
+        "people": spark.createDataFrame([(1,), (2,)], "person_id long"),
+        "artists": spark.createDataFrame([(1, "A")], "person_id long, stage_name string"),
+        "bookings": spark.createDataFrame([(10, 1), (11, 1), (11, 2)], "show_id long, person_id long"),
+        "phones": spark.createDataFrame([("600000001", 1), ("600000002", None)], "phone string, person_id long"),
+        "attendance": spark.createDataFrame([(1, 10), (2, 11)], "person_id long, show_id long"),
+    }
+    venue_map = spark.createDataFrame([(1, 7)], "old_key long, new_key long")
+    out = update_key_cascade(ds, "venues", venue_map, ("venues", "shows"))
+    assert sorted(r.venue_id for r in out["venues"].collect()) == [2, 7]
+    assert sorted((r.show_id, r.venue_id) for r in out["shows"].collect()) == [(10, 7), (11, 2), (12, None)]
+    person_map = spark.createDataFrame([(1, 9)], "old_key long, new_key long")
+    tables = ("people", "artists", "bookings", "phones", "attendance")
+    out = update_key_cascade(ds, "people", person_map, tables)
+    assert sorted(r.person_id for r in out["people"].collect()) == [2, 9]
+    assert [r.person_id for r in out["artists"].collect()] == [9]
+    assert sorted(r.person_id for r in out["bookings"].collect()) == [2, 9, 9]
+    assert sorted((r.phone, r.person_id) for r in out["phones"].collect()) == [("600000001", 9), ("600000002", None)]
