@@ -478,3 +478,34 @@ def artist_pair_coappearances(ds: Dataset, min_shared: int = 2) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("shared_shows"), F.max("show_date").alias("last_date"))
         .filter(F.col("shared_shows") >= min_shared)
     )
+
+
+def venue_rent_coverage(ds: Dataset) -> DataFrame:
+    """Per venue and calendar month: shows held, ticket revenue, rent charged
+    (the venue's rent once per show) and how many times revenue covers rent.
+
+    coverage = revenue / rent charged, rounded half up to 2 places; null when
+    no rent is charged. Revenue sums the shows with a known price, 0 if none.
+    """
+    attendees = F.coalesce(F.col("attendees"), F.lit(0)).cast("long")
+    per_show = (
+        ds["shows"]
+        .select("show_id", "venue_id", "show_date", "ticket_price")
+        .join(ds["venues"].select("venue_id", "venue_name", "rent"), "venue_id")
+        .join(_att(ds), "show_id", "left")
+        .select(
+            "venue_id",
+            "venue_name",
+            F.trunc("show_date", "month").alias("month"),
+            (attendees.cast(DecimalType(20, 0)) * F.col("ticket_price")).alias("revenue"),
+            "rent",
+        )
+    )
+    monthly = per_show.groupBy("venue_id", "venue_name", "month").agg(
+        F.count(F.lit(1)).alias("shows"),
+        _dec(F.coalesce(F.sum("revenue"), F.lit(0)), 28, 2).alias("revenue"),
+        _dec(F.sum("rent"), 24, 2).alias("rent_charged"),
+    )
+    revenue_cents = (F.col("revenue") * 100).cast("long")
+    rent_cents = (F.col("rent_charged") * 100).cast("long")
+    return monthly.withColumn("coverage", round_ratio_half_up(revenue_cents, rent_cents, 2, 20))

@@ -322,3 +322,7 @@ def stream_show_attendance(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
     log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_shows"), shows=ds["shows"])
     return stream.current_show_state(log)
+
+
+def venue_rent_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.venue_rent_coverage(_ds(spark, root))
