@@ -62,12 +62,15 @@ def rank_by_seq(
     offsets = block_off.join(super_off, [*g, "_super"]).select(
         *g, "_block", (F.col("_soff") + F.col("_boff")).alias("_offset")
     )
+    # Number rows inside each block first: the window's partitioning and sort
+    # order then serve the join with the offsets, so rows are sorted only once.
     within = Window.partitionBy(*g, "_block").orderBy("seq")
     return (
         keyed.drop("_super")
+        .withColumn("_rn", F.row_number().over(within))
         .join(offsets, [*g, "_block"])
-        .withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-        .drop("_block", "_offset")
+        .withColumn(rank_col, (F.col("_offset") + F.col("_rn")).cast("long"))
+        .drop("_block", "_offset", "_rn")
     )
 
 
@@ -95,8 +98,9 @@ def max_before_seq(df: DataFrame, value_col: str, out_col: str, bits: int = DEFA
     within = Window.partitionBy("_block").orderBy("seq").rowsBetween(*earlier)
     return (
         keyed.drop("_super")
+        .withColumn("_inblock", F.max(value_col).over(within))
         .join(prefix, "_block")
-        .withColumn(out_col, F.greatest(F.col("_prefix"), F.max(value_col).over(within)))
-        .drop("_block", "_prefix")
+        .withColumn(out_col, F.greatest(F.col("_prefix"), F.col("_inblock")))
+        .drop("_block", "_prefix", "_inblock")
     )
 
