@@ -21,6 +21,7 @@ from aforo.operators.checks import duplicate_names, not_null_flags, repeated_key
 from aforo.operators.feeds import distinct_seq
 from aforo.plans import reports
 from aforo.schema import ROW_KEY
+from aforo.session import materialize
 from aforo.sources.tables import Dataset, register_views
 
 log = logging.getLogger(__name__)
@@ -221,14 +222,17 @@ def _local_flags(table: str) -> list[tuple[str, F.Column]]:
 
 
 def _with_rules(df: DataFrame, table: str, parents: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Add ``_rules``: the row-local rules broken, plus foreign_key against written parents."""
+    """Add ``_rules``: the row-local rules broken, plus foreign_key against written parents.
+
+    Materialised once, since both the written table and the quarantine read it.
+    """
     flags = _local_flags(table)
     for i, (column, parent, parent_col) in enumerate(parents):
         flag = f"_p{i}"
         keys = parent.select(F.col(parent_col).alias(column), F.lit(True).alias(flag)).distinct()
         df = df.join(keys, column, "left")
         flags.append(("foreign_key", F.col(column).isNotNull() & F.col(flag).isNull()))
-    return df.withColumn("_rules", _rules_array(flags))
+    return materialize(df.withColumn("_rules", _rules_array(flags)))
 
 
 def _quarantine(df: DataFrame, table: str) -> DataFrame:
