@@ -124,6 +124,7 @@ def _progress_row(rows: DataFrame, max_seq: int | None, high_us: int | None) ->
 
 ATTENDANCE_OUTCOME = schema_of("seq long, person_id long, show_id long, rating int, rule string")
 ALERTS = schema_of("show_id long, capacity int, last_seat_seq long")
+SEATS = schema_of("show_id long, admitted long")
 
 
 def attendance_admission_handler(
@@ -141,7 +142,10 @@ def attendance_admission_handler(
         rows = _new_rows(log, "outcome", batch, batch_id, max_seq)
         prior = log.read("outcome", ATTENDANCE_OUTCOME, before=batch_id)
         stored = prior.filter(F.col("rule").isNull() | F.col("rule").isin("primary_key", "capacity"))
-        counts = prior.filter(F.col("rule").isNull()).groupBy("show_id").agg(F.count(F.lit(1)).alias("admitted"))
+        # Seats taken so far: per-show counts written by each earlier batch.
+        counts = log.read("seats", SEATS, before=batch_id).groupBy("show_id").agg(
+            F.sum("admitted").cast("long").alias("admitted")
+        )
         outcome = admission.admit_attendance(
             rows, people, shows, venues, as_of,
             seen_pairs=stored.select("person_id", "show_id"), admitted_per_show=counts,
@@ -161,6 +165,7 @@ def attendance_admission_handler(
             .select("show_id", "capacity", "last_seat_seq")
         )
         writer.write("alerts", alerts)
+        writer.write("seats", now.select("show_id", F.col("_new").cast("long").alias("admitted")))
         writer.write("progress", _progress_row(rows, max_seq, high_us))
         writer.commit()
 
