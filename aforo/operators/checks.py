@@ -24,9 +24,6 @@ from aforo.operators.feeds import distinct_seq
 from aforo.schema import FEE_LIMIT, LINKS, PRICE_LIMIT, RENT_LIMIT, ROW_KEY, SPECS
 from aforo.sources.tables import Dataset
 
-REPORT_COLUMNS = ["table_name", "row_key", "column_name"]
-
-
 def _row_key(table: str) -> F.Column:
     return F.col(ROW_KEY[table]).cast("string")
 

@@ -1,7 +1,6 @@
 """Jobs that write results: their reports equal the reference SQL, and their laws hold."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from aforo.plans import runs
 from aforo.plans.reference_sql import reference_sql
