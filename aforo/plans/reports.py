@@ -455,28 +455,77 @@ def show_rating_distribution(ds: Dataset) -> DataFrame:
     )
 
 
-def artist_pair_coappearances(ds: Dataset, min_shared: int = 2) -> DataFrame:
+# Shows with more booked artists than this are "big": pairs are never formed inside them.
+PAIR_SHOW_LIMIT = 64
+
+
+def artist_pair_coappearances(ds: Dataset, min_shared: int = 2, big_show: int = PAIR_SHOW_LIMIT) -> DataFrame:
     """Pairs of artists booked together into at least ``min_shared`` shows.
 
-    Only artists with ``min_shared`` or more bookings can form such a pair, and
-    only shows with two or more of those artists can contribute, so both are
-    filtered before the pairs of each show are formed.
+    Pairs are formed only inside shows with at most ``big_show`` artists. For
+    bigger shows (a festival with a third of all bookings) pairs are never
+    enumerated: a pair that also meets in a small show learns its count of
+    shared big shows through each artist's (few) big shows, and a pair that
+    meets only in big shows is found inside the intersection of two big
+    shows' line-ups, where every pair formed is part of the answer.
     """
-    pairs = _artist_bookings(ds).select("show_id", "person_id")
-    repeat_artists = pairs.groupBy("person_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_shared)
-    cand = pairs.join(repeat_artists.select("person_id"), "person_id", "left_semi")
-    shared_shows = cand.groupBy("show_id").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
-    cand = cand.join(shared_shows.select("show_id"), "show_id", "left_semi")
-    a = cand.select("show_id", F.col("person_id").alias("artist_a"))
-    b = cand.select("show_id", F.col("person_id").alias("artist_b"))
-    dates = ds["shows"].select("show_id", "show_date")
-    return (
-        a.join(b, "show_id")
-        .filter(F.col("artist_a") < F.col("artist_b"))
-        .join(dates, "show_id")
+    members = _artist_bookings(ds).select("show_id", "person_id").join(
+        ds["shows"].select("show_id", "show_date"), "show_id"
+    )
+    size = members.groupBy("show_id").agg(F.count(F.lit(1)).alias("_k"))
+    sized = members.join(size, "show_id")
+    small = sized.filter(F.col("_k") <= big_show).drop("_k")
+    big = sized.filter(F.col("_k") > big_show).drop("_k")
+
+    def pairs_within(df: DataFrame, key: str) -> DataFrame:
+        a = df.select(key, F.col("person_id").alias("artist_a"), "show_date")
+        b = df.select(key, F.col("person_id").alias("artist_b"))
+        return a.join(b, key).filter(F.col("artist_a") < F.col("artist_b"))
+
+    small_pairs = (
+        pairs_within(small, "show_id")
+        .groupBy("artist_a", "artist_b")
+        .agg(F.count(F.lit(1)).alias("_small"), F.max("show_date").alias("_small_date"))
+    )
+    # Big shows shared by a pair that also meets in a small show.
+    big_a = big.select(F.col("person_id").alias("artist_a"), "show_id", "show_date")
+    big_b = big.select(F.col("person_id").alias("artist_b"), "show_id")
+    shared_big = (
+        small_pairs.select("artist_a", "artist_b")
+        .join(big_a, "artist_a")
+        .join(big_b, ["artist_b", "show_id"])
+        .groupBy("artist_a", "artist_b")
+        .agg(F.count(F.lit(1)).alias("_big"), F.max("show_date").alias("_big_date"))
+    )
+    with_small = (
+        small_pairs.join(shared_big, ["artist_a", "artist_b"], "left")
+        .select(
+            "artist_a",
+            "artist_b",
+            (F.col("_small") + F.coalesce(F.col("_big"), F.lit(0))).alias("shared_shows"),
+            F.greatest("_small_date", "_big_date").alias("last_date"),
+        )
+    )
+    # Pairs meeting only in big shows: both artists in the same two big shows.
+    x = big.select(F.col("person_id").alias("_p"), F.col("show_id").alias("show_x"))
+    y = big.select(F.col("person_id").alias("_p"), F.col("show_id").alias("show_y"))
+    both = x.join(y, "_p").filter(F.col("show_x") < F.col("show_y")).select(
+        F.concat_ws("/", F.col("show_x").cast("string"), F.col("show_y").cast("string")).alias("_two"), "_p", "show_x", "show_y"
+    )
+    only_big_candidates = (
+        pairs_within(both.select("_two", F.col("_p").alias("person_id"), F.lit(None).cast("date").alias("show_date")), "_two")
+        .select("artist_a", "artist_b")
+        .distinct()
+        .join(small_pairs.select("artist_a", "artist_b"), ["artist_a", "artist_b"], "left_anti")
+    )
+    only_big = (
+        only_big_candidates.join(big_a, "artist_a")
+        .join(big_b, ["artist_b", "show_id"])
         .groupBy("artist_a", "artist_b")
         .agg(F.count(F.lit(1)).alias("shared_shows"), F.max("show_date").alias("last_date"))
-        .filter(F.col("shared_shows") >= min_shared)
+    )
+    return with_small.unionByName(only_big).filter(F.col("shared_shows") >= min_shared).select(
+        "artist_a", "artist_b", F.col("shared_shows").cast("long").alias("shared_shows"), "last_date"
     )
 
 

@@ -17,3 +17,10 @@ def test_report_matches_sql(spark, data_dir, folder, name):
     got = getattr(reports, name)(load_dataset(spark, root))
     want = duckdb_result(reference_sql()[name], root)
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("big_show", [0, 1, 2])
+def test_pairs_without_forming_pairs_in_big_shows(spark, data_dir, big_show):
+    root = f"{data_dir}/odd"
+    got = reports.artist_pair_coappearances(load_dataset(spark, root), big_show=big_show)
+    assert_same(got, duckdb_result(reference_sql()["artist_pair_coappearances"], root))
