@@ -258,7 +258,6 @@ def _utc_hour(ts) -> F.Column:
 LATE_ROWS = schema_of("seq long, person_id long, show_id long, rating int, recorded_at timestamp, late boolean")
 HOURLY = schema_of("show_id long, hour timestamp, records long, rated long")
 DAILY = schema_of("day date, ratings long, rating_sum long")
-SHOW_STATE = schema_of("show_id long, attendees long, ratings long, rating_sum long, last_seq long")
 PAIRS = schema_of("person_id long, show_id long")
 
 
@@ -355,15 +354,11 @@ def _write_show_state(log: BatchLog, writer, batch_id: int, rows: DataFrame, sho
 
 def current_show_state(log: BatchLog, before: int | None = None) -> DataFrame:
     """The per-show table as of the committed batches: each show's latest upsert."""
-    rows = log.read("show_state", StructType(SHOW_STATE.fields + schema_of("batch int").fields), before=before)
-    latest = F.max(F.struct("batch", "attendees", "ratings", "rating_sum", "last_seq")).alias("_l")
-    return rows.groupBy("show_id").agg(latest).select(
-        "show_id",
-        F.col("_l.attendees").cast("long").alias("attendees"),
-        F.col("_l.ratings").cast("long").alias("ratings"),
-        F.col("_l.rating_sum").cast("long").alias("rating_sum"),
-        F.col("_l.last_seq").cast("long").alias("last_seq"),
-    )
+    rows = log.read("show_state", schema_of(
+        "show_id long, attendees long, ratings long, rating_sum long, last_seq long, batch int"
+    ), before=before)
+    latest = [F.max_by(c, "batch").cast("long").alias(c) for c in ("attendees", "ratings", "rating_sum", "last_seq")]
+    return rows.groupBy("show_id").agg(*latest)
 
 
 def stream_captures(
