@@ -91,3 +91,20 @@ def test_strict_admission_writes_nothing_on_rejection(spark, data_dir, tmp_path)
         assert err.rejected_rows == row.rejected_rows
     else:
         raise AssertionError("strict admission did not signal failure")
+
+
+def test_publish_round_trip_keeps_rows_and_types(spark, data_dir, tmp_path):
+    from aforo.functions.columns import start_seconds
+    from aforo.schema import DATASET_TABLES
+
+    ds = load_dataset(spark, f"{data_dir}/odd")
+    out = str(tmp_path / "published")
+    counts = {r.table_name: r.row_count for r in jobs.publish_dataset(spark, ds, out).collect()}
+    for name in DATASET_TABLES:
+        given = ds[name]
+        if name == "shows":
+            given = given.withColumn("start_sec", start_seconds(F.col("start_time"))).drop("start_time")
+        back = _read(spark, out, name)
+        assert back.schema.simpleString() == given.schema.simpleString(), name
+        assert back.exceptAll(given).count() == 0 and given.exceptAll(back).count() == 0, name
+        assert counts[name] == given.count()
