@@ -153,10 +153,14 @@ def apply_show_moves(ds: Dataset, out: str) -> DataFrame:
 
 
 class StrictAdmissionError(RuntimeError):
-    """Raised when an all-or-nothing admission finds a row it must reject."""
+    """Raised when an all-or-nothing admission finds a row it must reject.
 
-    def __init__(self, feed_rows: int, rejected_rows: int):
+    ``summary`` holds the one-row report (feed_rows, rejected_rows, admitted_rows).
+    """
+
+    def __init__(self, summary: DataFrame, feed_rows: int, rejected_rows: int):
         super().__init__(f"{rejected_rows} of {feed_rows} rows rejected; nothing was written")
+        self.summary = summary
         self.feed_rows = feed_rows
         self.rejected_rows = rejected_rows
 
@@ -181,9 +185,9 @@ def admit_booking_job(ds: Dataset, out: str) -> DataFrame:
 def admit_attendance_strict(ds: Dataset, target: str, as_of: str = admission.DEFAULT_AS_OF) -> DataFrame:
     """All-or-nothing admission: write the feed to ``target`` only if no row is rejected.
 
-    Returns one row (feed_rows, rejected_rows, admitted_rows). When any row
-    is rejected nothing is written, the row is logged, and
-    :class:`StrictAdmissionError` is raised by :func:`raise_if_rejected`.
+    Returns one row (feed_rows, rejected_rows, admitted_rows) on success. When
+    any row is rejected nothing is written, the row is logged, and
+    :class:`StrictAdmissionError` carrying it is raised.
     """
     outcome = admission.admit_attendance_feed(ds, as_of)
     summary = outcome.agg(
@@ -191,17 +195,12 @@ def admit_attendance_strict(ds: Dataset, target: str, as_of: str = admission.DEF
         F.count("rule").alias("rejected_rows"),
     ).withColumn("admitted_rows", F.when(F.col("rejected_rows") == 0, F.col("feed_rows")).otherwise(F.lit(0)))
     row = summary.first()
-    if row["rejected_rows"] == 0:
-        write_table(outcome.drop("rule"), target)
-    else:
-        log.error("strict admission refused: %s", row.asDict())
-    return summary.sparkSession.createDataFrame([row], summary.schema)
-
-
-def raise_if_rejected(summary: DataFrame) -> None:
-    row = summary.first()
+    report = summary.sparkSession.createDataFrame([row], summary.schema)
     if row["rejected_rows"]:
-        raise StrictAdmissionError(row["feed_rows"], row["rejected_rows"])
+        log.error("strict admission refused: %s", row.asDict())
+        raise StrictAdmissionError(report, row["feed_rows"], row["rejected_rows"])
+    write_table(outcome.drop("rule"), target)
+    return report
 
 
 def _rules_array(flags: list[tuple[str, F.Column]]) -> F.Column:

@@ -210,7 +210,12 @@ def admit_booking_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admit_attendance_strict(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.admit_attendance_strict(_ds(spark, root), scratch_path(spark, "strict_attendance"))
+    """The one-row report of the all-or-nothing admission, whether it succeeded or
+    failed (on failure nothing is written and the failure is logged)."""
+    try:
+        return jobs.admit_attendance_strict(_ds(spark, root), scratch_path(spark, "strict_attendance"))
+    except jobs.StrictAdmissionError as failure:
+        return failure.summary
 
 
 def delete_venue_cascade(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import fold_name, is_valid_phone
+from aforo.operators import admission
 from aforo.plans import jobs, reports
 from aforo.sources.tables import load_dataset
 
@@ -81,16 +82,24 @@ def test_rekey_keeps_people_and_retires_old_ids(spark, data_dir, tmp_path):
 def test_strict_admission_writes_nothing_on_rejection(spark, data_dir, tmp_path):
     ds = load_dataset(spark, f"{data_dir}/odd")
     target = tmp_path / "attendance"
-    summary = jobs.admit_attendance_strict(ds, str(target))
-    row = summary.first()
-    assert row.rejected_rows > 0 and row.admitted_rows == 0
-    assert not target.exists()
     try:
-        jobs.raise_if_rejected(summary)
-    except jobs.StrictAdmissionError as err:
-        assert err.rejected_rows == row.rejected_rows
+        jobs.admit_attendance_strict(ds, str(target))
+    except jobs.StrictAdmissionError as failure:
+        row = failure.summary.first()
+        assert row.rejected_rows == failure.rejected_rows > 0 and row.admitted_rows == 0
     else:
         raise AssertionError("strict admission did not signal failure")
+    assert not target.exists()
+
+
+def test_strict_admission_writes_a_clean_feed(spark, data_dir, tmp_path):
+    ds = load_dataset(spark, f"{data_dir}/odd")
+    clean = admission.admit_attendance_feed(ds).filter(F.col("rule").isNull()).select("seq")
+    ds = {**ds, "attendance": ds["attendance"].join(clean, "seq", "left_semi")}
+    target = tmp_path / "attendance"
+    row = jobs.admit_attendance_strict(ds, str(target)).first()
+    assert row.rejected_rows == 0 and row.admitted_rows == row.feed_rows
+    assert spark.read.parquet(str(target)).count() == row.feed_rows
 
 
 def test_publish_round_trip_keeps_rows_and_types(spark, data_dir, tmp_path):
