@@ -101,7 +101,7 @@ def admit_within_capacity(ds: Dataset) -> DataFrame:
     """The capacity rule alone, into an empty table: per show, the earliest
     ``capacity`` rows are admitted and the rest rejected."""
     rows = distinct_seq(ds["attendance"]).select("seq", "show_id").withColumn("rule", F.lit(None).cast("string"))
-    rows = rows.join(_show_limits(ds).select("show_id", "capacity"), "show_id", "left")
+    rows = materialize(rows.join(_show_limits(ds).select("show_id", "capacity"), "show_id", "left"))
     return within_capacity(rows).select("seq", "show_id", F.col("rule").isNull().alias("admitted"))
 
 
