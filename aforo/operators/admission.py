@@ -113,7 +113,7 @@ def _booking_slots(ds: Dataset) -> DataFrame:
 def admit_without_clash(ds: Dataset) -> DataFrame:
     """The clash rule alone, into an empty table: an artist keeps the earliest
     booking per show date and start time; later ones are rejected."""
-    rows = (
+    rows = materialize(
         distinct_seq(ds["bookings"]).select("seq", "person_id", "show_id")
         .withColumn("rule", F.lit(None).cast("string"))
         .join(_booking_slots(ds), "show_id", "left")

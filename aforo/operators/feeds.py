@@ -81,8 +81,9 @@ def late_arrivals(ds, slack_hours: int = 1) -> DataFrame:
     """Attendance rows captured more than ``slack_hours`` before the latest capture
     time among rows with a smaller seq; ``lateness_us`` is the gap in microseconds."""
     from aforo.operators.ordering import max_before_seq
+    from aforo.session import materialize
 
-    rows = distinct_seq(ds["attendance"]).select("seq", "recorded_at")
+    rows = materialize(distinct_seq(ds["attendance"]).select("seq", "recorded_at"))
     high = max_before_seq(rows, "recorded_at", "_high")
     gap = F.unix_micros(F.col("_high")) - F.unix_micros(F.col("recorded_at"))
     return high.filter(gap > slack_hours * 3_600_000_000).select("seq", "recorded_at", gap.alias("lateness_us"))
