@@ -22,6 +22,7 @@ from aforo.functions.columns import fold_name, is_valid_email, is_valid_phone, s
 from aforo.functions.frames import union_all
 from aforo.operators.feeds import distinct_seq
 from aforo.schema import FEE_LIMIT, LINKS, PRICE_LIMIT, RENT_LIMIT, ROW_KEY, SPECS
+from aforo.session import materialize
 from aforo.sources.tables import Dataset
 
 def _row_key(table: str) -> F.Column:
@@ -117,7 +118,7 @@ def check_rating_range(ds: Dataset) -> DataFrame:
 
 def repeated_pairs(feed: DataFrame, table: str) -> DataFrame:
     """Feed rows whose (person_id, show_id) is null or repeats a smaller seq."""
-    rows = distinct_seq(feed).select("seq", "person_id", "show_id")
+    rows = materialize(distinct_seq(feed).select("seq", "person_id", "show_id"))
     null_part = F.col("person_id").isNull() | F.col("show_id").isNull()
     nulls = rows.filter(null_part).select("seq", "person_id", F.lit("null").alias("reason"))
     keyed = rows.filter(~null_part)
