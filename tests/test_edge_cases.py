@@ -147,3 +147,47 @@ def test_key_change_reaches_every_reference(spark):
     assert [r.person_id for r in out["artists"].collect()] == [9]
     assert sorted(r.person_id for r in out["bookings"].collect()) == [2, 9, 9]
     assert sorted((r.phone, r.person_id) for r in out["phones"].collect()) == [("600000001", 9), ("600000002", None)]
+
+
+def test_insert_after_stored_rows_respects_seats_taken(spark):
+    ds = _ds(
+        spark,
+        venues=[(1, 3)],
+        shows=[(10, 1, D, "19:00")],
+        people=[(1,), (2,), (3,), (4,), (5,)],
+        attendance=[(1, 1, 10, None)],
+    )
+    batch = spark.createDataFrame([(5, 2, 10, None), (6, 3, 10, None), (7, 4, 10, None), (8, 1, 10, 4)],
+                                  "seq long, person_id long, show_id long, rating int")
+    new, rejected = admission.insert_rows(ds, "attendance", batch)
+    assert sorted(r.person_id for r in new["attendance"].collect()) == [1, 2, 3]
+    assert {r.seq: r.rule for r in rejected.collect()} == {7: "capacity", 8: "primary_key"}
+
+
+def test_strict_insert_rejects_the_whole_batch(spark):
+    ds = _ds(spark, venues=[(1, 2)], shows=[(10, 1, D, "19:00")], people=[(1,), (2,), (3,)],
+             attendance=[(1, 1, 10, None)])
+    batch = spark.createDataFrame([(5, 2, 10, 9), (6, 3, 10, None)], "seq long, person_id long, show_id long, rating int")
+    new, rejected = admission.insert_rows(ds, "attendance", batch)
+    assert [r.person_id for r in new["attendance"].filter("person_id = 3").collect()] == [3]
+    assert [r.rule for r in rejected.collect()] == ["rating_range"]
+    try:
+        admission.insert_rows(ds, "attendance", batch, mode="strict")
+    except admission.InsertRejected as failure:
+        assert failure.count == 1
+    else:
+        raise AssertionError("strict insert accepted a bad row")
+
+
+def test_insert_booking_clashes_with_a_held_slot(spark):
+    ds = _ds(
+        spark,
+        venues=[(1, 10)],
+        shows=[(10, 1, D, "19:00"), (11, 1, D, "19:00:00"), (12, 1, D, "19:01")],
+        bookings=[(1, 7, 10, Decimal("100"))],
+        artists=[(7,)],
+    )
+    batch = spark.createDataFrame([(5, 7, 11, Decimal("50")), (6, 7, 12, None)], "seq long, person_id long, show_id long, fee decimal(12,2)")
+    new, rejected = admission.insert_rows(ds, "bookings", batch)
+    assert {r.seq: r.rule for r in rejected.collect()} == {5: "artist_clash"}
+    assert sorted(r.show_id for r in new["bookings"].collect()) == [10, 12]
