@@ -22,6 +22,15 @@ FEE_LIMIT = "1000000.00"
 PRICE_LIMIT = "10000.00"
 
 
+# Declared decimal types (precision, scale): rent and fee numeric(8,2),
+# ticket price numeric(6,2).
+DECLARED_DECIMALS = {
+    "venues": {"rent": (8, 2)},
+    "shows": {"ticket_price": (6, 2)},
+    "bookings": {"fee": (8, 2)},
+}
+
+
 @dataclass(frozen=True)
 class TableSpec:
     name: str

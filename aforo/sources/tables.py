@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import start_seconds
+from aforo.schema import DECLARED_DECIMALS
 
 Dataset = dict[str, DataFrame]
 
@@ -21,6 +22,20 @@ def load_tables(spark: SparkSession, root: str, names: Iterable[str]) -> Dataset
     return {name: read_table(spark, root, name) for name in names}
 
 
+def load_typed(df: DataFrame, table: str) -> DataFrame:
+    """A table in its declared types: decimals narrowed with ``try_cast`` (a value
+    too wide becomes null; ``check_types`` reports it) and, for shows, the
+    start_time text replaced by ``start_sec``."""
+    from pyspark.sql.types import DecimalType
+
+    out = df
+    for column, (precision, scale) in DECLARED_DECIMALS.get(table, {}).items():
+        out = out.withColumn(column, F.col(column).try_cast(DecimalType(precision, scale)))
+    if table == "shows":
+        out = load_typed_shows(out).drop("start_time")
+    return out
+
+
 def load_typed_shows(shows: DataFrame) -> DataFrame:
     """Shows with ``start_sec``: the start_time text as seconds after midnight.
 

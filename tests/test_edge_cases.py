@@ -191,3 +191,17 @@ def test_insert_booking_clashes_with_a_held_slot(spark):
     new, rejected = admission.insert_rows(ds, "bookings", batch)
     assert {r.seq: r.rule for r in rejected.collect()} == {5: "artist_clash"}
     assert sorted(r.show_id for r in new["bookings"].collect()) == [10, 12]
+
+
+def test_typed_load_narrows_declared_decimals(spark):
+    from aforo.sources.tables import load_typed
+
+    venues = spark.createDataFrame(
+        [(1, Decimal("99.50")), (2, Decimal("1234567.89")), (3, None)], "venue_id long, rent decimal(12,2)"
+    )
+    typed = load_typed(venues, "venues")
+    assert typed.schema["rent"].dataType.simpleString() == "decimal(8,2)"
+    assert [r.rent for r in typed.orderBy("venue_id").collect()] == [Decimal("99.50"), None, None]
+    shows = spark.createDataFrame([(1, "19:00", Decimal("20.00"))], "show_id long, start_time string, ticket_price decimal(10,2)")
+    row = load_typed(shows, "shows").first()
+    assert row.start_sec == 68400 and "start_time" not in row.asDict()
