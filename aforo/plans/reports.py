@@ -558,3 +558,26 @@ def venue_rent_coverage(ds: Dataset) -> DataFrame:
     revenue_cents = (F.col("revenue") * 100).cast("long")
     rent_cents = (F.col("rent_charged") * 100).cast("long")
     return monthly.withColumn("coverage", round_ratio_half_up(revenue_cents, rent_cents, 2, 20))
+
+
+def artist_fee_trend(ds: Dataset) -> DataFrame:
+    """Per artist and calendar quarter of the show: bookings, bookings with a known
+    fee, and their mean fee rounded half up to 2 places (null when none is known)."""
+    per_quarter = (
+        _artist_bookings(ds)
+        .join(ds["shows"].select("show_id", "show_date"), "show_id")
+        .groupBy("person_id", F.trunc("show_date", "quarter").alias("quarter"))
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.count("fee").alias("known_fees"),
+            F.sum((F.col("fee") * 100).cast("long")).alias("_fee_cents"),
+        )
+    )
+    mean_cents = round_ratio_half_up(F.col("_fee_cents"), F.col("known_fees"), 0, 20)
+    return per_quarter.select(
+        "person_id",
+        "quarter",
+        "bookings",
+        "known_fees",
+        _dec(mean_cents / 100, 14, 2).alias("mean_fee"),
+    )

@@ -331,3 +331,7 @@ def stream_show_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_rent_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.venue_rent_coverage(_ds(spark, root))
+
+
+def artist_fee_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.artist_fee_trend(_ds(spark, root))
