@@ -12,7 +12,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from aforo.functions.columns import is_valid_email, is_valid_phone, start_seconds
 from aforo.operators import admission
@@ -22,7 +21,7 @@ from aforo.operators.feeds import distinct_seq
 from aforo.plans import reports
 from aforo.schema import ROW_KEY
 from aforo.session import materialize
-from aforo.sources.tables import Dataset, register_views
+from aforo.sources.tables import Dataset, load_typed, register_views
 
 log = logging.getLogger(__name__)
 
@@ -281,9 +280,7 @@ def ingest_catalog(ds: Dataset, out: str) -> DataFrame:
         name_col = {"artists": "stage_name", "activities": "activity_name", "venues": "venue_name"}[table]
         dups = duplicate_names(clean, id_col, name_col).select(F.col("id").alias(id_col))
         flagged = dups.select(F.lit(table).alias("table_name"), F.col(id_col).cast("string").alias("row_key"), F.lit("unique").alias("rule"))
-        kept = clean.join(dups, id_col, "left_anti")
-        if table == "venues":
-            kept = kept.withColumn("rent", F.col("rent").cast(DecimalType(8, 2)))
+        kept = load_typed(clean.join(dups, id_col, "left_anti"), table)
         finish(table, ruled, flagged, kept)
 
     shows = _with_rules(
@@ -295,9 +292,7 @@ def ingest_catalog(ds: Dataset, out: str) -> DataFrame:
     )
     taken = taken_slots(clean_shows).select("show_id")
     slot_flags = taken.select(F.lit("shows").alias("table_name"), F.col("show_id").cast("string").alias("row_key"), F.lit("venue_slot").alias("rule"))
-    typed = clean_shows.join(taken, "show_id", "left_anti").drop("start_time").withColumn(
-        "ticket_price", F.col("ticket_price").cast(DecimalType(6, 2))
-    )
+    typed = load_typed(clean_shows.join(taken, "show_id", "left_anti").drop("start_sec"), "shows")
     finish("shows", shows, slot_flags, typed)
 
     report = quarantine[0]
