@@ -205,3 +205,20 @@ def test_typed_load_narrows_declared_decimals(spark):
     shows = spark.createDataFrame([(1, "19:00", Decimal("20.00"))], "show_id long, start_time string, ticket_price decimal(10,2)")
     row = load_typed(shows, "shows").first()
     assert row.start_sec == 68400 and "start_time" not in row.asDict()
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    from aforo.sources.tables import load_dataset
+
+    ds = load_dataset(spark, f"{data_dir}/odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "37"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            admitted = admission.admit_attendance_feed(ds).collect()
+            summary = reports.show_summary(ds).collect()
+            results.append((sorted(admitted, key=lambda r: r.seq), sorted(summary, key=lambda r: r.show_id)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
