@@ -1,15 +1,19 @@
-"""Connected components over membership links, by iterated min-label propagation.
-
-Links come as (node, hub) memberships: an artist in a show, a person holding
-a phone number or an email. Two nodes are linked when they share a hub; the
-pairs inside a hub are never enumerated, so a show with thousands of artists
-costs thousands of rows, not millions. Each round every hub takes the
-smallest label among its nodes, every node the smallest label among its
-hubs, and then each node jumps to its label's own label (pointer jumping),
-which shortens long chains quickly. Rounds repeat until no label changes.
-Each round's labels are checkpointed to the session's checkpoint folder, so
-the plan does not grow with the number of rounds and a lost executor
-recomputes one round only.
+"""Connected components by alternating large-star and small-star steps.
+
+Links are pairs of nodes. A large-star step points every larger neighbour of a
+node at the smallest node of its neighbourhood; a small-star step does the same
+with the node itself and its smaller neighbours. Alternating them turns every
+component into a star around its smallest node in a number of steps that grows
+with the logarithm of the component's size, long chains included, so no round
+limit is needed. The smallest neighbour of a node is an aggregate joined back
+on the node: no neighbourhood is ever gathered in one task, and a hub's rows
+are split by the adaptive skew join.
+
+Memberships (node, hub), such as an artist in a show or a person holding a phone
+number, become links from each node to the hub's smallest node, so a show with
+thousands of artists costs thousands of rows, not millions. Each step's links
+are checkpointed to the session's checkpoint folder: the plan stays short and a
+lost executor recomputes one step only.
 """
 
 from __future__ import annotations
@@ -19,32 +23,66 @@ from pyspark.sql import functions as F
 
 from aforo.session import checkpoint_dir
 
-MAX_ROUNDS = 100
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    smallest = both.groupBy("high").agg(F.min("low").alias("least"))
+    return (
+        both.join(smallest, "high")
+        .filter(F.col("low") > F.col("high"))
+        .select(F.col("low").alias("high"), F.least("high", "least").alias("low"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("high").agg(F.min("low").alias("least"))
+    return (
+        links.join(smallest, "high")
+        .filter(F.col("low") != F.col("least"))
+        .select(F.col("low").alias("high"), F.col("least").alias("low"))
+        .unionByName(smallest.withColumnRenamed("least", "low"))
+        .distinct()
+    )
 
 
-def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def star_components(links: DataFrame) -> DataFrame:
+    """Label each node of ``links`` (two columns of node ids) with its component's smallest node.
+
+    Links may repeat, run either way or join a node to itself; rows with a null end are
+    ignored. Returns node, group_id for every node that is linked to another one.
+    """
+    checkpoint_dir(links.sparkSession)
+    a, b = (F.col(c) for c in links.columns)
+    links = (
+        links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .filter(a.isNotNull() & b.isNotNull() & (a != b))
+        .distinct()
+        .checkpoint()
+    )
+    mark = None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if seen == mark:
+            break
+        mark = seen
+    roots = links.select(F.col("low").alias("node")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("group_id")).unionByName(
+        roots.withColumn("group_id", F.col("node"))
+    )
+
+
+def connected_components(members: DataFrame) -> DataFrame:
     """Label every node of ``members`` (columns node, hub) with the smallest node
     id of its component. Returns node, group_id."""
     checkpoint_dir(members.sparkSession)
-    edges = members.select("node", "hub").dropna().distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        hub_min = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        offered = edges.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("offered"))
-        step = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label")
-        )
-        jumped = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
-        new_labels = jumped.checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("group_id"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    held = members.select("node", "hub").dropna().distinct().checkpoint()
+    first = held.groupBy("hub").agg(F.min("node").alias("first"))
+    grouped = star_components(held.join(first, "hub").select("node", "first"))
+    return held.select("node").distinct().join(grouped, "node", "left").select(
+        "node", F.coalesce("group_id", "node").alias("group_id")
+    )
 
 
 def with_group_size(groups: DataFrame) -> DataFrame:
