@@ -23,12 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.llm.words import string_bytes
+from aforo.llm.words import slices
 
 SAMPLE_TEXTS = 240
 SNIPPET_CHARS = 400
 BLOCK = 256
-SLICE_BYTES = 1 << 22
 SCORE_LETTERS = 60  # letters that count as evidence in a score, however long the text is
 UNKNOWN = "und"
 
@@ -166,17 +165,13 @@ def predict(text: Column, model: Model) -> Column:
     names = np.array([name for name, _ in model] or [UNKNOWN], dtype=object)
 
     def judge(column: pa.Array) -> pa.Array:
-        data, offsets = string_bytes(column)
         langs, scores = [], []
-        a = 0
-        while a < len(column):
-            b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + SLICE_BYTES, "right")) - 1)
-            bits, size = _entropies(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], model)
+        for data, offsets in slices(column):
+            bits, size = _entropies(data, offsets, model)
             best = bits.argmin(axis=0)
             share = np.exp2((bits.min(axis=0) - bits) * np.minimum(size, SCORE_LETTERS)).sum(axis=0)
             langs.append(names[best])
             scores.append(1 / share)
-            a = b
         return pa.StructArray.from_arrays(
             [
                 pa.array(np.concatenate(langs) if langs else [], pa.string()),

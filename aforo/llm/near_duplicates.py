@@ -30,42 +30,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.llm.words import mix, shingle_sets, string_bytes
+from aforo.llm.tables import staged
+from aforo.llm.words import mix, shingle_sets, slices
 from aforo.operators.graph import star_components
-from aforo.session import scratch_path
 
 MINIMA = 128
 BAND_ROWS = 4
 PERCENT = 75
 LEAST_AGREEING = 76  # minima of 128: four standard deviations below a similarity of 0.75
 BUCKET_BLOCK = 1000
-SLICE_BYTES = 1 << 22
 
 _DRAW = np.random.default_rng(20240701)
 _FACTORS = _DRAW.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _DRAW.integers(0, 2**63, MINIMA, dtype=np.uint64)
 
 
-def _staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and continue from the written table."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A string column's bytes and offsets, some megabytes at a time."""
-    data, offsets = string_bytes(column)
-    a = 0
-    while a < len(column):
-        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + SLICE_BYTES, "right")) - 1)
-        yield data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-        a = b
-
-
 def _sketch_texts(text: pa.Array) -> pa.Array:
     parts = []
-    for data, offsets in _slices(text):
+    for data, offsets in slices(text):
         sets, at = shingle_sets(data, offsets)
         size = np.diff(at)
         full = np.flatnonzero(size)
@@ -104,7 +86,7 @@ def _sketch_texts(text: pa.Array) -> pa.Array:
 
 def _sets_of_texts(text: pa.Array) -> pa.Array:
     out = []
-    for data, offsets in _slices(text):
+    for data, offsets in slices(text):
         sets, at = shingle_sets(data, offsets)
         out += [sets[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
     return pa.array(out, pa.binary())
@@ -221,17 +203,17 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     or blank text has an empty set and is a group of its own. Repeated keys keep their rows.
     """
     found = docs.select(F.col(key).alias("id"), _sketch(F.col(text)).alias("s"))
-    sketches = _staged(found.select("id", "s.*"), "sketches")
+    sketches = staged(found.select("id", "s.*"), "sketches")
     same = ["n", "set_a", "set_b"]
-    classes = _staged(sketches.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id")), "classes")
+    classes = staged(sketches.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id")), "classes")
     firsts = sketches.join(classes, ["id", *same], "left_semi")
 
     banded = firsts.select("id", F.explode("buckets").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("top"))
-    shared = _staged(banded.join(leaders.filter("leader < top").drop("top"), "bucket"), "buckets")
+    shared = staged(banded.join(leaders.filter("leader < top").drop("top"), "bucket"), "buckets")
 
     near_leader = shared.filter("leader < id").select(F.col("leader").alias("low"), F.col("id").alias("high")).distinct()
-    alike = _staged(
+    alike = staged(
         _joined(near_leader, firsts, "signature").filter(_signatures_agree("a", "b")).select("low", "high"), "pairs"
     )
     larger = shared.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 2")
@@ -241,15 +223,15 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .distinct()
     )
     chosen = docs.select(F.col(key).alias("id"), text).join(needed, "id", "left_semi")
-    sets = _staged(chosen.select("id", _full_set(F.col(text)).alias("full_set")), "sets")
+    sets = staged(chosen.select("id", _full_set(F.col(text)).alias("full_set")), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _joined(pairs, sets, "full_set").filter(_sets_agree("a", "b")).select("low", "high")
 
-    links = _staged(confirmed(alike), "links")
+    links = staged(confirmed(alike), "links")
     groups = star_components(links)
     rest = _left_to_compare(shared, firsts, groups).join(alike, ["low", "high"], "left_anti")
-    groups = star_components(links.unionByName(confirmed(_staged(rest, "pairs"))))
+    groups = star_components(links.unionByName(confirmed(staged(rest, "pairs"))))
 
     labels = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         *same, F.coalesce("group_id", "id").alias("group_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm import language
+from aforo.llm import encoding, language, packing
 from aforo.llm.near_duplicates import group_near_duplicates
 
 
@@ -33,3 +33,20 @@ def identify_language(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group of near copies of every document: doc_id, n_shingles, component_id, kept."""
     return group_near_duplicates(_table(spark, root, "documents"))
+
+
+def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's ids and the text they decode to, as digests: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    coded = encoding.encode(_table(spark, root, "documents").select("doc_id", "text"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(encoding.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces in sequences of 1024 tokens:
+    doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
+    return packing.pack(packing.pieces(_table(spark, root, "documents"))).withColumnRenamed("key", "doc_id")

@@ -7,6 +7,8 @@ task spends nanoseconds, not microseconds, on a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,23 +44,32 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word, and for each text the index of its first word (n + 1 values)."""
-    if not len(data):
-        none = np.empty(0, np.int64)
-        return none, none, np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = _IS_WORD[data]
+def slices(column: pa.Array, most: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and offsets of a string column, ``most`` bytes or one longer text at a time."""
+    data, offsets = string_bytes(column)
+    a = 0
+    while a < len(column):
+        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + most, "right")) - 1)
+        yield data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+        a = b
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of word bytes, none crossing the end of a text."""
+    inside = is_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
-    full = offsets[:-1][offsets[1:] > offsets[:-1]]
-    first[full] = inside[full]
-    ends_at = offsets[1:][offsets[1:] > offsets[:-1]] - 1
-    last[ends_at] = inside[ends_at]
-    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    full = offsets[1:] > offsets[:-1]
+    first[offsets[:-1][full]] = inside[offsets[:-1][full]]
+    last[offsets[1:][full] - 1] = inside[offsets[1:][full] - 1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
 
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of bytes; spans of up to eight bytes and equal length never collide."""
     padded = np.zeros(len(data) + 8, np.uint8)
-    padded[: len(data)] = _LOWER[data]
+    padded[: len(data)] = data
     eight = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded.data, strides=(1,))
     left = end - start
     hashes = mix(eight[start] & _KEEP[np.minimum(left, 8)]) + left.astype(np.uint64) * _ODD
@@ -68,7 +79,12 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         hashes[active] = mix(hashes[active] * _ODD + part)
         at += 8
         active = active[left[active] > at]
-    return start, end, mix(hashes), np.searchsorted(start, offsets)
+    return mix(hashes)
+
+
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER[data]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +92,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
     A text of fewer than five words has one shingle, its whole word sequence; one without words has none.
     """
-    _, _, words, first = hash_words(data, offsets)
+    start, end = find_words(data, offsets)
+    words, first = hash_spans(fold_case(data), start, end), np.searchsorted(start, offsets)
     count = np.diff(first)
     runs = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
     for j in range(SHINGLE_WORDS):
