@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm import encoding, language, packing
+from aforo.llm import encoding, language, packing, toxicity
 from aforo.llm.near_duplicates import group_near_duplicates
 
 
@@ -50,3 +50,17 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces in sequences of 1024 tokens:
     doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
     return packing.pack(packing.pieces(_table(spark, root, "documents"))).withColumnRenamed("key", "doc_id")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document: doc_id, held_out, score, predicted, and the offending spans."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").select("doc_id", "toxic").filter(~_held_out())
+    field = toxicity.learn(docs.join(labels, "doc_id"))
+    return docs.select("doc_id", _held_out().alias("held_out"), toxicity.score(F.col("text"), field).alias("found")).select(
+        "doc_id",
+        "held_out",
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.spans",
+    )
