@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm import encoding, language, packing, toxicity
+from aforo.llm import encoding, language, packing, quality, toxicity
 from aforo.llm.near_duplicates import group_near_duplicates
 
 
@@ -64,3 +64,10 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
         (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
         "found.spans",
     )
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict of every document: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, kept."""
+    judged = quality.judge(_table(spark, root, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "quality.*").drop("cleaned")
