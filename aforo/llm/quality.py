@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
-MARKS = SYMBOLS + "~^=_{}[]\\"
+NOT_SYMBOLS = r"[^#*$%&|<>]+"
+NOT_MARKS = r"[^#*$%&|<>~^=_{}]+"
 LEAST_WORDS = 50
+FEW_RUNS = 40
 MOST_REPEATED = 50  # percent of words
 MOST_LOST = 30  # percent of characters
-BOILERPLATE_CHARS = 300
+BOILERPLATE_CHARS = 160
 BOILERPLATE = (
     "(?i)all rights reserved|privacy policy|terms of (use|service)|cookie policy|accept cookies|enable javascript"
     "|lorem ipsum|subscribe to our|sign up for|licensed under|click here"
@@ -42,23 +43,37 @@ def count_repeated(found: Column) -> Column:
         gaps = F.transform(places, lambda p, i: F.least(F.coalesce(F.get(places, i + 1) - p, F.lit(3)), F.lit(3)))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    def repeated(runs: Column) -> Column:
+    def placed(hashes: Column) -> Column:
+        runs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("run"), i.alias("at"))))
         same = lambda run, other: F.coalesce(other["run"] == run["run"], F.lit(False))
-        twice = F.filter(runs, lambda run, i: same(run, F.get(runs, i + 1)) | same(run, F.get(runs, i - 1)))
-        return _with(F.array_sort(F.transform(twice, lambda run: run["at"])), covered)
+        twice = lambda runs: F.filter(
+            runs, lambda run, i: same(run, F.get(runs, i + 1)) | same(run, F.get(runs, i - 1))
+        )
+        return F.array_sort(F.transform(_with(runs, twice), lambda run: run["at"]))
+
+    def repeated(hashes: Column) -> Column:
+        """Hashes are sorted alone to find those that come twice; where they are few, looking them up places them."""
+        again = _with(F.sort_array(hashes), lambda order: F.filter(order, lambda h, i: h == F.get(order, i + 1)))
+        look_up = lambda some: F.filter(
+            F.transform(hashes, lambda h, i: F.when(F.array_contains(some, h), i)), lambda at: at.isNotNull()
+        )
+        places = lambda some: F.when(F.size(some) == 0, F.array().cast("array<int>")).when(
+            F.size(some) <= FEW_RUNS, look_up(some)
+        ).otherwise(placed(hashes))
+        return _with(_with(again, places), covered)
 
     runs = F.transform(
         F.slice(found, 1, F.greatest(F.size(found) - 2, F.lit(0))),
-        lambda w, i: F.struct(F.xxhash64(w, F.get(found, i + 1), F.get(found, i + 2)).alias("run"), i.alias("at")),
+        lambda w, i: F.xxhash64(w, F.get(found, i + 1), F.get(found, i + 2)),
     )
-    return _with(F.sort_array(runs), repeated)
+    return _with(runs, repeated)
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line is not running text."""
     length = F.char_length(line)
     size = length - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    marks = length - F.char_length(F.translate(F.replace(line, F.lit("!!"), F.lit("#")), MARKS, ""))
+    marks = F.char_length(F.regexp_replace(F.replace(line, F.lit("!!"), F.lit("#")), NOT_MARKS, ""))
     one_word_over_and_over = (size >= 8) & (F.size(F.array_distinct(F.split(line, " "))) * 2 < size)
     boilerplate = (length <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)
     return ((marks >= 3) & (marks * 3 >= size)) | one_word_over_and_over | boilerplate
@@ -85,7 +100,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         cleaned = F.array_join(F.filter(lines, lambda line: ~line_fails(line)), "\n")
         return F.struct(repeats.cast("bigint").alias("n_dup_lines"), cleaned.alias("cleaned"))
 
-    symbols = F.char_length(whole) - F.char_length(F.translate(whole, SYMBOLS, ""))
+    symbols = F.char_length(F.regexp_replace(whole, NOT_SYMBOLS, ""))
 
     def verdict(base: Column) -> Column:
         failed = (base["count"]["n_words"] < LEAST_WORDS) | (

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm import encoding, language, packing, quality, toxicity
+from aforo.llm import encoding, language, packing, quality, token_files, toxicity, urls, warc
 from aforo.llm.near_duplicates import group_near_duplicates
+from aforo.llm.tables import staged
+from aforo.session import scratch_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +73,26 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     n_repeat_words, base_failed, kept."""
     judged = quality.judge(_table(spark, root, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "quality.*").drop("cleaned")
+
+
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def filter_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL: page_id, host, path, rule, verdict, score."""
+    return urls.judge(_table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+
+
+def write_token_matrices(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into token matrices, written under the checkpoint folder, and list every piece there:
+    doc_id, piece, start, length, place, matrix."""
+    matrices = staged(token_files.pack_matrices(_table(spark, root, "documents")), "matrices")
+    numbered = matrices.select("segments", "cu_seqlens", F.monotonically_increasing_id().alias("matrix"))
+    return token_files.segments(numbered).withColumnRenamed("key", "doc_id")
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages and read the archives back: page_id, payload_bytes, payload_digest, record_type, refers_to."""
+    folder = scratch_path(spark, "archives")
+    warc.write(_table(spark, root, "pages"), folder)
+    return warc.read(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
