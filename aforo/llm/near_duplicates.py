@@ -13,8 +13,8 @@ How large groups stay cheap, with no link between different texts lost:
 * In each bucket everyone is first compared with the smallest document alone.
 * Only buckets that still hold several groups are compared further, and only
   pairs from different groups. Such a bucket is dealt out in blocks of
-  ``BUCKET_BLOCK`` documents, compared within tasks on one-byte signatures; just
-  the pairs that can reach the threshold leave the task.
+  ``BUCKET_BLOCK`` documents, compared within tasks on one-byte signatures, in large
+  buckets on full sets too; just the pairs that reach the threshold leave the task.
 
 With 32 bands of 4, a pair at the threshold of 0.75 misses every bucket once in
 200,000 times.
@@ -36,9 +36,11 @@ from aforo.operators.graph import star_components
 
 MINIMA = 128
 BAND_ROWS = 4
+BANDS = MINIMA // BAND_ROWS
 PERCENT = 75
 LEAST_AGREEING = 76  # minima of 128: four standard deviations below a similarity of 0.75
 BUCKET_BLOCK = 1000
+LARGE_BUCKET = 32
 
 _DRAW = np.random.default_rng(20240701)
 _FACTORS = _DRAW.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,11 +65,11 @@ def _sketch_texts(text: pa.Array) -> pa.Array:
         key = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2]).copy()
         for j in range(BAND_ROWS):
             key = mix(key * _FACTORS[0] + bands[:, :, j])
+        key = (key & ~np.uint64(BANDS - 1)) | np.arange(BANDS, dtype=np.uint64)  # the lowest bits name the band
         parts.append((size, sums, minima.astype(np.uint8), key))
     n = len(text)
     size = np.concatenate([p[0] for p in parts]) if parts else np.empty(0, np.int64)
     sums = np.concatenate([p[1] for p in parts], axis=1) if parts else np.empty((2, 0), np.uint64)
-    width = MINIMA // BAND_ROWS
     signature = pa.FixedSizeBinaryArray.from_buffers(
         pa.binary(MINIMA), n, [None, pa.py_buffer(b"".join(p[2].tobytes() for p in parts))]
     )
@@ -78,7 +80,7 @@ def _sketch_texts(text: pa.Array) -> pa.Array:
             pa.array(sums[0].view(np.int64)),
             pa.array(sums[1].view(np.int64)),
             signature.cast(pa.binary()),
-            pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(keys.view(np.int64))),
+            pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(keys.view(np.int64))),
         ],
         ["n", "set_a", "set_b", "signature", "buckets"],
     )
@@ -131,20 +133,41 @@ def _joined(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
+def _linked(sets: list[bytes], i: int, others: np.ndarray) -> np.ndarray:
+    """Those of ``others`` whose full sets reach the threshold with that of ``i``."""
+    own = np.frombuffer(sets[i], np.uint64)
+    theirs = [np.frombuffer(sets[j], np.uint64) for j in others.tolist()]
+    size = np.array([len(x) for x in theirs])
+    every = np.concatenate(theirs)
+    there = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+    shared = np.add.reduceat(there, np.cumsum(size) - size, dtype=np.int64)
+    return others[100 * shared >= PERCENT * (len(own) + size - shared)]
+
+
 def _pairs_across_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs (low, high) of different groups whose signatures agree, from rows sorted by part of a bucket."""
+    """Pairs (low, high) of different groups that may be links, from rows sorted by part of a bucket.
+
+    A pair is compared in the first band that it shares. In large buckets full sets are compared too, and
+    one link from a document to another group is enough.
+    """
     part = ["bucket", "outer_block", "inner_block"]
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         edges = np.flatnonzero((rows[part].to_numpy()[1:] != rows[part].to_numpy()[:-1]).any(axis=1)) + 1
         ids, groups, outer = rows["id"].to_numpy(), rows["group_id"].to_numpy(), rows["outer"].to_numpy()
+        band, sets = rows["bucket"].to_numpy() & (BANDS - 1), rows["full_set"].tolist()
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, MINIMA)
         found = [np.empty((2, 0), np.int64)]
         for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(rows)]):
             inner = a + np.flatnonzero(~outer[a:b])
             for i in a + np.flatnonzero(outer[a:b]):
                 others = inner[groups[inner] != groups[i]]
-                alike = others[(signatures[others] == signatures[i]).sum(axis=1) >= LEAST_AGREEING]
+                equal = signatures[others] == signatures[i]
+                first = equal.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+                alike = others[(first == band[i]) & (equal.sum(axis=1) >= LEAST_AGREEING)]
+                if len(alike) and sets[i] is not None:
+                    alike = _linked(sets, i, alike)
+                    alike = alike[np.unique(groups[alike], return_index=True)[1]]
                 found.append(np.stack((np.minimum(ids[i], ids[alike]), np.maximum(ids[i], ids[alike]))))
         low, high = np.unique(np.concatenate(found, axis=1), axis=1)
         return pd.DataFrame({"low": low, "high": high})
@@ -162,7 +185,7 @@ def _pairs_across_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield compare(held)
 
 
-def _left_to_compare(shared: DataFrame, sketches: DataFrame, groups: DataFrame) -> DataFrame:
+def _left_to_compare(shared: DataFrame, sketches: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Candidate pairs (low, high) across the groups found so far, from buckets of three or more documents."""
     placed = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "group_id", F.coalesce("group_id", "id")
@@ -175,17 +198,21 @@ def _left_to_compare(shared: DataFrame, sketches: DataFrame, groups: DataFrame)
         .select(
             "bucket",
             "main",
+            (F.col("n") > LARGE_BUCKET).alias("large"),
             F.ceil(F.col("n") / BUCKET_BLOCK).cast("int").alias("inner_blocks"),
             F.ceil((F.col("n") - F.col("most")) / BUCKET_BLOCK).cast("int").alias("outer_blocks"),
         )
     )
     rows = placed.join(open_buckets, "bucket").join(sketches.select("id", "signature"), "id")
+    rows = rows.filter("large").join(sets, "id").unionByName(
+        rows.filter("NOT large").withColumn("full_set", F.lit(None).cast("binary"))
+    )
     block = F.xxhash64("id")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     inner = rows.withColumn("outer", F.lit(False)).withColumn("inner_block", F.pmod(block, "inner_blocks").cast("int"))
     outer = rows.filter(F.col("group_id") != F.col("main")).withColumn("outer", F.lit(True))
     outer = outer.withColumn("outer_block", F.pmod(block, "outer_blocks").cast("int"))
-    columns = ["bucket", "outer_block", "inner_block", "outer", "id", "group_id", "signature"]
+    columns = ["bucket", "outer_block", "inner_block", "outer", "id", "group_id", "signature", "full_set"]
     dealt = inner.withColumn("outer_block", every("outer_blocks")).select(columns).unionByName(
         outer.withColumn("inner_block", every("inner_blocks")).select(columns)
     )
@@ -230,7 +257,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     links = staged(confirmed(alike), "links")
     groups = star_components(links)
-    rest = _left_to_compare(shared, firsts, groups).join(alike, ["low", "high"], "left_anti")
+    rest = _left_to_compare(shared, firsts, sets, groups).join(alike, ["low", "high"], "left_anti")
     groups = star_components(links.unionByName(confirmed(staged(rest, "pairs"))))
 
     labels = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
