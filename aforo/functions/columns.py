@@ -20,10 +20,6 @@ PHONE_PATTERN = r"^[0-9]{9}\z"
 # A clock time H:MM, HH:MM, H:MM:SS or HH:MM:SS with hours 0-23.
 TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
-# Accented Latin letters and the base letters they fold to, position by position.
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüýÿñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÝÑÇ"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuuyyncAAAAAAEEEEIIIIOOOOOUUUUYNC"
-
 
 def start_seconds(text: Column) -> Column:
     """Seconds after midnight of a start-time text, or null when it is not a time."""
@@ -49,8 +45,8 @@ def is_valid_phone(phone: Column) -> Column:
 
 
 def fold_name(name: Column) -> Column:
-    """Lower-cased name without diacritics, so that Sofía and SOFIA compare equal."""
-    return F.lower(F.translate(name, ACCENTED, UNACCENTED))
+    """The name under a collation that ignores case and accents: Sofía, SOFIA and Dvořák, DVORAK group and join as equals."""
+    return F.collate(name, "UNICODE_CI_AI")
 
 
 def normalize_type(text: Column) -> Column:

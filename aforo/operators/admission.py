@@ -321,8 +321,8 @@ def insert_rows(
     """
     stored = ds[table]
     if table == "attendance":
-        seen = stored.select("person_id", "show_id")
-        taken = stored.groupBy("show_id").agg(F.count(F.lit(1)).alias("admitted"))
+        seen = stored.select("person_id", "show_id").distinct()
+        taken = seen.groupBy("show_id").agg(F.count(F.lit(1)).alias("admitted"))
         outcome = admit_attendance(batch, ds["people"], ds["shows"], ds["venues"], as_of, seen, taken)
     elif table == "bookings":
         seen = stored.select("show_id", "person_id")

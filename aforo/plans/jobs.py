@@ -181,6 +181,41 @@ def admit_booking_job(ds: Dataset, out: str) -> DataFrame:
     return outcome
 
 
+def _store(outcome: DataFrame, stored: DataFrame, table: str, out: str) -> DataFrame:
+    """Write outcome, stored and admitted rows together, and refused rows, each to a new folder."""
+    outcome = write_table(outcome, f"{out}/outcome")
+    admitted = outcome.filter(F.col("rule").isNull()).select(stored.columns)
+    write_table(stored.unionByName(admitted), f"{out}/{table}")
+    write_table(outcome.filter(F.col("rule").isNotNull()), f"{out}/quarantine")
+    return outcome
+
+
+def admit_attendance_into_stored(
+    ds: Dataset, stored: DataFrame, out: str, as_of: str = admission.DEFAULT_AS_OF
+) -> DataFrame:
+    """Admit the attendance feed after the ``stored`` rows (person_id, show_id, rating).
+
+    A stored pair holds one seat however often it is repeated; pairs that come again are refused, and so
+    is whoever comes after a show's last seat. Writes the new table and the refused rows with their rule.
+    """
+    pairs = materialize(stored.select("person_id", "show_id").distinct())
+    seats = pairs.groupBy("show_id").agg(F.count(F.lit(1)).alias("admitted"))
+    outcome = admission.admit_attendance(
+        ds["attendance"], ds["people"], ds["shows"], ds["venues"], as_of, pairs, seats
+    )
+    return _store(outcome, stored, "attendance", out)
+
+
+def admit_bookings_into_stored(ds: Dataset, stored: DataFrame, out: str) -> DataFrame:
+    """Admit the booking feed after the ``stored`` rows (person_id, show_id, fee), whose pairs and whose
+    artists' dates and start times are taken. Writes the new table and the refused rows with their rule."""
+    pairs = materialize(stored.select("show_id", "person_id").distinct())
+    shows = ds["shows"].select("show_id", "show_date", start_seconds(F.col("start_time")).alias("start_sec"))
+    slots = pairs.join(shows, "show_id").select("person_id", "show_date", "start_sec")
+    outcome = admission.admit_bookings(ds["bookings"], ds["artists"], ds["shows"], pairs, slots)
+    return _store(outcome.drop("show_date", "start_sec"), stored, "bookings", out)
+
+
 def admit_attendance_strict(ds: Dataset, target: str, as_of: str = admission.DEFAULT_AS_OF) -> DataFrame:
     """All-or-nothing admission: write the feed to ``target`` only if no row is rejected.
 

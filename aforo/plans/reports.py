@@ -442,9 +442,9 @@ def show_rating_distribution(ds: Dataset) -> DataFrame:
     counts = (
         attendance_pairs(ds["attendance"])
         .filter(F.col("rating").isNotNull())
-        .join(ds["shows"].select("show_id"), "show_id", "left_semi")
         .groupBy("show_id", "rating")
         .agg(F.count(F.lit(1)).alias("ratings"))
+        .join(ds["shows"].select("show_id"), "show_id", "left_semi")
     )
     per_show = Window.partitionBy("show_id")
     return counts.select(
@@ -467,15 +467,16 @@ def artist_pair_coappearances(ds: Dataset, min_shared: int = 2, big_show: int =
     enumerated: a pair that also meets in a small show learns its count of
     shared big shows through each artist's (few) big shows, and a pair that
     meets only in big shows is found inside the intersection of two big
-    shows' line-ups, where every pair formed is part of the answer.
+    shows' line-ups, where every pair formed is part of the answer. With
+    ``min_shared`` 1, every pair of every show is part of it.
     """
     members = _artist_bookings(ds).select("show_id", "person_id").join(
         ds["shows"].select("show_id", "show_date"), "show_id"
     )
     size = members.groupBy("show_id").agg(F.count(F.lit(1)).alias("_k"))
     sized = members.join(size, "show_id")
-    small = sized.filter(F.col("_k") <= big_show).drop("_k")
-    big = sized.filter(F.col("_k") > big_show).drop("_k")
+    is_big = (F.col("_k") > big_show) & F.lit(min_shared > 1)
+    small, big = sized.filter(~is_big).drop("_k"), sized.filter(is_big).drop("_k")
 
     def pairs_within(df: DataFrame, key: str) -> DataFrame:
         a = df.select(key, F.col("person_id").alias("artist_a"), "show_date")

@@ -14,7 +14,7 @@ from aforo.operators import admission, checks, estimates, feeds, graph, learn
 from aforo.plans import jobs, reports
 from aforo.streaming import feeds as stream
 from aforo.session import scratch_path
-from aforo.sources.tables import load_dataset, load_typed_shows
+from aforo.sources.tables import load_dataset, load_typed_shows, read_table
 
 
 def _ds(spark: SparkSession, root: str):
@@ -205,6 +205,16 @@ def admit_attendance_feed(spark: SparkSession, root: str) -> DataFrame:
     return jobs.admit_attendance_job(_ds(spark, root), scratch_path(spark, "admit_attendance"))
 
 
+def admit_attendance_into_stored(spark: SparkSession, root: str) -> DataFrame:
+    stored = read_table(spark, root, "stored_attendance")
+    return jobs.admit_attendance_into_stored(_ds(spark, root), stored, scratch_path(spark, "stored_attendance"))
+
+
+def admit_bookings_into_stored(spark: SparkSession, root: str) -> DataFrame:
+    stored = read_table(spark, root, "stored_bookings")
+    return jobs.admit_bookings_into_stored(_ds(spark, root), stored, scratch_path(spark, "stored_bookings"))
+
+
 def admit_booking_feed(spark: SparkSession, root: str) -> DataFrame:
     return jobs.admit_booking_job(_ds(spark, root), scratch_path(spark, "admit_bookings"))
 

@@ -39,7 +39,7 @@ def test_exact_half_up_rounding(spark):
 def test_names_fold_case_and_accents(spark):
     df = spark.createDataFrame([(1, "Sofía"), (2, "SOFIA"), (3, None), (4, None), (5, "Ñandú"), (6, "nandu ")], "id long, name string")
     assert [r.id for r in checks.duplicate_names(df, "id", "name").collect()] == [2]
-    assert df.select(fold_name(F.col("name"))).first()[0] == "sofia"
+    assert df.filter(fold_name(F.col("name")) == "sofia").count() == 2
 
 
 def _ds(spark, venues, shows, attendance=(), bookings=(), people=(), artists=()):
