@@ -36,6 +36,23 @@ def start_seconds(text: Column) -> Column:
     return F.when(ok, secs).cast("int")
 
 
+def date_of(text: Column) -> Column:
+    """The calendar day that a YYYY-MM-DD text names (years 1000 to 9999), or null."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"), t.try_cast("date"))
+
+
+def amount_of(text: Column, precision: int, scale: int = 2) -> Column:
+    """The amount that a text of digits, with a point before its one or two decimals, names; null if it is none or too wide."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), t.try_cast(DecimalType(precision, scale)))
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
 def is_valid_email(email: Column) -> Column:
     return email.rlike(EMAIL_PATTERN)
 

@@ -105,9 +105,14 @@ def admit_within_capacity(ds: Dataset) -> DataFrame:
     return within_capacity(rows).select("seq", "show_id", F.col("rule").isNull().alias("admitted"))
 
 
+def _slots(shows: DataFrame) -> DataFrame:
+    """Date and start of each show, whose start is stored as seconds or as text."""
+    start = F.col("start_sec") if "start_sec" in shows.columns else start_seconds(F.col("start_time"))
+    return shows.select("show_id", "show_date", start.alias("start_sec"), F.lit(True).alias("_show_known"))
+
+
 def _booking_slots(ds: Dataset) -> DataFrame:
-    shows = ds["shows"].select("show_id", "show_date", start_seconds(F.col("start_time")).alias("start_sec"))
-    return shows.withColumn("_show_known", F.lit(True))
+    return _slots(ds["shows"])
 
 
 def admit_without_clash(ds: Dataset) -> DataFrame:
@@ -192,9 +197,7 @@ def admit_bookings(
     Into an empty table by default; ``seen_pairs`` (show_id, person_id) and
     ``held_slots`` (person_id, show_date, start_sec) describe stored rows.
     """
-    slots = shows.select("show_id", "show_date", start_seconds(F.col("start_time")).alias("start_sec")).withColumn(
-        "_show_known", F.lit(True)
-    )
+    slots = _slots(shows)
     known_artists = artists.select("person_id", F.lit(True).alias("_artist_known")).dropDuplicates(["person_id"])
     rows = (
         distinct_seq(feed).select("seq", "person_id", "show_id", "fee")

@@ -4,10 +4,11 @@ Ratings lean on both the show and the person, so a missing rating is
 predicted by a regularised baseline model, global mean plus a per-show and a
 per-person offset, fitted by a few rounds of alternating least squares. Each
 round is two grouped sums and two joins over the rated pairs, so it runs at
-any size and no group is gathered in one task. Demand is forecast per show
-from the venue, activity and calendar as shrunken additive effects on log
-demand, learned from the shows already held; strong shrinkage keeps the
-forecast at the overall level wherever the groups show no real difference.
+any size and no group is gathered in one task. Demand is forecast per show as
+the records that its promotion spending buys on average, times a shrunken
+factor for its spending band, price band, venue, activity, weekday and month,
+learned from the shows already held; shrinkage keeps a factor near one
+wherever the groups show no real difference.
 """
 
 from __future__ import annotations
@@ -82,73 +83,64 @@ def predict_missing_ratings(ds) -> DataFrame:
     )
 
 
-def show_features(ds) -> DataFrame:
-    """Per show: demand (attendance records, distinct seq) and the features known in advance."""
+def show_features(ds, promotions: DataFrame) -> DataFrame:
+    """Per show: demand (attendance records, distinct seq) and what is known in advance; ``spend`` is null if none is known."""
     records = distinct_seq(ds["attendance"]).groupBy("show_id").agg(F.count(F.lit(1)).alias("records"))
     activities = ds["activities"].select("activity_id", normalize_type(F.col("activity_type")).alias("activity_type"))
-    venues = ds["venues"].select("venue_id", "capacity", "locality")
+    spend = promotions.filter(F.col("spend") > 0).groupBy("show_id").agg(F.sum("spend").cast("double").alias("spend"))
+    band = lambda amount: F.floor(F.log2(F.when(amount > 0, amount.cast("double"))) * 2)
     return (
         ds["shows"].select("show_id", "venue_id", "activity_id", "show_date", "ticket_price")
-        .join(venues, "venue_id", "left")
         .join(activities, "activity_id", "left")
         .join(records, "show_id", "left")
+        .join(spend, "show_id", "left")
         .select(
             "show_id",
             "show_date",
-            "venue_id",
             F.coalesce(F.col("records"), F.lit(0)).cast("double").alias("records"),
-            F.log1p(F.greatest(F.coalesce(F.col("capacity"), F.lit(0)), F.lit(0)).cast("double")).alias("log_capacity"),
-            F.coalesce(F.col("ticket_price").cast("double"), F.lit(-1.0)).alias("price"),
-            F.dayofweek("show_date").cast("double").alias("weekday"),
-            F.month("show_date").cast("double").alias("month"),
+            "spend",
+            F.coalesce(band(F.col("spend")), F.lit(-99)).alias("spend_band"),
+            F.coalesce(band(F.col("ticket_price")), F.lit(-99)).alias("price_band"),
+            F.coalesce(F.col("venue_id"), F.lit(-1)).alias("venue_id"),
             F.coalesce(F.col("activity_type"), F.lit("(none)")).alias("activity_type"),
-            F.coalesce(F.col("locality"), F.lit("(none)")).alias("locality"),
+            F.dayofweek("show_date").alias("weekday"),
+            F.month("show_date").alias("month"),
         )
     )
 
 
-# Shrinkage of each demand effect towards zero, in shows' worth.
-DEMAND_SHRINK = 400.0
-DEMAND_EFFECTS = ("venue_id", "activity_type", "weekday", "month")
+# Shrinkage of each demand factor towards one, in average shows' worth of records.
+DEMAND_SHRINK = 50.0
+DEMAND_FACTORS = ("spend_band", "price_band", "venue_id", "activity_type", "weekday", "month")
 
 
-def fit_demand_effects(train: DataFrame, rounds: int = 3) -> tuple[float, dict[str, DataFrame]]:
-    """Fit log demand = level + shrunken effects of venue, kind, weekday and month.
+def forecast_demand(train: DataFrame, shows: DataFrame) -> DataFrame:
+    """Add ``predicted_records``, the expected number of records, to ``shows``, learned from ``train``.
 
-    Each effect is the shrunken mean residual of its group, refitted in turn
-    (backfitting); groups with few shows stay near zero, so noise is not
-    mistaken for signal. Every step is one grouped sum and one join.
+    Each factor is the ratio of actual to predicted records in its group, given the factors before it:
+    one grouped sum and one join. Sums of records, unlike means of their logs, keep the forecast's total right.
     """
-    data = train.select(*DEMAND_EFFECTS, F.log1p("records").alias("y")).checkpoint()
-    level = data.agg(F.avg("y")).first()[0]
-    effects = {name: data.select(name).distinct().withColumn(f"e_{name}", F.lit(0.0)) for name in DEMAND_EFFECTS}
-    for _ in range(rounds):
-        for name in DEMAND_EFFECTS:
-            joined = data
-            for other in DEMAND_EFFECTS:
-                if other != name:
-                    joined = joined.join(effects[other], other, "left")
-            others = sum((F.coalesce(F.col(f"e_{o}"), F.lit(0.0)) for o in DEMAND_EFFECTS if o != name), F.lit(0.0))
-            effects[name] = (
-                joined.groupBy(name)
-                .agg((F.sum(F.col("y") - level - others) / (F.count(F.lit(1)) + DEMAND_SHRINK)).alias(f"e_{name}"))
-                .checkpoint()
-            )
-    return level, effects
-
-
-def predict_demand(features: DataFrame, level: float, effects: dict[str, DataFrame]) -> DataFrame:
-    out = features
-    for name in DEMAND_EFFECTS:
-        out = out.join(effects[name], name, "left")
-    log_pred = F.lit(level) + sum((F.coalesce(F.col(f"e_{n}"), F.lit(0.0)) for n in DEMAND_EFFECTS), F.lit(0.0))
-    return out.withColumn("log_prediction", log_pred)
-
-
-def forecast_show_demand(ds, as_of: str = "2026-06-30") -> DataFrame:
+    rate = train.agg(
+        F.avg("records").alias("mean"),
+        F.avg(F.when(F.col("spend").isNull(), F.col("records"))).alias("without"),
+        F.try_divide(F.sum(F.when(F.col("spend").isNotNull(), F.col("records"))), F.sum("spend")).alias("per_unit"),
+    ).first()
+    mean = rate["mean"] or 0.0
+    without = F.lit(mean if rate["without"] is None else rate["without"])
+    base = F.coalesce(F.col("spend") * F.lit(rate["per_unit"]).cast("double"), without)
+    train, shows = (df.withColumn("predicted_records", base) for df in (train, shows))
+    for name in DEMAND_FACTORS:
+        worth = F.lit(DEMAND_SHRINK * mean + 1e-9)
+        factor = train.groupBy(name).agg(
+            ((F.sum("records") + worth) / (F.sum("predicted_records") + worth)).alias("_factor")
+        ).checkpoint()
+        scaled = F.col("predicted_records") * F.coalesce(F.col("_factor"), F.lit(1.0))
+        train, shows = (df.join(factor, name, "left").withColumn("predicted_records", scaled).drop("_factor") for df in (train, shows))
+    return shows
+
+
+def forecast_show_demand(ds, promotions: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
     """Forecast attendance records for every show after ``as_of``, learned from shows held by then."""
-    features = show_features(ds).checkpoint()
-    cutoff = F.to_date(F.lit(as_of))
-    level, effects = fit_demand_effects(features.filter(F.col("show_date") <= cutoff))
-    future = predict_demand(features.filter(F.col("show_date") > cutoff), level, effects)
-    return future.select("show_id", "show_date", F.greatest(F.expm1("log_prediction"), F.lit(0.0)).alias("predicted_records"))
+    features = show_features(ds, promotions).checkpoint()
+    held = F.col("show_date") <= F.to_date(F.lit(as_of))
+    return forecast_demand(features.filter(held), features.filter(~held)).select("show_id", "show_date", "predicted_records")

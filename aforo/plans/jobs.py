@@ -13,15 +13,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.functions.columns import is_valid_email, is_valid_phone, start_seconds
+from aforo.functions.columns import fold_name, is_valid_email, is_valid_phone, start_seconds
+from aforo.functions.frames import union_all
 from aforo.operators import admission
 from aforo.operators.cascade import delete_cascade, rekey_people, rekey_statuses
 from aforo.operators.checks import duplicate_names, not_null_flags, repeated_keys, taken_slots, type_flags
 from aforo.operators.feeds import distinct_seq
 from aforo.plans import reports
-from aforo.schema import ROW_KEY
+from aforo.schema import CATALOG_TABLES, DATASET_TABLES, LINKS, ROW_KEY, SPECS
 from aforo.session import materialize
-from aforo.sources.tables import Dataset, load_typed, register_views
+from aforo.sources.tables import Dataset, load_typed, read_text_shows, register_views
 
 log = logging.getLogger(__name__)
 
@@ -336,11 +337,107 @@ def ingest_catalog(ds: Dataset, out: str) -> DataFrame:
     return write_table(report, f"{out}/quarantine")
 
 
+def venue_double_booking_audit(ds: Dataset, out: str) -> DataFrame:
+    """Venue slots that two or more shows hold once the requested moves are applied, with those shows."""
+    apply_show_moves(ds, out)
+    shows = ds["shows"].sparkSession.read.parquet(f"{out}/shows")
+    start = start_seconds(F.col("start_time")).alias("start_sec")
+    return (
+        shows.select("show_id", "venue_id", "show_date", start)
+        .filter(F.col("venue_id").isNotNull() & F.col("start_sec").isNotNull())
+        .groupBy("venue_id", "show_date", "start_sec")
+        .agg(F.count(F.lit(1)).alias("show_count"), F.array_sort(F.collect_list("show_id")).alias("show_ids"))
+        .filter(F.col("show_count") >= 2)
+    )
+
+
+def _judge_delivery(rows: DataFrame, table: str, stored: DataFrame, parents: Dataset) -> DataFrame:
+    """Add ``rule`` to new ``rows`` of a catalog table (``seq`` orders them): the first rule that each breaks, or null.
+
+    A key, name or slot belongs to the stored row that has it, else to the first new row that breaks no earlier rule.
+    """
+    spec = SPECS[table]
+    key = spec.key[0]
+    rules = _local_flags(table)
+    for i, link in enumerate(link for link in LINKS if link.child == table):
+        known = parents[link.parent].select(F.col(link.parent_column).alias(link.column), F.lit(True).alias(f"_parent{i}"))
+        rows = rows.join(known, link.column, "left")
+        rules.append(("foreign_key", F.col(link.column).isNotNull() & F.col(f"_parent{i}").isNull()))
+    if "unreadable" in rows.columns:
+        rules.insert(0, ("type", F.size("unreadable") > 0))
+    rows = rows.withColumn("rule", admission.first_rule(*rules, ("primary_key", F.col(key).isNull())))
+    takes = [("primary_key", [key])]
+    if spec.unique_name:
+        rows = rows.withColumn("_name", fold_name(F.col(spec.unique_name)))
+        stored = stored.withColumn("_name", fold_name(F.col(spec.unique_name)))
+        takes.append(("unique", ["_name"]))
+    if table == "shows":
+        takes.append(("venue_slot", ["venue_id", "show_date", "start_sec"]))
+    for rule, columns in takes:
+        decided, rest = admission.split_by_rule(materialize(rows))
+        rows = decided.unionByName(admission.first_per_key(rest, columns, rule, stored))
+    return rows.drop("_name")
+
+
+def insert_catalog_delivery(ds: Dataset, new_shows: DataFrame, new_rows: DataFrame, out: str) -> DataFrame:
+    """Insert delivered rows into the catalog that ``ingest_catalog`` stores, parents before their children.
+
+    ``new_shows`` holds shows as text, ``new_rows`` rows of the other five tables, each for the table in its
+    ``table_name``. Writes the six tables with stored and inserted rows, and the refused rows of each with the
+    rule they break. Returns a row per delivered row: from_table, row_id and rule (null: inserted).
+    """
+    ingest_catalog(ds, f"{out}/stored")
+    spark = new_rows.sparkSession
+    tables: Dataset = {}
+    outcome = []
+    for table in ("people", "phones", "artists", "activities", "venues", "shows"):
+        stored = spark.read.parquet(f"{out}/stored/{table}")
+        if table == "shows":
+            source, rows = "new_shows", read_text_shows(new_shows).withColumn("seq", F.col("show_id"))
+        else:
+            own = new_rows.filter(F.col("table_name") == table)
+            source, rows = "new_catalog_rows", own.select(F.col("row_id").alias("seq"), *stored.columns)
+        judged = write_table(_judge_delivery(rows, table, stored, tables), f"{out}/judged/{table}")
+        inserted = judged.filter(F.col("rule").isNull()).select(*[F.col(f.name).cast(f.dataType) for f in stored.schema])
+        tables[table] = write_table(stored.unionByName(inserted), f"{out}/{table}")
+        write_table(judged.filter(F.col("rule").isNotNull()), f"{out}/refused/{table}")
+        outcome.append(judged.select(F.lit(source).alias("from_table"), F.col("seq").alias("row_id"), "rule"))
+    strays = new_rows.filter(~F.col("table_name").isin([t for t in tables if t != "shows"]))
+    refused = write_table(strays.withColumn("rule", F.lit("type")), f"{out}/refused/other")
+    outcome.append(refused.select(F.lit("new_catalog_rows").alias("from_table"), "row_id", "rule"))
+    return union_all(outcome)
+
+
+def rebuild_database(ds: Dataset, out: str, as_of: str = admission.DEFAULT_AS_OF) -> DataFrame:
+    """Build all eight tables from the given ones, each checked against those already written.
+
+    A build goes to a folder of its own, and the views of its tables and of ``show_summary`` then replace those
+    of any earlier build. Refused rows are written with their rule. Returns table_name, input_rows (a feed's
+    copies count once), written_rows and rejected_rows.
+    """
+    ingest_catalog(ds, f"{out}/catalog")
+    spark = ds["shows"].sparkSession
+    built = {name: spark.read.parquet(f"{out}/catalog/{name}") for name in CATALOG_TABLES}
+    outcome = {
+        "attendance": admission.admit_attendance(ds["attendance"], built["people"], built["shows"], built["venues"], as_of),
+        "bookings": admission.admit_bookings(ds["bookings"], built["artists"], built["shows"]).drop("show_date", "start_sec"),
+    }
+    for name, rows in outcome.items():
+        outcome[name] = rows = write_table(rows, f"{out}/outcome/{name}")
+        built[name] = write_table(load_typed(rows.filter(F.col("rule").isNull()).drop("rule"), name), f"{out}/{name}")
+        write_table(rows.filter(F.col("rule").isNotNull()), f"{out}/refused/{name}")
+    register_views(built, reports.show_summary(built))
+    return _count_report({**ds, **outcome}, built, DATASET_TABLES).select(
+        "table_name",
+        (F.col("removed_rows") + F.col("remaining_rows")).alias("input_rows"),
+        F.col("remaining_rows").alias("written_rows"),
+        F.col("removed_rows").alias("rejected_rows"),
+    )
+
+
 def publish_dataset(spark: SparkSession, ds: Dataset, out: str) -> DataFrame:
     """Write the eight tables (shows with ``start_sec``) to ``out``, read them back,
     and register every table and the ``show_summary`` view by name for SQL."""
-    from aforo.schema import DATASET_TABLES
-
     tables = dict(ds)
     tables["shows"] = ds["shows"].withColumn("start_sec", start_seconds(F.col("start_time"))).drop("start_time")
     reread: Dataset = {name: write_table(tables[name], f"{out}/{name}") for name in DATASET_TABLES}

@@ -22,6 +22,7 @@ from aforo.functions.columns import (
     is_valid_phone,
     normalize_type,
     round_ratio_half_up,
+    utc_day,
 )
 from aforo.operators.feeds import (
     attendance_pairs,
@@ -530,6 +531,54 @@ def artist_pair_coappearances(ds: Dataset, min_shared: int = 2, big_show: int =
     )
 
 
+def attendee_retention(ds: Dataset) -> DataFrame:
+    """Per month in which people saw their first show, and per number of months since: how many of
+    them saw a show then, and their share.
+
+    A visit counts in the month of the show. Visits are reduced to a row per person and month
+    before anything is compared, so the windows hold a person's months or a cohort's months.
+    """
+    months = (
+        ds["attendance"]
+        .select("person_id", "show_id")
+        .join(ds["shows"].select("show_id", F.trunc("show_date", "month").alias("month")), "show_id")
+        .select("person_id", "month")
+        .distinct()
+        .join(ds["people"].select("person_id"), "person_id", "left_semi")
+    )
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return (
+        months.withColumn("cohort", F.min("month").over(Window.partitionBy("person_id")))
+        .groupBy("cohort", since.cast("int").alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("people"))
+        .withColumn("share", F.col("people") / F.max("people").over(Window.partitionBy("cohort")))
+    )
+
+
+def ticket_sales_curve(ds: Dataset) -> DataFrame:
+    """Per show and day before its date: attendees registered that day, and until then in number and share.
+
+    An attendee counts once, on the UTC day of the first registration; those registered after the
+    show's date are left out. Attendees are counted per show and day before the show's date is joined.
+    """
+    daily = (
+        ds["attendance"]
+        .groupBy("person_id", "show_id")
+        .agg(F.min("recorded_at").alias("first"))
+        .groupBy("show_id", utc_day(F.col("first")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("sold"))
+    )
+    show = Window.partitionBy("show_id")
+    until_then = show.orderBy(F.desc("days_before")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        daily.join(ds["shows"].select("show_id", "show_date"), "show_id")
+        .select("show_id", F.datediff("show_date", "day").alias("days_before"), "sold")
+        .filter(F.col("days_before") >= 0)
+        .withColumn("sold_to_date", F.sum("sold").over(until_then))
+        .withColumn("share", F.col("sold_to_date") / F.sum("sold").over(show))
+    )
+
+
 def venue_rent_coverage(ds: Dataset) -> DataFrame:
     """Per venue and calendar month: shows held, ticket revenue, rent charged
     (the venue's rent once per show) and how many times revenue covers rent.

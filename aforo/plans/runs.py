@@ -14,6 +14,7 @@ from aforo.operators import admission, checks, estimates, feeds, graph, learn
 from aforo.plans import jobs, reports
 from aforo.streaming import feeds as stream
 from aforo.session import scratch_path
+from aforo.sources import tables
 from aforo.sources.tables import load_dataset, load_typed_shows, read_table
 
 
@@ -286,7 +287,7 @@ def predict_missing_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_show_demand(spark: SparkSession, root: str) -> DataFrame:
-    return learn.forecast_show_demand(_ds(spark, root))
+    return learn.forecast_show_demand(_ds(spark, root), read_table(spark, root, "promotions"))
 
 
 # Streaming jobs: consume the whole feed as a stream, then return the final tables.
@@ -339,6 +340,31 @@ def stream_show_attendance(spark: SparkSession, root: str) -> DataFrame:
     return stream.current_show_state(log)
 
 
+def attendee_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.attendee_retention(_ds(spark, root))
+
+
+def ticket_sales_curve(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ticket_sales_curve(_ds(spark, root))
+
+
+def load_text_shows(spark: SparkSession, root: str) -> DataFrame:
+    return tables.load_text_shows(read_table(spark, root, "new_shows"))
+
+
+def venue_double_booking_audit(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.venue_double_booking_audit(_ds(spark, root), scratch_path(spark, "double_bookings"))
+
+
+def insert_catalog_delivery(spark: SparkSession, root: str) -> DataFrame:
+    new_shows, new_rows = read_table(spark, root, "new_shows"), read_table(spark, root, "new_catalog_rows")
+    return jobs.insert_catalog_delivery(_ds(spark, root), new_shows, new_rows, scratch_path(spark, "delivery"))
+
+
+def rebuild_database(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.rebuild_database(_ds(spark, root), scratch_path(spark, "database"))
+
+
 def venue_rent_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.venue_rent_coverage(_ds(spark, root))
 

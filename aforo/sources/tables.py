@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.functions.columns import start_seconds
+from aforo.functions.columns import amount_of, date_of, start_seconds
 from aforo.schema import DECLARED_DECIMALS
 
 Dataset = dict[str, DataFrame]
@@ -45,6 +45,32 @@ def load_typed_shows(shows: DataFrame) -> DataFrame:
     return shows.withColumn("start_sec", start_seconds(F.col("start_time")))
 
 
+def read_text_shows(shows: DataFrame) -> DataFrame:
+    """Shows delivered as text, with typed ``show_date`` and ``ticket_price``, ``start_sec`` beside ``start_time``,
+    and ``unreadable``: the names of those columns whose text is there but has no such value."""
+    typed = {
+        "show_date": date_of(F.col("show_date")),
+        "start_time": start_seconds(F.col("start_time")),
+        "ticket_price": amount_of(F.col("ticket_price"), *DECLARED_DECIMALS["shows"]["ticket_price"]),
+    }
+    failed = F.array(*[F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name)) for name, value in typed.items()])
+    return shows.withColumns(
+        {
+            "unreadable": F.array_compact(failed),
+            "show_date": typed["show_date"],
+            "start_sec": typed["start_time"],
+            "ticket_price": typed["ticket_price"],
+        }
+    )
+
+
+def load_text_shows(shows: DataFrame) -> DataFrame:
+    """Shows delivered as text in the declared schema, with the list of what could not be read."""
+    return read_text_shows(shows).select(
+        "show_id", "show_name", "venue_id", "show_date", "start_sec", "ticket_price", "activity_id", "description", "unreadable"
+    )
+
+
 # Every table a dataset folder may hold.
 ALL_TABLES = (
     "people", "phones", "activities", "venues", "shows", "artists",

@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from aforo.operators import estimates, graph, learn
-from aforo.sources.tables import load_dataset
+from aforo.sources.tables import load_dataset, read_table
 
 
 def union_find_groups(links):
@@ -131,20 +131,21 @@ def test_rating_predictions_beat_the_mean_on_held_out_pairs(spark, data_dir):
 
 
 def test_demand_forecast_on_later_shows(spark, data_dir):
-    """Held out: shows from 2025-07-01 on. Demand carries little signal in these
-    tables, so the forecast must at least match a constant on the log scale."""
-    ds = load_dataset(spark, f"{data_dir}/sf0.01")
-    features = learn.show_features(ds)
-    train = features.filter(F.col("show_date") < "2025-07-01")
-    test = features.filter(F.col("show_date") >= "2025-07-01")
-    level, effects = learn.fit_demand_effects(train)
-    scored = learn.predict_demand(test, level, effects)
-    r = scored.agg(
-        F.sqrt(F.avg((F.log1p("records") - F.col("log_prediction")) ** 2)),
-        F.sqrt(F.avg((F.log1p("records") - F.lit(level)) ** 2)),
+    """Leaving out shows with over a hundredth of all records, the forecast's total is close to the actual
+    one, and its mean error is well below that of forecasting the mean for every show."""
+    root = f"{data_dir}/sf0.01"
+    ds, promotions = load_dataset(spark, root), read_table(spark, root, "promotions")
+    features = learn.show_features(ds, promotions)
+    mean = features.filter("show_date <= '2026-06-30'").agg(F.avg("records")).first()[0]
+    largest = features.agg(F.sum("records")).first()[0] / 100
+    forecast = learn.forecast_show_demand(ds, promotions)
+    later = features.filter("show_date > '2026-06-30'").select("show_id", "records")
+    assert forecast.count() == later.count()
+    assert forecast.filter("predicted_records is null or predicted_records < 0").count() == 0
+    r = forecast.join(later.filter(F.col("records") <= largest), "show_id").agg(
+        (F.sum("predicted_records") / F.sum("records")).alias("total"),
+        F.avg(F.abs(F.col("predicted_records") - F.col("records"))).alias("error"),
+        F.avg(F.abs(F.col("records") - F.lit(mean))).alias("constant_error"),
     ).first()
-    assert r[0] <= r[1] * 1.01
-    forecast = learn.forecast_show_demand(ds)
-    future = features.filter(F.col("show_date") > "2026-06-30").count()
-    assert forecast.count() == future
-    assert forecast.filter(F.col("predicted_records") < 0).count() == 0
+    assert 0.75 <= r.total <= 1.25
+    assert r.error <= 0.75 * r.constant_error
