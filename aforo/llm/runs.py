@@ -58,7 +58,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted, and the offending spans."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     labels = _table(spark, root, "labels").select("doc_id", "toxic").filter(~_held_out())
-    field = toxicity.learn(docs.join(labels, "doc_id"))
+    field = toxicity.learn(docs, labels)
     return docs.select("doc_id", _held_out().alias("held_out"), toxicity.score(F.col("text"), field).alias("found")).select(
         "doc_id",
         "held_out",

@@ -108,14 +108,19 @@ def _markers(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
     An occurrence counts once for each word before it, so a passage that many documents copy counts once.
     """
-    before = np.concatenate((features[0][:1], features[0][:-1]))
-    _, first = np.unique(mix(features ^ mix(before)).ravel(), return_index=True)
-    names, where, seen = np.unique(features.ravel()[first], return_inverse=True, return_counts=True)
-    toxic = toxic[first % features.shape[1]]
-    bad, base = np.bincount(where, toxic, len(names)), toxic.mean()
-    share = np.clip(bad / seen, 1e-9, 1 - 1e-9)
-    evidence = 2 * (bad * np.log(share / base) + (seen - bad) * np.log((1 - share) / (1 - base)))
-    return names[(evidence > MARKER_EVIDENCE) & (share > (1 + base) / 2)]
+    before = mix(np.concatenate((features[0][:1], features[0][:-1])))
+    firsts = np.zeros(features.shape, bool)
+    for row, first in zip(features, firsts):
+        first[np.unique(mix(row ^ before), return_index=True)[1]] = True
+    base = (firsts & toxic).sum() / firsts.sum()
+    markers = []
+    for row, first in zip(features, firsts):
+        names, where, seen = np.unique(row[first], return_inverse=True, return_counts=True)
+        bad = np.bincount(where, toxic[first], len(names))
+        share = np.clip(bad / seen, 1e-9, 1 - 1e-9)
+        evidence = 2 * (bad * np.log(share / base) + (seen - bad) * np.log((1 - share) / (1 - base)))
+        markers.append(names[(evidence > MARKER_EVIDENCE) & (share > (1 + base) / 2)])
+    return np.concatenate(markers)
 
 
 def _fit_field(features, begin, size, labels) -> Field:
@@ -167,33 +172,42 @@ def _calibrate(toxic_words: np.ndarray, toxic: np.ndarray) -> tuple[float, float
     return float(w[0]), float(max(w[1], 0.0))
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Field:
-    """Fit on a sample of ``labelled``; rows without text or label are ignored. Needs both labels to learn anything."""
-    usable = labelled.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1) & (F.char_length(text) <= SAMPLE_CHARS))
+def learn(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Field:
+    """Fit on a sample of the ``docs`` that ``labels`` names. Documents without text or label are ignored, and without
+    both labels there is nothing to learn. Keys and labels choose the sample, so only its texts leave their tasks."""
+    readable = docs.filter(F.col(text).isNotNull() & (F.char_length(text) <= SAMPLE_CHARS)).select(F.col(key).alias("key"), text)
+    marked = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("toxic"))
+    usable = readable.select("key").join(marked, "key")
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
-    chosen = (
-        usable.select(F.col(key).alias("key"), F.col(label).alias("toxic"))
-        .withColumn("n", F.row_number().over(order))
-        .filter(F.col("n") <= SAMPLE_TEXTS)
-    )
-    total = usable.groupBy(F.col(label)).count().collect()
-    texts = usable.select(F.col(key).alias("key"), F.lower(text).alias("text"))
-    rows = chosen.join(texts, "key").orderBy("n", "toxic").toPandas()
-    if rows["toxic"].nunique() < 2:
+    chosen = usable.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE_TEXTS)
+    counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    if len(counts) < 2:
         return Field(np.empty(0, np.uint64), np.empty(0), -10.0, np.zeros(3), (0.0, 1.0))
+    texts = readable.select("key", F.lower(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "key").orderBy("n", "toxic").toPandas()
     toxic = rows["toxic"].to_numpy().astype(float)
-    (data, offsets), = slices(pa.array(rows["text"], pa.large_string()), 1 << 40)
-    start, _, features, begin, size = _read(data, offsets)
-    doc = np.searchsorted(offsets, start, "right") - 1
-    markers = _markers(features, toxic[doc])
-    labels = (np.isin(features, markers).any(axis=0) & (toxic[doc] == 1)).astype(float)
 
-    few = int(np.searchsorted(start, offsets[min(2 * FIELD_TEXTS, len(rows))]))
+    parts, ends, docs_read = [], [0], 0
+    for data, offsets in slices(pa.array(rows.pop("text"), pa.large_string())):
+        start, _, features, begin, size = _read(data, offsets)
+        doc = (np.searchsorted(offsets, start, "right") - 1 + docs_read).astype(np.int32)
+        parts.append((features, doc, begin + ends[-1], size))
+        docs_read += len(offsets) - 1
+        ends.append(ends[-1] + len(start))
+    features, doc, begin, size = (np.concatenate(column, axis=-1) for column in zip(*parts))
+    del parts
+    markers = _markers(features, toxic[doc] == 1)
+    few = int(np.searchsorted(doc, 2 * FIELD_TEXTS))
+    labelled = (np.isin(features[:, :few], markers).any(axis=0) & (toxic[doc[:few]] == 1)).astype(float)
     chains = begin < few
-    field = _fit_field(features[:, :few], begin[chains], size[chains], labels[:few])
-    chance, _, _ = marginals(_weights(field, features), begin, size, field.moves)
-    counts = {r[label]: r["count"] for r in total}
-    intercept, slope = _calibrate(np.bincount(doc, chance, len(rows)), toxic)
+    field = _fit_field(features[:, :few], begin[chains], size[chains], labelled)
+
+    toxic_words = np.zeros(len(toxic))
+    for a, b in zip(ends, ends[1:]):
+        own = slice(*np.searchsorted(begin, (a, b)))
+        chance, _, _ = marginals(_weights(field, features[:, a:b]), begin[own] - a, size[own], field.moves)
+        toxic_words += np.bincount(doc[a:b], chance, len(toxic))
+    intercept, slope = _calibrate(toxic_words, toxic)
     sampled = np.log(toxic.sum() / (len(toxic) - toxic.sum()))
     return field._replace(scale=(intercept + float(np.log(counts[1] / counts[0]) - sampled), slope))
 

@@ -178,11 +178,11 @@ def test_languages_of_held_out_texts(spark, data_dir):
 
 
 def test_toxic_spans_of_held_out_texts(spark, data_dir):
-    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").join(
-        spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id"
-    )
+    texts = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    docs = texts.join(labels, "doc_id")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    field = toxicity.learn(docs.filter(~held_out))
+    field = toxicity.learn(texts, labels.filter(~held_out))
     rows = docs.filter(held_out).select("toxic", toxicity.score(F.col("text"), field).alias("s")).collect()
     assert sum((r.s.score >= 0.5) == bool(r.toxic) for r in rows) / len(rows) > 0.97
     made_up = spark.createDataFrame([(1, "Über all, you idiot", "")], TEXTS)  # an insult made up for the test
