@@ -152,12 +152,6 @@ def encode(docs: DataFrame, folder: str | None = None, text: str = "text") -> Da
 
 
 def decode(ids: Column, folder: str | None = None) -> Column:
-    """Text of token ids, special tokens included."""
-
-    def read(column: pa.Array) -> pa.Array:
-        values = column.flatten().to_numpy(zero_copy_only=False)
-        at = np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-        model = _tokenizer(folder)
-        return pa.array([model.decode(values[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())], pa.string())
-
-    return F.arrow_udf(read, "string")(ids)
+    """Text of token ids, special tokens included: tokens joined by one space, as this tokenizer has no decoder of its own."""
+    names = F.split(F.lit("\n".join(_tokenizer(folder).names)), "\n")  # no token holds white space
+    return F.array_join(F.transform(ids, lambda i: F.get(names, i)), " ")

@@ -105,7 +105,7 @@ class WordLevel:
         self.tokenizer = _load(path)
         self.pieces = _Pieces(lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids)
         size = self.tokenizer.get_vocab_size()
-        self.names = np.array([self.tokenizer.id_to_token(i) or "" for i in range(size)], dtype=object)
+        self.names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of a column's texts in a row and the texts' n + 1 offsets, some megabytes of text at a time."""
@@ -113,10 +113,6 @@ class WordLevel:
             start, end = find_words(data, offsets)
             yield _encoded(self.pieces, data, start, end, hash_spans(fold_case(data), start, end), offsets)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Tokens joined by one space, as this tokenizer has no decoder of its own."""
-        return " ".join(self.names[ids].tolist())
-
 
 class ByteLevel:
     """The tokenizer of ``byte_bpe_50k.json``; the same ranks in ``byte_bpe_50k.tiktoken`` encode single words faster."""
