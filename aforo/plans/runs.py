@@ -320,23 +320,25 @@ def stream_admit_bookings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
-    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_hourly"))
+    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_hourly"), outputs=["hours"])
     return stream.hourly_demand(log)
 
 
 def stream_daily_ratings(spark: SparkSession, root: str) -> DataFrame:
-    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_daily"))
+    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_daily"), outputs=["ratings"])
     return stream.daily_ratings(log)
 
 
 def stream_late_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_late"))
+    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_late"), outputs=["days"])
     return stream.late_row_table(log)
 
 
 def stream_show_attendance(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
-    log = stream.stream_captures(spark, _feed(root, "attendance"), scratch_path(spark, "stream_shows"), shows=ds["shows"])
+    log = stream.stream_captures(
+        spark, _feed(root, "attendance"), scratch_path(spark, "stream_shows"), shows=ds["shows"], outputs=[]
+    )
     return stream.current_show_state(log)
 
 

@@ -75,6 +75,12 @@ class BatchWriter:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
+    def write_and_read(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` and go on from what was written, so it is computed once."""
+        self.write(table, df)
+        path = f"{self.log._path(table)}/batch={self.batch_id}/attempt={self.attempt}"
+        return self.log.spark.read.schema(df.schema).parquet(path)
+
     def commit(self) -> None:
         marker = self.log.spark.createDataFrame([(True,)], "committed boolean")
         marker.coalesce(1).write.mode("errorifexists").parquet(

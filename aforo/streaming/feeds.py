@@ -14,12 +14,13 @@ admission when the feed is streamed in ``seq`` order, as it is delivered.
 Capture times can run late: a row is late when its ``recorded_at`` is more
 than the allowed lateness before the largest capture time among rows with a
 smaller ``seq``; the running maximum carries from batch to batch as one
-value and is exact per row inside a batch.
+value and is exact per row inside a batch. Where rows come out of ``seq`` order,
+they and the stored rows after them are judged again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -258,13 +259,38 @@ def _utc_hour(ts) -> F.Column:
 LATE_ROWS = schema_of("seq long, person_id long, show_id long, rating int, recorded_at timestamp, late boolean")
 HOURLY = schema_of("show_id long, hour timestamp, records long, rated long")
 DAILY = schema_of("day date, ratings long, rating_sum long")
-PAIRS = schema_of("person_id long, show_id long")
+PAIRS = schema_of("person_id long, show_id long, first_seq long, rating int")
+CAPTURE_OUTPUTS = ("days", "hours", "ratings")
 
 
-def capture_handler(log: BatchLog, shows: DataFrame | None = None) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: drop copies, flag late rows, and append the capture-time
-    tables (day-partitioned rows and quarantine, hourly demand, daily ratings)
-    and the per-show attendance table."""
+def _judge(
+    log: BatchLog, rows: DataFrame, batch_id: int, max_seq: int | None, high_us: int | None
+) -> tuple[DataFrame, DataFrame | None, bool]:
+    """New rows with ``late``, stored rows that turn late because of them, and whether any came out of order.
+
+    Rows with a smaller ``seq`` than stored ones can only raise the captures that those are
+    compared with, so a stored row may turn late but never back.
+    """
+    lowest = None if max_seq is None else rows.agg(F.min("seq")).first()[0]
+    if lowest is None or lowest > max_seq:
+        return mark_late(rows, high_us), None, False
+    stored = late_row_table(log, before=batch_id)
+    below = stored.filter(F.col("seq") < lowest).agg(F.max(F.unix_micros("recorded_at"))).first()[0]
+    above = stored.filter(F.col("seq") > lowest).withColumnRenamed("late", "_was_late")
+    both = mark_late(above.unionByName(rows.withColumn("_was_late", F.lit(None).cast("boolean"))), below)
+    turned = both.filter(~F.col("_was_late") & F.col("late"))
+    return both.filter(F.col("_was_late").isNull()).drop("_was_late"), turned.drop("_was_late", "late"), True
+
+
+def capture_handler(
+    log: BatchLog, shows: DataFrame | None = None, outputs: Sequence[str] = CAPTURE_OUTPUTS
+) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: drop copies, flag late rows, and append the capture-time tables.
+
+    ``outputs`` names them: day-partitioned rows with their quarantine (``days``), hourly demand
+    (``hours``) and daily ratings (``ratings``). With ``shows``, the per-show attendance table is kept too.
+    Rows may come in any order of ``seq``: a stored row that turns late goes to the quarantine as well,
+    and is taken off the hourly and daily counts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
@@ -272,84 +298,103 @@ def capture_handler(log: BatchLog, shows: DataFrame | None = None) -> Callable[[
         max_seq, high_us = _progress(log, batch_id)
         rows = _new_rows(log, "rows", batch, batch_id, max_seq).select("seq", "person_id", "show_id", "rating", "recorded_at")
         writer = log.begin(batch_id)
-        writer.write("rows", mark_late(rows, high_us))
-        marked = log.spark.read.parquet(f"{log.out}/rows/batch={batch_id}/attempt={writer.attempt}")
-        kept = marked.filter(~F.col("late"))
-        # One file per capture day and micro-batch, not one per task and day.
-        by_day = kept.drop("late").withColumn("day", _utc_day(F.col("recorded_at"))).repartition("day")
-        writer.write("main", by_day, partition_by=["day"])
-        writer.write("quarantine", marked.filter(F.col("late")).drop("late"))
-        writer.write(
-            "hourly",
-            kept.groupBy("show_id", _utc_hour(F.col("recorded_at")).alias("hour")).agg(
-                F.count(F.lit(1)).alias("records"), F.count("rating").alias("rated")
-            ),
-        )
-        valid = kept.filter(F.col("rating").between(0, 5))
-        writer.write(
-            "daily",
-            valid.groupBy(_utc_day(F.col("recorded_at")).alias("day")).agg(
-                F.count(F.lit(1)).alias("ratings"), F.sum("rating").cast("long").alias("rating_sum")
-            ),
-        )
+        judged, turned, disordered = _judge(log, rows, batch_id, max_seq, high_us)
+        marked = writer.write_and_read("rows", judged)
+        kept, late = marked.filter(~F.col("late")).drop("late"), marked.filter("late").drop("late")
+        changes = kept.withColumn("_n", F.lit(1))
+        if turned is not None:
+            turned = writer.write_and_read("turned_late", turned)
+            late = late.unionByName(turned)
+            changes = changes.unionByName(turned.withColumn("_n", F.lit(-1)))
+        if "days" in outputs:
+            # One file per capture day and micro-batch, not one per task and day.
+            by_day = kept.withColumn("day", _utc_day(F.col("recorded_at"))).repartition("day")
+            writer.write("main", by_day, partition_by=["day"])
+            writer.write("quarantine", late)
+        if "ratings" in outputs:
+            valid = changes.filter(F.col("rating").between(0, 5))
+            daily = valid.groupBy(_utc_day(F.col("recorded_at")).alias("day")).agg(
+                F.sum("_n").alias("ratings"), F.sum(F.col("_n") * F.col("rating")).alias("rating_sum")
+            )
+            writer.write("daily", daily)
         if shows is not None:
             _write_show_state(log, writer, batch_id, marked.drop("late"), shows)
-        progress = _progress_row(rows, max_seq, high_us)
-        writer.write("progress", progress)
-        new_high = progress.first()["high_us"]
-        if new_high is not None:
-            _write_final_hours(log, writer, batch_id, high_us, new_high)
+        progress = writer.write_and_read("progress", _progress_row(marked, max_seq, high_us))
+        if "hours" in outputs:
+            rated = F.when(F.col("rating").isNotNull(), F.col("_n")).otherwise(0)
+            hourly = writer.write_and_read(
+                "hourly",
+                changes.groupBy("show_id", _utc_hour(F.col("recorded_at")).alias("hour")).agg(
+                    F.sum("_n").alias("records"), F.sum(rated).alias("rated")
+                ),
+            )
+            new_high = progress.first()["high_us"]
+            if new_high is not None:
+                _write_final_hours(log, writer, batch_id, hourly, high_us, new_high, disordered)
         writer.commit()
 
     return handle
 
 
-def _write_final_hours(log: BatchLog, writer, batch_id: int, old_high: int | None, new_high: int) -> None:
-    """Emit the hours that no later row can change: those ending at or before
-    the lateness bound, and not emitted by an earlier batch."""
-    new_bound = new_high - LATE_HOURS * HOUR_US
-    partial = log.read("hourly", HOURLY, before=batch_id).unionByName(
-        log.spark.read.parquet(f"{log.out}/hourly/batch={batch_id}/attempt={writer.attempt}").select(*HOURLY.fieldNames())
-    )
+def _write_final_hours(
+    log: BatchLog, writer, batch_id: int, hourly: DataFrame, old_high: int | None, new_high: int, disordered: bool
+) -> None:
+    """Emit the hours ending at or before the lateness bound that no earlier batch emitted.
+
+    In a feed in ``seq`` order no later row can change them. Where rows came out of order, the
+    emitted hours that they change are emitted again; the latest batch's counts hold."""
     ends = F.unix_micros("hour") + F.lit(HOUR_US)
-    closing = ends <= F.lit(new_bound)
-    if old_high is not None:
-        closing = closing & (ends > F.lit(old_high - LATE_HOURS * HOUR_US))
-    final = partial.filter(closing).groupBy("show_id", "hour").agg(
-        F.sum("records").alias("records"), F.sum("rated").alias("rated")
+    closed = ends <= F.lit(new_high - LATE_HOURS * HOUR_US)
+    newly = F.lit(True) if old_high is None else ends > F.lit(old_high - LATE_HOURS * HOUR_US)
+    partial = log.read("hourly", HOURLY, before=batch_id).withColumn("_now", F.lit(False)).unionByName(
+        hourly.withColumn("_now", F.lit(True))
+    )
+    final = partial.filter(closed if disordered else closed & newly).groupBy("show_id", "hour").agg(
+        F.sum("records").alias("records"), F.sum("rated").alias("rated"), F.max("_now").alias("_now")
     )
-    writer.write("final_hours", final)
+    writer.write("final_hours", final.filter(newly | F.col("_now")).drop("_now"))
 
 
 def _write_show_state(log: BatchLog, writer, batch_id: int, rows: DataFrame, shows: DataFrame) -> None:
-    """Upsert the per-show attendance table: new pairs add attendees and ratings."""
-    rows = rows.join(shows.select("show_id"), "show_id", "left_semi")
-    seen = log.read("pairs", PAIRS, before=batch_id)
-    new_pairs = (
-        rows.groupBy("person_id", "show_id").agg(F.min_by("rating", "seq").alias("_rating"))
-        .join(seen, ["person_id", "show_id"], "left_anti")
-        .select("person_id", "show_id", F.when(F.col("_rating").between(0, 5), F.col("_rating")).alias("rating"))
+    """Upsert the per-show attendance table: new pairs add attendees and ratings.
+
+    A pair's rating is that of its smallest ``seq``; a smaller one that comes later replaces it."""
+    valid = F.when(F.col("rating").between(0, 5), F.col("rating"))
+    pairs = (
+        rows.groupBy("person_id", "show_id")
+        .agg(F.min("seq").alias("first_seq"), F.min_by(valid, "seq").alias("rating"), F.max("seq").alias("last_seq"))
+        .join(shows.select("show_id"), "show_id", "left_semi")
     )
-    writer.write("pairs", new_pairs.select("person_id", "show_id"))
-    delta = (
-        rows.groupBy("show_id").agg(F.max("seq").alias("last_seq"))
-        .join(
-            new_pairs.groupBy("show_id").agg(
-                F.count(F.lit(1)).alias("attendees"), F.count("rating").alias("ratings"), F.sum("rating").cast("long").alias("rating_sum")
-            ),
-            "show_id",
-            "left",
-        )
+    same = F.col("n.person_id").eqNullSafe(F.col("o.person_id")) & (F.col("n.show_id") == F.col("o.show_id"))
+    known = log.read("pairs", PAIRS, before=batch_id).alias("o").join(pairs.alias("n"), same, "left_semi")
+    old = known.groupBy("person_id", "show_id").agg(
+        F.min("first_seq").alias("old_seq"), F.min_by("rating", "first_seq").alias("old_rating")
+    )
+    first = F.col("old_seq").isNull() | (F.col("first_seq") < F.col("old_seq"))
+    merged = pairs.alias("n").join(old.alias("o"), same, "left").select(
+        "n.*", "old_seq", "old_rating", first.alias("_first")
+    )
+    merged = writer.write_and_read("pair_changes", merged)
+    writer.write("pairs", merged.filter("_first").select(*PAIRS.fieldNames()))
+    gained = lambda new, gone: F.sum(F.when(F.col("_first"), new - gone).otherwise(0)).cast("long")
+    has = lambda c: F.col(c).isNotNull().cast("int")
+    value = lambda c: F.coalesce(F.col(c), F.lit(0))
+    delta = merged.groupBy("show_id").agg(
+        F.count_if(F.col("old_seq").isNull()).alias("attendees"),
+        gained(has("rating"), has("old_rating")).alias("ratings"),
+        gained(value("rating"), value("old_rating")).alias("rating_sum"),
+        F.max("last_seq").alias("last_seq"),
     )
     current = current_show_state(log, before=batch_id)
-    merged = delta.alias("d").join(current.alias("c"), "show_id", "left").select(
-        "show_id",
-        (F.coalesce(F.col("c.attendees"), F.lit(0)) + F.coalesce(F.col("d.attendees"), F.lit(0))).alias("attendees"),
-        (F.coalesce(F.col("c.ratings"), F.lit(0)) + F.coalesce(F.col("d.ratings"), F.lit(0))).alias("ratings"),
-        (F.coalesce(F.col("c.rating_sum"), F.lit(0)) + F.coalesce(F.col("d.rating_sum"), F.lit(0))).alias("rating_sum"),
-        F.greatest(F.col("c.last_seq"), F.col("d.last_seq")).alias("last_seq"),
+    totals = [
+        (F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.col(f"d.{c}")).alias(c) for c in ("attendees", "ratings", "rating_sum")
+    ]
+    writer.write(
+        "show_state",
+        delta.alias("d").join(current.alias("c"), "show_id", "left").select(
+            "show_id", *totals, F.greatest(F.col("c.last_seq"), F.col("d.last_seq")).alias("last_seq")
+        ),
     )
-    writer.write("show_state", merged)
 
 
 def current_show_state(log: BatchLog, before: int | None = None) -> DataFrame:
@@ -362,26 +407,34 @@ def current_show_state(log: BatchLog, before: int | None = None) -> DataFrame:
 
 
 def stream_captures(
-    spark: SparkSession, feed_path: str, out: str, shows: DataFrame | None = None, max_files: int | None = None
+    spark: SparkSession,
+    feed_path: str,
+    out: str,
+    shows: DataFrame | None = None,
+    max_files: int | None = None,
+    outputs: Sequence[str] = CAPTURE_OUTPUTS,
 ) -> BatchLog:
     """Stream the attendance feed into the capture-time tables under ``out``."""
     log = BatchLog(spark, out)
-    run_to_end(read_feed_stream(spark, feed_path, max_files), capture_handler(log, shows), f"{out}/_checkpoint")
+    run_to_end(read_feed_stream(spark, feed_path, max_files), capture_handler(log, shows, outputs), f"{out}/_checkpoint")
     return log
 
 
-def late_row_table(log: BatchLog) -> DataFrame:
-    return log.read("rows", LATE_ROWS)
+def late_row_table(log: BatchLog, before: int | None = None) -> DataFrame:
+    """Every row taken in, late or not as judged by all rows so far."""
+    turned = log.read("turned_late", schema_of("seq long"), before=before).withColumn("_turned", F.lit(True))
+    rows = log.read("rows", LATE_ROWS, before=before).join(turned, "seq", "left")
+    return rows.withColumn("late", F.col("late") | F.col("_turned").isNotNull()).drop("_turned")
 
 
 def hourly_demand(log: BatchLog) -> DataFrame:
     return log.read("hourly", HOURLY).groupBy("show_id", "hour").agg(
         F.sum("records").cast("long").alias("records"), F.sum("rated").cast("long").alias("rated")
-    )
+    ).filter("records > 0")
 
 
 def daily_ratings(log: BatchLog) -> DataFrame:
     totals = log.read("daily", DAILY).groupBy("day").agg(
         F.sum("ratings").cast("long").alias("ratings"), F.sum("rating_sum").alias("rating_sum")
-    )
+    ).filter("ratings > 0")
     return totals.select("day", "ratings", round_ratio_half_up(F.col("rating_sum"), F.col("ratings"), 2, 10).alias("avg_rating"))
