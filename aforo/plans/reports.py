@@ -221,11 +221,12 @@ def best_value_shows(ds: Dataset, top: int = 3) -> DataFrame:
         .join(ds["shows"].select("show_id", "show_name", "ticket_price"), "show_id")
         .withColumn("num", F.col("rating_sum") * 100)
         .withColumn("den", F.col("ratings") * price_cents)
+        .withColumn("value", exact_ratio_key(F.col("num"), F.col("den")))
     )
-    rank = F.dense_rank().over(Window.orderBy(F.desc_nulls_last(exact_ratio_key(F.col("num"), F.col("den")))))
+    # The few best values come first, then all shows that have them: no window holds every show.
+    best = rated.select(F.col("value").alias("best")).distinct().orderBy(F.desc_nulls_last("best")).limit(top)
     return (
-        rated.withColumn("rank", rank)
-        .filter(F.col("rank") <= top)
+        rated.join(best, F.col("value").eqNullSafe(F.col("best")), "left_semi")
         .select("show_id", "show_name", round_ratio_half_up(F.col("num"), F.col("den"), 3, 12).alias("value_ratio"))
     )
 
