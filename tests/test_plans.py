@@ -30,7 +30,8 @@ def test_no_python_or_all_pairs_operators(spark, data_dir, name):
 
 def test_top_values_are_limited_before_the_single_partition(spark, data_dir):
     plan = physical_plan(reports.best_value_shows(load_dataset(spark, f"{data_dir}/sf0.001")))
-    assert "WindowGroupLimit" in plan
+    assert "TakeOrderedAndProject" in plan  # each task passes on only its few best values
+    assert "Window" not in plan
 
 
 def test_summary_reads_only_needed_columns(spark, data_dir):
