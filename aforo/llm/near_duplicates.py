@@ -17,7 +17,7 @@ How large groups stay cheap, with no link between different texts lost:
   buckets on full sets too; just the pairs that reach the threshold leave the task.
 
 With 32 bands of 4, a pair at the threshold of 0.75 misses every bucket once in
-200,000 times.
+200,000 times, and its signatures agree too little once in 32,000 times.
 """
 
 from __future__ import annotations
@@ -147,24 +147,25 @@ def _linked(sets: list[bytes], i: int, others: np.ndarray) -> np.ndarray:
 def _pairs_across_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs (low, high) of different groups that may be links, from rows sorted by part of a bucket.
 
-    A pair is compared in the first band that it shares. In large buckets full sets are compared too, and
-    one link from a document to another group is enough.
+    A pair is compared in the first bucket that it shares; ``earlier`` holds a document's buckets of the bands
+    before. In large buckets full sets are compared too, and one link from a document to another group is enough.
     """
     part = ["bucket", "outer_block", "inner_block"]
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         edges = np.flatnonzero((rows[part].to_numpy()[1:] != rows[part].to_numpy()[:-1]).any(axis=1)) + 1
         ids, groups, outer = rows["id"].to_numpy(), rows["group_id"].to_numpy(), rows["outer"].to_numpy()
-        band, sets = rows["bucket"].to_numpy() & (BANDS - 1), rows["full_set"].tolist()
+        sets = rows["full_set"].tolist()
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, MINIMA)
+        earlier = rows["earlier"].tolist()
         found = [np.empty((2, 0), np.int64)]
         for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(rows)]):
             inner = a + np.flatnonzero(~outer[a:b])
+            before = np.stack(earlier[a:b])
             for i in a + np.flatnonzero(outer[a:b]):
                 others = inner[groups[inner] != groups[i]]
-                equal = signatures[others] == signatures[i]
-                first = equal.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
-                alike = others[(first == band[i]) & (equal.sum(axis=1) >= LEAST_AGREEING)]
+                alike = others[(signatures[others] == signatures[i]).sum(axis=1) >= LEAST_AGREEING]
+                alike = alike[~(before[alike - a] == before[i - a]).any(axis=1)]
                 if len(alike) and sets[i] is not None:
                     alike = _linked(sets, i, alike)
                     alike = alike[np.unique(groups[alike], return_index=True)[1]]
@@ -203,7 +204,8 @@ def _left_to_compare(shared: DataFrame, sketches: DataFrame, sets: DataFrame, gr
             F.ceil((F.col("n") - F.col("most")) / BUCKET_BLOCK).cast("int").alias("outer_blocks"),
         )
     )
-    rows = placed.join(open_buckets, "bucket").join(sketches.select("id", "signature"), "id")
+    rows = placed.join(open_buckets, "bucket").join(sketches.select("id", "signature", "buckets"), "id")
+    rows = rows.withColumn("earlier", F.slice("buckets", F.lit(1), F.col("bucket").bitwiseAND(BANDS - 1).cast("int")))
     rows = rows.filter("large").join(sets, "id").unionByName(
         rows.filter("NOT large").withColumn("full_set", F.lit(None).cast("binary"))
     )
@@ -212,7 +214,7 @@ def _left_to_compare(shared: DataFrame, sketches: DataFrame, sets: DataFrame, gr
     inner = rows.withColumn("outer", F.lit(False)).withColumn("inner_block", F.pmod(block, "inner_blocks").cast("int"))
     outer = rows.filter(F.col("group_id") != F.col("main")).withColumn("outer", F.lit(True))
     outer = outer.withColumn("outer_block", F.pmod(block, "outer_blocks").cast("int"))
-    columns = ["bucket", "outer_block", "inner_block", "outer", "id", "group_id", "signature", "full_set"]
+    columns = ["bucket", "outer_block", "inner_block", "outer", "id", "group_id", "signature", "earlier", "full_set"]
     dealt = inner.withColumn("outer_block", every("outer_blocks")).select(columns).unionByName(
         outer.withColumn("inner_block", every("inner_blocks")).select(columns)
     )

@@ -64,6 +64,18 @@ def test_near_duplicates_equal_brute_force(docs, odd_texts):
     }
 
 
+@pytest.mark.parametrize("n", [3, 40])
+def test_pairs_meet_in_the_first_bucket_that_they_share(spark, n):
+    """Equal signatures stand for minima that agree in their lowest bytes; only the bucket of the last band is shared."""
+    own = [[(i << 20) + band for band in range(31)] + [31] for i in range(n)]
+    sketches = spark.createDataFrame([(i, bytes(128), own[i]) for i in range(n)], "id long, signature binary, buckets array<long>")
+    sets = spark.createDataFrame([(i, bytes(8)) for i in range(n)], "id long, full_set binary")
+    shared = spark.createDataFrame([(31, i) for i in range(n)], "bucket long, id long")
+    groups = spark.createDataFrame([], "node long, group_id long")
+    found = near_duplicates._left_to_compare(shared, sketches, sets, groups).collect()
+    assert {(r.low, r.high) for r in found} == {(a, b) for b in range(n) for a in range(b)}
+
+
 def test_encoding_equals_the_tokenizer(docs, odd_texts, monkeypatch):
     monkeypatch.setattr(encoding, "LONG_TEXT", 1000)
     model = tokenizer(encoding.FILE)
