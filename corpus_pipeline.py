@@ -17,8 +17,14 @@ LEAST_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter and those that no labelled language explains better than all others together."""
-    found = docs.withColumn("_language", language.predict(F.col("text"), language.learn(docs)))
+    """Drop documents without a letter and those that no labelled language explains better than all others together.
+
+    Where no document has a language label, all that have a letter stay.
+    """
+    model = language.learn(docs)
+    if not model:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_language", language.predict(F.col("text"), model))
     known = (F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") >= LEAST_SCORE)
     return found.filter(known).drop("_language")
 

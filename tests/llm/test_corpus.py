@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from aforo.llm import encoding, fingerprints, language, near_duplicates, packing, quality, token_files, toxicity, urls, warc
 from aforo.llm.ranges import range_of, range_starts
 from aforo.session import scratch_path
@@ -189,6 +190,14 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert {(r.lang_pred, r.lang_score) for r in language.identify(blank, model).collect()} == {("und", 0.0)}
 
 
+def test_unlabelled_documents_with_a_letter_stay(spark):
+    rows = [(1, "Some words", None), (2, None, None), (3, "12 !?", None), (4, "漢字", None), (None, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.text for r in kept.collect()} == {"Some words", "漢字", "é"}
+
+
 def test_toxic_spans_of_held_out_texts(spark, data_dir):
     texts = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
