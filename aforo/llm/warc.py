@@ -10,8 +10,8 @@ incomplete.
 
 Of records with equal payloads, the one with the largest id is a response and the
 others revisit it. That record is found by an aggregation over digests; its id then
-travels in the same sort as the pages, just before the page it belongs to, so
-payloads are shuffled once.
+travels with the digest in the same sort as the pages, just before the pages with that
+id and payload, so payloads are shuffled once.
 """
 
 from __future__ import annotations
@@ -101,21 +101,24 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
     digests = pages.select("id", F.sha1("payload").alias("sha"), F.octet_length("payload").alias("size"))
     newest = digests.groupBy("sha", "size").agg(F.max("id").alias("refers_to"), F.min("id").alias("least"))
     revisits = digests.join(newest.filter("least < refers_to"), ["sha", "size"]).filter("id < refers_to")
-    notes = revisits.select("id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "refers_to")
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("url", "string"), ("payload", "binary"))]
+    notes = revisits.select("id", *nothing, "refers_to", "sha", "size")
     shard = range_of(F.col("id"), range_starts(pages.select("id"), SHARD_PAGES))
-    rows = pages.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(notes.distinct())
-    rows = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "id", F.col("refers_to").desc(), F.sha1("payload"))
+    rows = pages.unionByName(notes.distinct(), allowMissingColumns=True)
+    same = F.coalesce("sha", F.sha1("payload")), F.coalesce("size", F.octet_length("payload"))
+    rows = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "id", *same, F.col("refers_to").desc())
     kind = pa.schema([("file", pa.string()), *((c, pa.int64()) for c in ("records", "first_id", "last_id", "bytes")), ("sha256", pa.string())])
     uri = folder if "://" in folder or folder.startswith("/") else re.sub("^([a-z]+):/*", r"\1:///", folder)
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, at, number, target, done = None, None, 0, (None, None), []
+        file, at, number, note, done = None, None, 0, None, []
         for batch in batches:
             ids, urls, payloads, refers, shards = (batch.column(c) for c in ("id", "url", "payload", "refers_to", "shard"))
+            shas, sizes = batch.column("sha"), batch.column("size")
             for i in range(len(batch)):
                 page_id, refers_to = ids[i].as_py(), refers[i].as_py()
-                if refers_to is not None:  # a note for the page that follows
-                    target = page_id, refers_to
+                if refers_to is not None:  # a note for the pages that follow, if they have its id and payload
+                    note = (page_id, sizes[i].as_py(), shas[i].as_py()), refers_to
                     continue
                 if file and (shards[i].as_py() != at or file.size >= ROLL_BYTES):
                     done.append(file.finish())
@@ -124,8 +127,10 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
                     number = number + 1 if shards[i].as_py() == at else 0
                     at = shards[i].as_py()
                     file = _File(uri, at, number)
-                other = target[1] if target[0] == page_id else None
-                file.add(page_id, record(page_id, urls[i].as_py(), payloads[i].as_py(), other))
+                payload, other = payloads[i].as_py(), None
+                if note and note[0][0] == page_id and note[0] == (page_id, len(payload), hashlib.sha1(payload).hexdigest()):
+                    other = note[1]
+                file.add(page_id, record(page_id, urls[i].as_py(), payload, other))
         if file:
             done.append(file.finish())
         yield pa.RecordBatch.from_pylist(done, kind)

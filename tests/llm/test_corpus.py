@@ -241,6 +241,16 @@ def test_archives_read_back(spark, monkeypatch):
     assert manifests[0] == manifests[1] and len(manifests[0]) > 1
 
 
+def test_pages_with_one_id_keep_their_own_payloads(spark):
+    pages = [(1, "only here"), (1, "also in 5"), (1, "also in 7"), (1, "also in 7"), (5, "also in 5"), (7, "also in 7"), (7, "last")]
+    folder = scratch_path(spark, "archives")
+    warc.write(spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit(None).cast("string")), folder)
+    got = Counter((r.page_id, r.refers_to, r.payload and r.payload.decode()) for r in warc.read(spark, folder).collect())
+    assert got == Counter(
+        [(1, None, "only here"), (1, 5, None), (1, 7, None), (1, 7, None), (5, None, "also in 5"), (7, None, "also in 7"), (7, None, "last")]
+    )
+
+
 def test_ranges_are_even_for_ids_of_any_spread(spark):
     ids = [*range(500), *(10**15 + 7 * i for i in range(500)), -(2**62), 2**62]
     table = spark.createDataFrame([(i,) for i in ids], "id long")
