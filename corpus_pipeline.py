@@ -36,8 +36,9 @@ def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return docs.join(group_near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies, and all documents without an id."""
+    kept = docs.join(group_near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.unionByName(docs.filter("doc_id IS NULL"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -198,6 +198,15 @@ def test_unlabelled_documents_with_a_letter_stay(spark):
     assert {r.text for r in kept.collect()} == {"Some words", "漢字", "é"}
 
 
+def test_documents_without_an_id_are_not_lost_as_near_copies(spark):
+    one, two = " ".join(map(str, range(50))), " ".join(map(str, range(50, 99)))
+    docs = spark.createDataFrame([(1, one), (2, one), (None, one), (None, two), (3, None), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (None, one), (None, two), (3, None), (None, None)])
+    packed = corpus_pipeline.pack_sequences(spark, kept, "")
+    assert packed.filter("doc_id IS NULL").count() == 3
+
+
 def test_toxic_spans_of_held_out_texts(spark, data_dir):
     texts = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
