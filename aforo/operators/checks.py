@@ -62,6 +62,10 @@ def check_types(ds: Dataset) -> DataFrame:
     return union_all(parts)
 
 
+#: Copies of a row that are expanded at once.
+CHUNK_COPIES = 4096
+
+
 def not_null_flags(table: str) -> dict[str, F.Column]:
     return {c: F.col(c).isNull() for c in SPECS[table].not_null}
 
@@ -151,9 +155,16 @@ def repeated_keys(df: DataFrame, key: str, owner: str) -> DataFrame:
     )
 
 
-def _repeat_rows(df: DataFrame) -> DataFrame:
-    """Expand a ``copies`` count into that many identical rows."""
-    return df.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_i", "copies")
+def repeat_rows(df: DataFrame) -> DataFrame:
+    """Expand a ``copies`` count of 1 or more into that many identical rows.
+
+    Copies are dealt out in chunks of ``CHUNK_COPIES``, so a row with very many is expanded by many tasks.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = df.withColumn("_before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(CHUNK_COPIES).cast("long"))))
+    dealt = chunks.repartition(parts, *df.columns, "_before")
+    size = F.least(F.col("copies") - F.col("_before"), F.lit(CHUNK_COPIES)).cast("int")
+    return dealt.withColumn("_i", F.explode(F.sequence(F.lit(1), size))).drop("_i", "_before", "copies")
 
 
 def check_primary_key(ds: Dataset) -> DataFrame:
@@ -162,7 +173,7 @@ def check_primary_key(ds: Dataset) -> DataFrame:
     phone_nulls = phones.filter(F.col("phone").isNull()).select(
         F.lit("phones").alias("table_name"), F.col("phone").alias("row_key"), "person_id", F.lit("null").alias("reason")
     )
-    phone_repeats = _repeat_rows(repeated_keys(phones, "phone", "person_id")).select(
+    phone_repeats = repeat_rows(repeated_keys(phones, "phone", "person_id")).select(
         F.lit("phones").alias("table_name"), F.col("phone").alias("row_key"), "person_id", F.lit("repeat").alias("reason")
     )
     return union_all([

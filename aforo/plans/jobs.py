@@ -17,7 +17,7 @@ from aforo.functions.columns import fold_name, is_valid_email, is_valid_phone, s
 from aforo.functions.frames import union_all
 from aforo.operators import admission
 from aforo.operators.cascade import delete_cascade, rekey_people, rekey_statuses
-from aforo.operators.checks import duplicate_names, not_null_flags, repeated_keys, taken_slots, type_flags
+from aforo.operators.checks import duplicate_names, not_null_flags, repeat_rows, repeated_keys, taken_slots, type_flags
 from aforo.operators.feeds import distinct_seq
 from aforo.plans import reports
 from aforo.schema import CATALOG_TABLES, DATASET_TABLES, LINKS, ROW_KEY, SPECS
@@ -300,7 +300,7 @@ def ingest_catalog(ds: Dataset, out: str) -> DataFrame:
     phones = _with_rules(ds["phones"], "phones", [("person_id", written["people"], "person_id")])
     clean_phones = phones.filter(F.size("_rules") == 0).select("phone", "person_id")
     extra = repeated_keys(clean_phones, "phone", "person_id")
-    phone_flags = extra.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+    phone_flags = repeat_rows(extra).select(
         F.lit("phones").alias("table_name"), F.col("phone").alias("row_key"), F.lit("primary_key").alias("rule")
     )
     kept_phones = clean_phones.groupBy("phone").agg(F.min("person_id").alias("person_id"))

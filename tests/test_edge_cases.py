@@ -21,6 +21,15 @@ def test_start_times(spark):
     assert got == [68400, 68400, 61200, 25500, None, None, None, None, 86399, None, None]
 
 
+def test_copies_of_one_row_are_expanded_by_many_tasks(spark):
+    n = 50 * checks.CHUNK_COPIES + 3
+    rows = checks.repeat_rows(spark.createDataFrame([("a", None, n), ("b", 1, 1)], "phone string, person_id long, copies long"))
+    assert rows.columns == ["phone", "person_id"]
+    parts = rows.groupBy("phone", F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts if r.phone == "a") == n and sum(r["count"] for r in parts if r.phone == "b") == 1
+    assert max(r["count"] for r in parts) < n / 2
+
+
 def test_email_and_phone_forms(spark):
     emails = ["a@b.co", "a@b.c", "USER@EXAMPLE.COM", "ana@x.es\n", "josé@x.es", "a b@x.es", "a@b.c0m"]
     df = spark.createDataFrame([(e,) for e in emails], "e string")
