@@ -111,7 +111,12 @@ class WordLevel:
         """Ids of a column's texts in a row and the texts' n + 1 offsets, some megabytes of text at a time."""
         for data, offsets in slices(column):
             start, end = find_words(data, offsets)
-            yield _encoded(self.pieces, data, start, end, hash_spans(fold_case(data), start, end), offsets)
+            hashes = hash_spans(fold_case(data), start, end)
+            marks = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+            if len(marks):  # special tokens match in their own case only
+                own = np.unique(np.searchsorted(start, marks, "right") - 1)
+                hashes[own] = hash_spans(data, start[own], end[own])
+            yield _encoded(self.pieces, data, start, end, hashes, offsets)
 
 
 class ByteLevel:

@@ -7,12 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from aforo.llm import encoding, fingerprints, language, near_duplicates, packing, quality, token_files, toxicity, urls, warc
+from aforo.llm import encoding, fingerprints, language, near_duplicates, packing, quality, token_files, tokens, toxicity, urls, warc
 from aforo.llm.ranges import range_of, range_starts
 from aforo.session import scratch_path
 
@@ -65,6 +66,15 @@ def test_near_duplicates_equal_brute_force(docs, odd_texts):
     }
 
 
+def test_special_tokens_match_in_their_own_case():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], encoding.FILE)
+    texts = ["<|endoftext|>", "<|EndOfText|> A", "a<|STARTOFTEXT|>", "A<|startoftext|>", ""]  # made up for the test
+    for order in (texts, texts[::-1]):
+        ((ids, offsets),) = tokens.WordLevel(path).encode(pa.array(order))
+        got = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+        assert got == [tokenizer(encoding.FILE).encode(text, add_special_tokens=False).ids for text in order]
+
+
 @pytest.mark.parametrize("n", [3, 40])
 def test_pairs_meet_in_the_first_bucket_that_they_share(spark, n):
     """Equal signatures stand for minima that agree in their lowest bytes; only the bucket of the last band is shared."""
