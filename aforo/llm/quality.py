@@ -2,13 +2,15 @@
 
 Every line is judged on its own: whether it is mostly marks, a row of links or
 table cells, shouting, one word over and over, or a known boilerplate phrase. Lines
-that fail are removed, and a document that loses too much of its text this way is
+that fail are removed, then menus: runs of short lines without punctuation at their end; a document that loses too much of its text this way is
 rejected, as is one that has too few words or repeats itself too much.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ FEW_RUNS = 40
 MOST_REPEATED = 50  # percent of words
 MOST_LOST = 30  # percent of characters
 BOILERPLATE_CHARS = 160
+MENU_LINES = 5
+MENU_WORDS = 5  # most words of a menu's line
+BEFORE_WORDED_LINE = r"\n(?=[^\n]*[^\x20\x09-\x0D])"
+ENDED = r"""[\p{Po}\p{Pe}\p{Pf}"'][\x20\x09-\x0D]*$"""
 BOILERPLATE = (
     "(?i)all rights reserved|privacy policy|terms of (use|service)|cookie policy|accept cookies|enable javascript"
     "|lorem ipsum|subscribe to our|sign up for|licensed under|click here"
@@ -73,18 +79,42 @@ def line_fails(line: Column) -> Column:
     """Whether a line is not running text."""
     length = F.char_length(line)
     size = length - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    marks = F.char_length(F.regexp_replace(F.replace(line, F.lit("!!"), F.lit("#")), NOT_MARKS, ""))
+    marked = line
+    for mark in ("!!", " / ", " · ", " • "):
+        marked = F.replace(marked, F.lit(mark), F.lit("#"))
+    marks = F.char_length(F.regexp_replace(marked, NOT_MARKS, ""))
     one_word_over_and_over = (size >= 8) & (F.size(F.array_distinct(F.split(line, " "))) * 2 < size)
     boilerplate = (length <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)
     return ((marks >= 3) & (marks * 3 >= size)) | one_word_over_and_over | boilerplate
 
 
+def without_menus(text: Column) -> Column:
+    """``text`` without runs of ``MENU_LINES`` or more short lines that no punctuation ends; blank lines do not end a run."""
+
+    def short(line: Column) -> Column:
+        return (F.size(words(line)) <= MENU_WORDS) & ~line.rlike(ENDED)
+
+    def all_short_from(flags: Column) -> Column:
+        later = lambda i: [F.coalesce(F.get(flags, i + k), F.lit(False)) for k in range(1, MENU_LINES)]
+        return F.transform(flags, lambda flag, i: reduce(and_, later(i), flag))
+
+    def others(lines: Column, starts: Column) -> Column:
+        inside = lambda i: reduce(or_, [F.coalesce(F.get(starts, i - k), F.lit(False)) for k in range(MENU_LINES)])
+        return F.array_join(F.filter(lines, lambda line, i: ~inside(i)), "\n")
+
+    def cut(lines: Column) -> Column:
+        starts = _with(F.transform(lines, short), all_short_from)
+        return _with(starts, lambda found: F.when(F.array_contains(found, True), others(lines, found)).otherwise(text))
+
+    return _with(F.split(text, BEFORE_WORDED_LINE), cut)
+
+
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the column ``quality`` to every row, a struct of
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``: counts over the whole text;
     ``base_failed``: fewer than 50 words, or over half of them repeated; ``cleaned``: the text without the lines
-    that fail; ``kept``: not ``base_failed`` and at most 30 % of the characters lost. A null text counts as empty
+    that fail and without menus; ``kept``: not ``base_failed`` and at most 30 % of the characters lost. A null text counts as empty
     and is not kept. Repeated rows are judged alike; a column named ``quality`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -98,7 +128,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         worded = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
         repeats = _with(worded, lambda some: F.size(some) - F.size(F.array_distinct(some)))
         cleaned = F.array_join(F.filter(lines, lambda line: ~line_fails(line)), "\n")
-        return F.struct(repeats.cast("bigint").alias("n_dup_lines"), cleaned.alias("cleaned"))
+        return F.struct(repeats.cast("bigint").alias("n_dup_lines"), _with(cleaned, without_menus).alias("cleaned"))
 
     symbols = F.char_length(F.regexp_replace(whole, NOT_SYMBOLS, ""))
 

@@ -178,6 +178,19 @@ def test_quality_removes_lines_and_rejects_what_loses_too_much(spark):
     assert got[3].kept
 
 
+def test_menus_are_removed_and_pages_of_them_rejected(spark):
+    prose = " ".join(f"word{i}" for i in range(80)) + "."
+    names = [f"Entry{i}" for i in range(80)]
+    spaced = "\n".join(" ".join(names[i : i + 4]) for i in range(0, 80, 4))
+    menus = ["\n".join(names), "\n\n".join(names), spaced, " / ".join(names), " · ".join(names)]
+    title, verse = f"A title\n\n{prose}", "\n".join(f"{name} and so on," for name in names)
+    rows = [(i, text, "") for i, text in enumerate([*menus, title, verse, "\n".join([prose, *names[:5], prose[::-1]])])]
+    got = {r.doc_id: r.quality for r in quality.judge(spark.createDataFrame(rows, TEXTS)).collect()}
+    assert [got[i].kept for i in range(6)] == [False] * 5 + [True]
+    assert (got[5].cleaned, got[6].cleaned) == (title, verse)
+    assert got[7].cleaned == f"{prose}\n{prose[::-1]}"
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     one, two = "first line of words here", "and a second line follows"
     rows = [(1, f"{one}\n{two}", ""), (2, f"{two}\n{one}", ""), (3, one, ""), (4, "nothing in common at all", ""), (5, None, "")]
