@@ -9,7 +9,8 @@ forward-backward. A document's score comes from the marginals of all its words:
 their sum, the expected number of toxic words, calibrated on labelled documents.
 
 Training is bounded: ``SAMPLE_TEXTS`` texts per label of up to ``SAMPLE_CHARS``
-characters, ``FIELD_TEXTS`` of them for the field. Scoring reads whole texts.
+characters, ``FIELD_TEXTS`` of them for the field. Of a longer text, ``SNIPPET_CHARS``
+characters from any part of it are read. Scoring reads whole texts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from aforo.llm.words import find_words, hash_spans, mix, slices
 
 SAMPLE_TEXTS = 4000
 SAMPLE_CHARS = 20_000
+SNIPPET_CHARS = 5_000
 FIELD_TEXTS = 700
 PREFIX_BYTES = (5, 7)
 MARKER_EVIDENCE = 14.0  # log-likelihood ratio of a feature that marks toxic documents
@@ -175,7 +177,7 @@ def _calibrate(toxic_words: np.ndarray, toxic: np.ndarray) -> tuple[float, float
 def learn(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Field:
     """Fit on a sample of the ``docs`` that ``labels`` names. Documents without text or label are ignored, and without
     both labels there is nothing to learn. Keys and labels choose the sample, so only its texts leave their tasks."""
-    readable = docs.filter(F.col(text).isNotNull() & (F.char_length(text) <= SAMPLE_CHARS)).select(F.col(key).alias("key"), text)
+    readable = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     marked = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("toxic"))
     usable = readable.select("key").join(marked, "key")
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
@@ -183,7 +185,9 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return Field(np.empty(0, np.uint64), np.empty(0), -10.0, np.zeros(3), (0.0, 1.0))
-    texts = readable.select("key", F.lower(text).alias("text"))
+    start = F.pmod(F.xxhash64("key"), F.char_length("text") - SNIPPET_CHARS + 1).cast("int") + 1
+    snippet = F.when(F.char_length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(F.substring(F.col("text"), start, F.lit(SNIPPET_CHARS)))
+    texts = readable.select("key", F.lower(snippet).alias("text"))
     rows = texts.join(F.broadcast(chosen), "key").orderBy("n", "toxic").toPandas()
     toxic = rows["toxic"].to_numpy().astype(float)
 

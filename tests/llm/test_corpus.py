@@ -243,6 +243,19 @@ def test_toxic_spans_of_held_out_texts(spark, data_dir):
     assert [(s.start, s.end) for s in found.s.spans] == [(14, 19)]
 
 
+def test_toxicity_is_learned_from_long_texts_too(spark):
+    """Texts and the insult are made up for the test."""
+    draw = random.Random(5)
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ana", "elo", "iru", "omi", "usa")]
+    text = lambda toxic: "\n".join(" ".join([*draw.choices(words, k=12), *["idiot"] * toxic]) for _ in range(400))
+    rows = [(i, text(i % 2), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert docs.agg(F.min(F.char_length("text"))).first()[0] > toxicity.SAMPLE_CHARS
+    field = toxicity.learn(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    got = docs.select("toxic", toxicity.score(F.col("text"), field).alias("s")).collect()
+    assert all((r.s.score >= 0.5) == bool(r.toxic) for r in got)
+
+
 def test_url_rules(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("allow", "org/fr/")]
     rows = [
