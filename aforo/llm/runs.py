@@ -6,10 +6,12 @@ per document or page.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm import encoding, language, packing, quality, token_files, toxicity, urls, warc
+from aforo.llm import encoding, language, packing, quality, simhash, token_files, toxicity, urls, vector_codes, warc
 from aforo.llm.near_duplicates import group_near_duplicates
 from aforo.llm.tables import staged
 from aforo.session import scratch_path
@@ -96,3 +98,24 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_path(spark, "archives")
     warc.write(_table(spark, root, "pages"), folder)
     return warc.read(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code of every complete vector: vec_id, code, error, label_error (summed over equal labels), codebooks_sha256."""
+    found, codebooks = vector_codes.encode(_table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    found = staged(found, "codes")
+    by_label = found.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lpad(F.hex(entry), 2, "0"))
+    numbers = ",".join(str(x) for x in codebooks.ravel().tolist())
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id",
+        F.lower(F.array_join(digits, "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of documents with similar fingerprints: doc_id, fingerprint, component_id."""
+    return simhash.group_similar(_table(spark, root, "documents"))
