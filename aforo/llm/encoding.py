@@ -128,9 +128,10 @@ def _encode_long(texts: DataFrame, folder: str | None) -> DataFrame:
         ids = join_all(_tokenizer(folder), list(zip(parts["part"], tokens)))
         return pd.DataFrame({"digest": parts["digest"].iloc[:1], "ids": [ids.astype(np.int32)]})
 
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a number keeps small tasks apart
     return (
         texts.select("digest", F.posexplode(F.arrow_udf(cut, "array<string>")("text")).alias("pos", "part"))
-        .repartition("digest", "pos")
+        .repartition(tasks, "digest", "pos")
         .withColumn("tokens", F.arrow_udf(encode, "binary")("part"))
         .groupBy("digest")
         .applyInPandas(tree, "digest string, ids array<int>")

@@ -213,7 +213,7 @@ def _pack_blocks(items: DataFrame, blocks: int) -> DataFrame:
     for _ in range(EPOCHS):
         islands = held.select("block", F.col("items.length").alias("lengths")).join(elites, "block")
         islands = islands.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
-        islands = islands.repartition("block", "island")
+        islands = islands.repartition(blocks * ISLANDS, "block", "island")  # a number keeps small tasks apart
         best = staged(islands.mapInPandas(_epoch, "block bigint, bins int, places array<int>"), "epoch")
         elites = best.groupBy("block").agg(F.collect_list("places").alias("elites"))
     winner = best.groupBy("block").agg(F.min_by("places", F.struct("bins", "places")).alias("places"))

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from aforo.llm.words import find_words, fold_case, hash_spans, slices
 
 KEPT_PIECES = 1 << 21
-_SLOT_BITS = 22
+_FIRST_BITS = 16
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII.
 _WIDE_SPACES = tuple(
@@ -38,15 +38,16 @@ class _Pieces:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys = np.zeros(1 << _SLOT_BITS, np.uint64)
-        self.entry = np.zeros(1 << _SLOT_BITS, np.int32)
-        self.ids = np.empty(1 << 20, np.uint32)
+        self.bits = _FIRST_BITS
+        self.keys = np.zeros(1 << self.bits, np.uint64)
+        self.entry = np.zeros(1 << self.bits, np.int32)
+        self.ids = np.empty(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)  # entry i is ids[ends[i]:ends[i + 1]]
         self.held = 0
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """The slot of each hash, or the free slot where it belongs."""
-        slot = (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        slot = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
         look = np.flatnonzero((self.keys[slot] != hashes) & (self.keys[slot] != 0))
         while len(look):
             slot[look] = (slot[look] + 1) & (len(self.keys) - 1)
@@ -66,6 +67,19 @@ class _Pieces:
         self.ends[self.held + 1 : self.held + 1 + len(sizes)] = ends
         number = np.arange(self.held, self.held + len(sizes), dtype=np.int32)
         self.held += len(sizes)
+        if 2 * self.held > len(self.keys):
+            hashes, number = self._grown(hashes, number)
+        self._place(hashes, number)
+
+    def _grown(self, hashes: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Make room so that at most half the slots are used; returns all that has to be placed again."""
+        full = self.keys != 0
+        hashes, number = np.concatenate((self.keys[full], hashes)), np.concatenate((self.entry[full], number))
+        self.bits = max(self.bits, (2 * self.held - 1).bit_length())
+        self.keys, self.entry = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
+        return hashes, number
+
+    def _place(self, hashes: np.ndarray, number: np.ndarray) -> None:
         while len(hashes):
             slot = self._find(hashes)
             _, winner = np.unique(slot, return_index=True)
@@ -85,9 +99,6 @@ class _Pieces:
             distinct, at = np.unique(hashes[new], return_index=True)
             raw = data.tobytes()
             spans = zip(start[new[at]].tolist(), end[new[at]].tolist())
-            if self.held + len(distinct) > len(self.keys) * 3 // 4:
-                self._clear()
-                return self.look_up(data, start, end, hashes)
             self._add(distinct, (raw[a:b].decode() for a, b in spans))
             slot[new] = self._find(hashes[new])
         entry = self.entry[slot]
@@ -167,10 +178,14 @@ def _encoded(pieces: _Pieces, data, start, end, hashes, offsets) -> tuple[np.nda
 
 
 @lru_cache(maxsize=1)
+def _only(kind: type, path: str) -> WordLevel | ByteLevel:
+    """A Python worker holds one tokenizer, the last that it used."""
+    return kind(path)
+
+
 def word_level(path: str) -> WordLevel:
-    return WordLevel(path)
+    return _only(WordLevel, path)
 
 
-@lru_cache(maxsize=1)
 def byte_level(path: str) -> ByteLevel:
-    return ByteLevel(path)
+    return _only(ByteLevel, path)
