@@ -13,7 +13,7 @@ from aforo.llm import language, packing, quality
 from aforo.llm.near_duplicates import group_near_duplicates
 from aforo.llm.tables import staged
 
-LEAST_SCORE = 0.5
+LEAST_CERTAINTY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     if not model:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", language.predict(F.col("text"), model))
-    known = (F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") >= LEAST_SCORE)
+    known = (F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.certainty") >= LEAST_CERTAINTY)
     return found.filter(known).drop("_language")
 
 
