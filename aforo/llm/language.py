@@ -29,6 +29,7 @@ from aforo.llm.words import slices
 
 SAMPLE_TEXTS = 240
 SNIPPET_CHARS = 400
+MOST_LANGUAGES = 1000  # the most common labels
 LEAST_TEXTS = 20  # a label with fewer texts counts only if the most common one has at most RARE times as many
 RARE = 1000
 BUILDERS = 32
@@ -65,13 +66,14 @@ Model = tuple[Automaton, ...]
 def learn(texts: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> Model:
     """Sample labelled text of every language in ``texts`` and build its automaton.
 
-    Rows without text or language are ignored, and so are stray labels: those with fewer than ``LEAST_TEXTS`` rows
-    where another has over ``RARE`` times as many. A snippet starts at a position that the row's key fixes, so it can
-    come from any part of a text; the same table gives the same model. Hashes of the keys thin out common languages
-    before any are ranked, so no task ranks a whole language.
+    Rows without text or language are ignored, and so are labels beyond the ``MOST_LANGUAGES`` most common ones, and
+    stray ones: those with fewer than ``LEAST_TEXTS`` rows where another has over ``RARE`` times as many. A snippet
+    starts at a position that the row's key fixes, so it can come from any part of a text; the same table gives the
+    same model. Hashes of the keys thin out common languages before any are ranked, so no task ranks a whole language.
     """
     named = texts.filter(F.col(lang).isNotNull())
     sizes = named.groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("rows"))
+    sizes = sizes.orderBy(F.desc("rows"), "lang").limit(MOST_LANGUAGES)
     most = sizes.agg(F.max("rows")).scalar()
     wanted = sizes.filter((F.col("rows") >= LEAST_TEXTS) | (F.col("rows") * RARE >= most))
     order = F.xxhash64(key)
@@ -79,7 +81,7 @@ def learn(texts: DataFrame, text: str = "text", lang: str = "lang", key: str = "
     near = F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1 << 30)) * F.col("rows") < F.lit(8 * SAMPLE_TEXTS << 30)
     picked = (
         named.withColumnsRenamed({lang: "lang"})
-        .join(wanted, "lang")
+        .join(F.broadcast(wanted), "lang")
         .filter(near & F.col(text).rlike(r"\p{L}"))
         .select(
             "lang",

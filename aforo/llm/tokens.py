@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from aforo.llm.words import find_words, fold_case, hash_spans, slices
 
-KEPT_PIECES = 1 << 21
+KEPT_PIECES = 1 << 19
 _FIRST_BITS = 16
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII.

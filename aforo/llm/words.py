@@ -44,14 +44,18 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(column: pa.Array, most: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and offsets of a string column, ``most`` bytes or one longer text at a time."""
+def slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and offsets of a string column, ``most`` bytes or one longer text at a time.
+
+    Python workers live on between tasks, so what earlier columns took is given back at the end.
+    """
     data, offsets = string_bytes(column)
     a = 0
     while a < len(column):
         b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + most, "right")) - 1)
         yield data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         a = b
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
