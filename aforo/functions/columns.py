@@ -6,6 +6,9 @@ in Java regular expressions ``$`` also matches before a final line break.
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -61,9 +64,24 @@ def is_valid_phone(phone: Column) -> Column:
     return phone.rlike(PHONE_PATTERN)
 
 
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """Every letter that is another letter with accents, by Unicode's canonical decomposition, and those letters."""
+    accented, plain = [], []
+    for letter in map(chr, range(0x80, 0x110000)):
+        parts = unicodedata.normalize("NFD", letter)
+        if len(parts) > 1 and all(unicodedata.category(c) == "Mn" for c in parts[1:]):
+            accented.append(letter)
+            plain.append(parts[0])
+    return "".join(accented), "".join(plain)
+
+
 def fold_name(name: Column) -> Column:
-    """The name under a collation that ignores case and accents: Sofía, SOFIA and Dvořák, DVORAK group and join as equals."""
-    return F.collate(name, "UNICODE_CI_AI")
+    """The name in lower case without accents: Sofía and SOFIA, Dvořák and DVORAK are equal.
+
+    Letters that are no accented form of another one stay: Straße differs from Strasse.
+    """
+    return F.regexp_replace(F.translate(F.lower(name), *_accented_letters()), r"\p{Mn}+", "")
 
 
 def normalize_type(text: Column) -> Column:

@@ -6,6 +6,10 @@ the links parents-first, finding doomed child rows with semi-joins and
 removing them with anti-joins; a key change rewrites every referencing
 column with one join to the (old, new) mapping. Rows whose reference is
 null are never touched.
+
+On a stored dataset, ``delete_stored`` and ``rekey_stored`` first find the
+files that hold an affected row, reading key columns only, and rewrite just
+these; all other files pass into the new build as they are.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.schema import LINKS
+from aforo.session import materialize
+from aforo.sources.store import Store, files_holding
 from aforo.sources.tables import Dataset
 
 # The key column a table passes on to its children when its rows are removed or renamed.
@@ -29,16 +35,18 @@ CASCADE_KEY = {
 CASCADE_LINKS = tuple(link for link in LINKS if link.child != "show_moves")
 
 
-def delete_cascade(ds: Dataset, table: str, doomed: DataFrame, tables: tuple[str, ...]) -> Dataset:
-    """Remove the rows of ``table`` whose key is in ``doomed`` and all their descendants.
+Removals = dict[str, list[tuple[str, DataFrame]]]
+
+
+def find_removals(ds: Dataset, table: str, doomed: DataFrame, tables: tuple[str, ...]) -> Removals:
+    """For each table that loses rows, its columns and the keys there whose rows go.
 
-    ``doomed`` has one column named like the table's key. Returns the
-    remaining rows of every table in ``tables``. The link graph is acyclic and
+    ``doomed`` has one column named like the key of ``table``. The link graph is acyclic and
     shallow, so a breadth-first walk from ``table`` visits parents first.
     """
     key = CASCADE_KEY[table]
     doomed_keys: dict[str, DataFrame] = {table: doomed.select(key).distinct()}
-    removals: dict[str, list[tuple[str, DataFrame]]] = {table: [(key, doomed_keys[table])]}
+    removals: Removals = {table: [(key, doomed_keys[table])]}
     frontier = [table]
     while frontier:
         parent = frontier.pop(0)
@@ -53,15 +61,35 @@ def delete_cascade(ds: Dataset, table: str, doomed: DataFrame, tables: tuple[str
                 previous = doomed_keys.get(link.child)
                 doomed_keys[link.child] = hit if previous is None else previous.unionByName(hit)
                 frontier.append(link.child)
-    out = {}
-    for name in tables:
-        df = ds[name]
+    return removals
+
+
+def remove_rows(ds: Dataset, removals: Removals) -> Dataset:
+    """The rows of every table in ``ds`` that ``removals`` leaves."""
+    out = dict(ds)
+    for name in ds:
         for column, keys in removals.get(name, []):
-            df = df.join(keys, column, "left_anti")
-        out[name] = df
+            out[name] = out[name].join(keys, column, "left_anti")
     return out
 
 
+def delete_cascade(ds: Dataset, table: str, doomed: DataFrame, tables: tuple[str, ...]) -> Dataset:
+    """Remove the rows of ``table`` whose key is in ``doomed`` and all their descendants.
+
+    Returns the remaining rows of every table in ``tables``.
+    """
+    return remove_rows({name: ds[name] for name in tables}, find_removals(ds, table, doomed, tables))
+
+
+def delete_stored(store: Store, table: str, doomed: DataFrame) -> int:
+    """Delete as ``delete_cascade`` does from all tables of a store; returns the new build's number."""
+    ds = store.tables()
+    found = find_removals(ds, table, materialize(doomed), tuple(ds))
+    removals = {name: [(column, materialize(keys)) for column, keys in own] for name, own in found.items()}
+    touched = {name: files_holding(ds[name], own) for name, own in removals.items()}
+    return store.rewrite(touched, lambda rows: remove_rows(rows, removals))
+
+
 def rekey_statuses(rekeys: DataFrame, people: DataFrame) -> DataFrame:
     """Judge each key-change request: 'unknown', 'collision' or 'applied'.
 
@@ -97,14 +125,8 @@ def rekey_statuses(rekeys: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def update_key_cascade(ds: Dataset, table: str, mapping: DataFrame, tables: tuple[str, ...]) -> Dataset:
-    """Replace keys of ``table`` by ``mapping`` (old_key, new_key) and carry the change
-    to every referencing column among ``tables``, following the links.
-
-    A child whose own key is the changed column passes it on (a person's id
-    reaches bookings through artists). Rows and all other values are unchanged.
-    """
-    m = mapping.select("old_key", "new_key").distinct()
+def referring_columns(table: str, tables: tuple[str, ...]) -> dict[str, set[str]]:
+    """Columns of each table that hold a key of ``table``, its own key included."""
     columns: dict[str, set[str]] = {table: {CASCADE_KEY[table]}}
     frontier = [table]
     while frontier:
@@ -114,6 +136,18 @@ def update_key_cascade(ds: Dataset, table: str, mapping: DataFrame, tables: tupl
                 columns.setdefault(link.child, set()).add(link.column)
                 if CASCADE_KEY.get(link.child) == link.column:
                     frontier.append(link.child)
+    return columns
+
+
+def update_key_cascade(ds: Dataset, table: str, mapping: DataFrame, tables: tuple[str, ...]) -> Dataset:
+    """Replace keys of ``table`` by ``mapping`` (old_key, new_key) and carry the change
+    to every referencing column among ``tables``, following the links.
+
+    A child whose own key is the changed column passes it on (a person's id
+    reaches bookings through artists). Rows and all other values are unchanged.
+    """
+    m = mapping.select("old_key", "new_key").distinct()
+    columns = referring_columns(table, tables)
     out = dict(ds)
     for name, cols in columns.items():
         if name not in tables:
@@ -126,8 +160,12 @@ def update_key_cascade(ds: Dataset, table: str, mapping: DataFrame, tables: tupl
     return {name: out[name] for name in tables}
 
 
-def rekey_people(ds: Dataset, mapping: DataFrame, tables: tuple[str, ...]) -> Dataset:
-    """Replace person ids by ``mapping`` (old_person_id, new_person_id) in every table
-    of ``tables`` that refers to a person; nothing else changes."""
-    keys = mapping.select(F.col("old_person_id").alias("old_key"), F.col("new_person_id").alias("new_key"))
-    return update_key_cascade(ds, "people", keys, tables)
+def rekey_stored(store: Store, table: str, mapping: DataFrame) -> int:
+    """Change keys as ``update_key_cascade`` does in all tables of a store; returns the new build's number."""
+    ds = store.tables()
+    mapping = materialize(mapping.select("old_key", "new_key"))
+    touched = {
+        name: files_holding(ds[name], [(column, mapping.select(F.col("old_key").alias(column))) for column in sorted(columns)])
+        for name, columns in referring_columns(table, tuple(ds)).items()
+    }
+    return store.rewrite(touched, lambda rows: update_key_cascade(rows, table, mapping, tuple(rows)))

@@ -220,30 +220,39 @@ def check_venue_slot(ds: Dataset) -> DataFrame:
     return taken_slots(shows).select("show_id", "venue_id", "show_date", "start_sec")
 
 
-def missing_parents(child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-null ``column`` names no row of ``parent``."""
-    keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull())
-    return (
-        child.filter(F.col(column).isNotNull())
-        .join(keys, column, "left_anti")
-        .select(
-            F.lit(table).alias("table_name"),
-            _row_key(table).alias("row_key"),
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("long").alias("missing_id"),
-        )
-    )
+def check_foreign_key(ds: Dataset) -> DataFrame:
+    """Every non-null reference to a missing parent row, over all links.
 
+    Each child table is read once, a feed with one row per ``seq``. All references are then stacked
+    and looked up together.
+    """
+    references = []
+    for table in dict.fromkeys(link.child for link in LINKS):
+        links = [link for link in LINKS if link.child == table]
+        child = ds[table].select(*dict.fromkeys([ROW_KEY[table], *(link.column for link in links)]))
+        child = distinct_seq(child) if "seq" in child.columns else child
+        held = F.array(*[
+            F.struct(F.lit(link.column).alias("column_name"), F.lit(link.parent).alias("parent"), F.col(link.column).cast("long").alias("missing_id"))
+            for link in links
+        ])
+        references.append(child.select(F.lit(table).alias("table_name"), _row_key(table).alias("row_key"), F.inline(held)))
+    parents = [
+        ds[parent].select(F.lit(parent).alias("parent"), F.col(column).cast("long").alias("missing_id"))
+        for parent, column in dict.fromkeys((link.parent, link.parent_column) for link in LINKS)
+    ]
+    missing = union_all(references).filter("missing_id IS NOT NULL").join(union_all(parents), ["parent", "missing_id"], "left_anti")
+    return missing.select("table_name", "row_key", "column_name", "missing_id")
 
-def check_foreign_key(ds: Dataset) -> DataFrame:
-    """Every non-null reference to a missing parent row, over all links."""
-    parts = []
-    for link in LINKS:
-        child = ds[link.child]
-        if "seq" in child.columns:
-            child = distinct_seq(child)
-        parts.append(missing_parents(child, link.child, link.column, ds[link.parent], link.parent_column))
-    return union_all(parts)
+
+def audience_of(attendance: DataFrame, shows: DataFrame) -> DataFrame:
+    """Different people recorded at each of ``shows`` (show_id): show_id, attendees. Other shows' rows are dropped first."""
+    return (
+        attendance.select("show_id", "person_id")
+        .join(shows.select("show_id"), "show_id", "left_semi")
+        .distinct()
+        .groupBy("show_id")
+        .agg(F.count(F.lit(1)).alias("attendees"))
+    )
 
 
 def check_move_capacity(ds: Dataset) -> DataFrame:
@@ -253,9 +262,7 @@ def check_move_capacity(ds: Dataset) -> DataFrame:
     capacity is known, and the show's current audience exceeds it.
     """
     moves = distinct_seq(ds["show_moves"]).select("seq", "show_id", "new_venue_id")
-    audience = ds["attendance"].select("show_id", "person_id").distinct().groupBy("show_id").agg(
-        F.count(F.lit(1)).alias("attendees")
-    )
+    audience = audience_of(ds["attendance"], moves)
     capacity = ds["venues"].select(F.col("venue_id").alias("new_venue_id"), "capacity")
     refused = (
         F.col("venue_id").isNotNull()

@@ -9,19 +9,21 @@ recomputes from the written stage rather than from the raw feeds.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import fold_name, is_valid_email, is_valid_phone, start_seconds
 from aforo.functions.frames import union_all
 from aforo.operators import admission
-from aforo.operators.cascade import delete_cascade, rekey_people, rekey_statuses
-from aforo.operators.checks import duplicate_names, not_null_flags, repeat_rows, repeated_keys, taken_slots, type_flags
+from aforo.operators.cascade import delete_stored, rekey_statuses, rekey_stored
+from aforo.operators.checks import audience_of, duplicate_names, not_null_flags, repeat_rows, repeated_keys, taken_slots, type_flags
 from aforo.operators.feeds import distinct_seq
 from aforo.plans import reports
 from aforo.schema import CATALOG_TABLES, DATASET_TABLES, LINKS, ROW_KEY, SPECS
 from aforo.session import materialize
+from aforo.sources.store import Store
 from aforo.sources.tables import Dataset, load_typed, read_text_shows, register_views
 
 log = logging.getLogger(__name__)
@@ -54,41 +56,37 @@ def _count_report(before: Dataset, after: Dataset, tables: tuple[str, ...]) -> D
     return out
 
 
-def _cascade_job(ds: Dataset, table: str, doomed: DataFrame, tables: tuple[str, ...], out: str) -> DataFrame:
-    remaining = delete_cascade(ds, table, doomed, tables)
-    written = {name: write_table(df, f"{out}/{name}") for name, df in remaining.items()}
-    return _count_report(ds, written, tables)
+def _delete_job(store: Store, table: str, doomed: DataFrame) -> DataFrame:
+    before = store.tables()
+    delete_stored(store, table, doomed)
+    return _count_report(before, store.tables(), tuple(before))
 
 
-def delete_venue_cascade(ds: Dataset, out: str) -> DataFrame:
+def delete_venue_cascade(store: Store) -> DataFrame:
     """Remove venues with a missing or non-positive capacity, their shows, and those
-    shows' attendance and bookings; write the four tables to ``out``."""
-    doomed = ds["venues"].filter(F.col("capacity").isNull() | (F.col("capacity") <= 0)).select("venue_id")
-    return _cascade_job(ds, "venues", doomed, ("venues", "shows", "attendance", "bookings"), out)
+    shows' attendance and bookings, from the tables of ``store``."""
+    doomed = store.tables()["venues"].filter(F.col("capacity").isNull() | (F.col("capacity") <= 0)).select("venue_id")
+    return _delete_job(store, "venues", doomed)
 
 
-def delete_activity_cascade(ds: Dataset, out: str) -> DataFrame:
+def delete_activity_cascade(store: Store) -> DataFrame:
     """Remove activities with no usable name and everything staged for them."""
     name = F.regexp_replace(F.col("activity_name"), r"^\s+|\s+\z", "")
-    doomed = ds["activities"].filter(F.col("activity_name").isNull() | (name == "")).select("activity_id")
-    return _cascade_job(ds, "activities", doomed, ("activities", "shows", "attendance", "bookings"), out)
+    unnamed = F.col("activity_name").isNull() | (name == "")
+    return _delete_job(store, "activities", store.tables()["activities"].filter(unnamed).select("activity_id"))
 
 
-def erase_people(ds: Dataset, out: str) -> DataFrame:
-    """Remove every person named in the erasure requests and all rows that depend on them."""
-    doomed = ds["erasures"].select("person_id").join(ds["people"].select("person_id"), "person_id", "left_semi")
-    return _cascade_job(ds, "people", doomed, ("people", "phones", "artists", "attendance", "bookings"), out)
+def erase_people(store: Store, requests: DataFrame) -> DataFrame:
+    """Remove every person named in the erasure ``requests`` and all rows that depend on them."""
+    known = store.tables()["people"].select("person_id")
+    return _delete_job(store, "people", requests.select("person_id").join(known, "person_id", "left_semi"))
 
 
-PERSON_TABLES = ("people", "phones", "artists", "attendance", "bookings")
-
-
-def rekey_people_job(ds: Dataset, out: str) -> DataFrame:
-    """Apply person id changes that break no key and carry them to every table."""
-    statuses = write_table(rekey_statuses(ds["person_rekeys"], ds["people"]), f"{out}/requests")
+def rekey_people_job(store: Store, requests: DataFrame) -> DataFrame:
+    """Apply the ``requests`` to change person ids that break no key, in every table; returns each with its status."""
+    statuses = materialize(rekey_statuses(requests, store.tables()["people"]))
     applied = statuses.filter(F.col("status") == "applied")
-    for name, df in rekey_people(ds, applied, PERSON_TABLES).items():
-        write_table(df, f"{out}/{name}")
+    rekey_stored(store, "people", applied.select(F.col("old_person_id").alias("old_key"), F.col("new_person_id").alias("new_key")))
     return statuses
 
 
@@ -103,9 +101,7 @@ def apply_show_moves(ds: Dataset, out: str) -> DataFrame:
     shows = ds["shows"].select("show_id", "venue_id", "show_date", start_seconds(F.col("start_time")).alias("start_sec"))
     moves = distinct_seq(ds["show_moves"]).select("seq", "show_id", "new_venue_id")
     first = moves.groupBy("show_id").agg(F.min("seq").alias("_first_move"))
-    audience = ds["attendance"].select("show_id", "person_id").distinct().groupBy("show_id").agg(
-        F.count(F.lit(1)).alias("_audience")
-    )
+    audience = audience_of(ds["attendance"], first).withColumnRenamed("attendees", "_audience")
     targets = ds["venues"].select(F.col("venue_id").alias("new_venue_id"), F.col("capacity").alias("_capacity"), F.lit(True).alias("_target_known"))
     holders = shows.filter(F.col("venue_id").isNotNull() & F.col("start_sec").isNotNull()).groupBy(
         F.col("venue_id").alias("new_venue_id"), "show_date", "start_sec"
@@ -408,24 +404,28 @@ def insert_catalog_delivery(ds: Dataset, new_shows: DataFrame, new_rows: DataFra
     return union_all(outcome)
 
 
-def rebuild_database(ds: Dataset, out: str, as_of: str = admission.DEFAULT_AS_OF) -> DataFrame:
+def rebuild_database(ds: Dataset, store: Store, as_of: str = admission.DEFAULT_AS_OF) -> DataFrame:
     """Build all eight tables from the given ones, each checked against those already written.
 
-    A build goes to a folder of its own, and the views of its tables and of ``show_summary`` then replace those
-    of any earlier build. Refused rows are written with their rule. Returns table_name, input_rows (a feed's
-    copies count once), written_rows and rejected_rows.
+    The tables become the current build of ``store`` once all are complete, replacing any earlier one, and are
+    registered as views with ``show_summary``. Refused rows are written with their rule. Returns table_name,
+    input_rows (a feed's copies count once), written_rows and rejected_rows.
     """
+    out = f"{store.folder}/rebuilt-{uuid.uuid4().hex}"
     ingest_catalog(ds, f"{out}/catalog")
-    spark = ds["shows"].sparkSession
-    built = {name: spark.read.parquet(f"{out}/catalog/{name}") for name in CATALOG_TABLES}
+    paths = {name: f"{out}/catalog/{name}" for name in CATALOG_TABLES}
+    built = {name: store.spark.read.parquet(path) for name, path in paths.items()}
     outcome = {
         "attendance": admission.admit_attendance(ds["attendance"], built["people"], built["shows"], built["venues"], as_of),
         "bookings": admission.admit_bookings(ds["bookings"], built["artists"], built["shows"]).drop("show_date", "start_sec"),
     }
     for name, rows in outcome.items():
         outcome[name] = rows = write_table(rows, f"{out}/outcome/{name}")
-        built[name] = write_table(load_typed(rows.filter(F.col("rule").isNull()).drop("rule"), name), f"{out}/{name}")
+        paths[name] = f"{out}/{name}"
+        write_table(load_typed(rows.filter(F.col("rule").isNull()).drop("rule"), name), paths[name])
         write_table(rows.filter(F.col("rule").isNotNull()), f"{out}/refused/{name}")
+    store.adopt(paths)
+    built = store.tables()
     register_views(built, reports.show_summary(built))
     return _count_report({**ds, **outcome}, built, DATASET_TABLES).select(
         "table_name",
@@ -435,19 +435,15 @@ def rebuild_database(ds: Dataset, out: str, as_of: str = admission.DEFAULT_AS_OF
     )
 
 
-def publish_dataset(spark: SparkSession, ds: Dataset, out: str) -> DataFrame:
-    """Write the eight tables (shows with ``start_sec``) to ``out``, read them back,
-    and register every table and the ``show_summary`` view by name for SQL."""
-    tables = dict(ds)
+def publish_dataset(ds: Dataset, store: Store) -> DataFrame:
+    """Write the eight tables (shows with ``start_sec``) as the current build of ``store``, read them back,
+    and register every table and the ``show_summary`` view by name for SQL. Returns table_name and row_count."""
+    tables = {name: ds[name] for name in DATASET_TABLES}
     tables["shows"] = ds["shows"].withColumn("start_sec", start_seconds(F.col("start_time"))).drop("start_time")
-    reread: Dataset = {name: write_table(tables[name], f"{out}/{name}") for name in DATASET_TABLES}
+    store.publish(tables)
+    reread = store.tables()
     register_views(reread, reports.show_summary(reread))
-    parts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-             for name in DATASET_TABLES]
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    return union_all([df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in reread.items()])
 
 
 def nightly_show_summary(ds: Dataset, out: str, as_of: str = admission.DEFAULT_AS_OF) -> DataFrame:

@@ -15,6 +15,7 @@ from aforo.plans import jobs, reports
 from aforo.streaming import feeds as stream
 from aforo.session import scratch_path
 from aforo.sources import tables
+from aforo.sources.store import Store
 from aforo.sources.tables import load_dataset, load_typed_shows, read_table
 
 
@@ -229,20 +230,30 @@ def admit_attendance_strict(spark: SparkSession, root: str) -> DataFrame:
         return failure.summary
 
 
+def _stored(spark: SparkSession, root: str, *tables: str) -> Store:
+    """A new store over the files of some tables; changes go to the store's own folder."""
+    store = Store(spark, scratch_path(spark, "store"))
+    store.adopt({name: f"{root}/{name}.parquet" for name in tables})
+    return store
+
+
 def delete_venue_cascade(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.delete_venue_cascade(_ds(spark, root), scratch_path(spark, "delete_venues"))
+    return jobs.delete_venue_cascade(_stored(spark, root, "venues", "shows", "attendance", "bookings"))
 
 
 def delete_activity_cascade(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.delete_activity_cascade(_ds(spark, root), scratch_path(spark, "delete_activities"))
+    return jobs.delete_activity_cascade(_stored(spark, root, "activities", "shows", "attendance", "bookings"))
+
+
+PERSON_TABLES = ("people", "phones", "artists", "attendance", "bookings")
 
 
 def erase_people(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.erase_people(_ds(spark, root), scratch_path(spark, "erase_people"))
+    return jobs.erase_people(_stored(spark, root, *PERSON_TABLES), read_table(spark, root, "erasures"))
 
 
 def rekey_people(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.rekey_people_job(_ds(spark, root), scratch_path(spark, "rekey_people"))
+    return jobs.rekey_people_job(_stored(spark, root, *PERSON_TABLES), read_table(spark, root, "person_rekeys"))
 
 
 def apply_show_moves(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +265,7 @@ def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.publish_dataset(spark, _ds(spark, root), scratch_path(spark, "published"))
+    return jobs.publish_dataset(_ds(spark, root), Store(spark, scratch_path(spark, "published")))
 
 
 def nightly_show_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +375,7 @@ def insert_catalog_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_database(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.rebuild_database(_ds(spark, root), scratch_path(spark, "database"))
+    return jobs.rebuild_database(_ds(spark, root), Store(spark, scratch_path(spark, "database")))
 
 
 def venue_rent_coverage(spark: SparkSession, root: str) -> DataFrame:

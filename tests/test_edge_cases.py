@@ -51,6 +51,14 @@ def test_names_fold_case_and_accents(spark):
     assert df.filter(fold_name(F.col("name")) == "sofia").count() == 2
 
 
+def test_names_differ_in_more_than_accents(spark):
+    """Accents may stand in a letter or after it; letters that only resemble others stay apart."""
+    pairs = [("Dvořák", "DVORAK", True), ("Cafe\u0301", "CAFÉ", True), ("Ǖ", "u", True), ("İzmir", "izmir", True)]
+    pairs += [("Straße", "Strasse", False), ("Æther", "aether", False), ("H²", "h2", False), ("Łódź", "lodz", False), ("a b", "ab", False)]
+    df = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    assert df.filter((fold_name(F.col("a")) == fold_name(F.col("b"))) != F.col("same")).collect() == []
+
+
 def _ds(spark, venues, shows, attendance=(), bookings=(), people=(), artists=()):
     return {
         "venues": spark.createDataFrame(list(venues), "venue_id long, capacity int"),

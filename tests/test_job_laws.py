@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from aforo.functions.columns import fold_name, is_valid_phone
 from aforo.operators import admission
 from aforo.plans import jobs, reports
+from aforo.schema import DATASET_TABLES
+from aforo.sources.store import Store
 from aforo.sources.tables import load_dataset
 
 
@@ -49,31 +51,35 @@ def test_nightly_summary_is_the_summary_of_what_was_written(spark, data_dir, tmp
 
 def test_cascades_leave_no_orphans(spark, data_dir, tmp_path):
     ds = load_dataset(spark, f"{data_dir}/odd")
-    out = str(tmp_path / "venues")
-    jobs.delete_venue_cascade(ds, out)
-    shows, venues = _read(spark, out, "shows"), _read(spark, out, "venues")
+    store = Store(spark, str(tmp_path / "all tables"))
+    store.adopt({name: f"{data_dir}/odd/{name}.parquet" for name in DATASET_TABLES})
+    jobs.delete_venue_cascade(store)
+    after = store.tables()
+    shows, venues = after["shows"], after["venues"]
     assert venues.filter(F.col("capacity").isNull() | (F.col("capacity") <= 0)).count() == 0
     removed_venues = ds["venues"].join(venues, "venue_id", "left_anti")
     assert shows.join(removed_venues, "venue_id", "left_semi").count() == 0
     removed_shows = ds["shows"].join(shows, "show_id", "left_anti")
     for feed in ("attendance", "bookings"):
-        assert _read(spark, out, feed).join(removed_shows, "show_id", "left_semi").count() == 0
-    out = str(tmp_path / "erase")
-    jobs.erase_people(ds, out)
+        assert after[feed].join(removed_shows, "show_id", "left_semi").count() == 0
+    jobs.erase_people(store, ds["erasures"])
+    after = store.tables()
     erased = ds["erasures"].select("person_id").distinct()
     for table in ("people", "phones", "artists", "attendance"):
-        assert _read(spark, out, table).join(erased, "person_id", "left_semi").count() == 0
+        assert after[table].join(erased, "person_id", "left_semi").count() == 0
 
 
 def test_rekey_keeps_people_and_retires_old_ids(spark, data_dir, tmp_path):
     ds = load_dataset(spark, f"{data_dir}/odd")
-    out = str(tmp_path / "rekey")
-    statuses = jobs.rekey_people_job(ds, out)
+    store = Store(spark, str(tmp_path / "rekey"))
+    store.adopt({name: f"{data_dir}/odd/{name}.parquet" for name in DATASET_TABLES})
+    statuses = jobs.rekey_people_job(store, ds["person_rekeys"])
     applied = statuses.filter(F.col("status") == "applied")
-    people = _read(spark, out, "people")
+    after = store.tables()
+    people = after["people"]
     assert people.select("person_id").distinct().count() == ds["people"].select("person_id").distinct().count()
     for table in ("people", "phones", "artists", "attendance", "bookings"):
-        written = _read(spark, out, table)
+        written = after[table]
         assert written.count() == ds[table].count()
         assert written.join(applied.select(F.col("old_person_id").alias("person_id")), "person_id", "left_semi").count() == 0
     assert statuses.count() == ds["person_rekeys"].count()
@@ -104,16 +110,15 @@ def test_strict_admission_writes_a_clean_feed(spark, data_dir, tmp_path):
 
 def test_publish_round_trip_keeps_rows_and_types(spark, data_dir, tmp_path):
     from aforo.functions.columns import start_seconds
-    from aforo.schema import DATASET_TABLES
 
     ds = load_dataset(spark, f"{data_dir}/odd")
-    out = str(tmp_path / "published")
-    counts = {r.table_name: r.row_count for r in jobs.publish_dataset(spark, ds, out).collect()}
+    store = Store(spark, str(tmp_path / "published"))
+    counts = {r.table_name: r.row_count for r in jobs.publish_dataset(ds, store).collect()}
     for name in DATASET_TABLES:
         given = ds[name]
         if name == "shows":
             given = given.withColumn("start_sec", start_seconds(F.col("start_time"))).drop("start_time")
-        back = _read(spark, out, name)
+        back = store.tables()[name]
         assert back.schema.simpleString() == given.schema.simpleString(), name
         assert back.exceptAll(given).count() == 0 and given.exceptAll(back).count() == 0, name
         assert counts[name] == given.count()
