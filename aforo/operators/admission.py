@@ -111,7 +111,7 @@ def _slots(shows: DataFrame) -> DataFrame:
     return shows.select("show_id", "show_date", start.alias("start_sec"), F.lit(True).alias("_show_known"))
 
 
-def _booking_slots(ds: Dataset) -> DataFrame:
+def booking_slots(ds: Dataset) -> DataFrame:
     return _slots(ds["shows"])
 
 
@@ -121,7 +121,7 @@ def admit_without_clash(ds: Dataset) -> DataFrame:
     rows = materialize(
         distinct_seq(ds["bookings"]).select("seq", "person_id", "show_id")
         .withColumn("rule", F.lit(None).cast("string"))
-        .join(_booking_slots(ds), "show_id", "left")
+        .join(booking_slots(ds), "show_id", "left")
     )
     marked = first_per_key(rows, ["person_id", "show_date", "start_sec"], "artist_clash")
     return marked.select("seq", "person_id", "show_id", F.col("rule").isNull().alias("admitted"))
@@ -248,7 +248,7 @@ def audit_artist_clashes(ds: Dataset) -> DataFrame:
     """Artists holding two or more shows at one date and start time in stored bookings."""
     pairs = ds["bookings"].select("show_id", "person_id").distinct()
     return (
-        pairs.join(_booking_slots(ds).filter(F.col("start_sec").isNotNull()), "show_id")
+        pairs.join(booking_slots(ds).filter(F.col("start_sec").isNotNull()), "show_id")
         .groupBy("person_id", "show_date", "start_sec")
         .agg(F.count(F.lit(1)).alias("show_count"))
         .filter(F.col("show_count") >= 2)
@@ -299,51 +299,3 @@ def rejection_summary(ds: Dataset, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return counts.join(totals, "feed").select(
         "feed", "rule", "rows", (F.col("rows") / F.col("_total")).cast("double").alias("share")
     )
-
-
-class InsertRejected(RuntimeError):
-    """Raised by a strict insert when any row of the batch breaks a rule; nothing is stored."""
-
-    def __init__(self, rejected: DataFrame, count: int):
-        super().__init__(f"{count} rows rejected; nothing was inserted")
-        self.rejected = rejected
-        self.count = count
-
-
-def insert_rows(
-    ds: Dataset, table: str, batch: DataFrame, as_of: str = DEFAULT_AS_OF, mode: str = "quarantine"
-) -> tuple[Dataset, DataFrame]:
-    """Insert a feed batch into the stored ``attendance`` or ``bookings`` table.
-
-    The batch is admitted after the stored rows: pairs already stored are
-    repeats, seats already taken count against capacity, and slots already
-    held by an artist clash. ``quarantine`` stores the admitted rows and
-    returns the rest with their rule (one insert per row); ``strict`` stores
-    nothing and raises :class:`InsertRejected` if any row is rejected (one
-    multi-row insert). Returns the new dataset and the rejected rows.
-    """
-    stored = ds[table]
-    if table == "attendance":
-        seen = stored.select("person_id", "show_id").distinct()
-        taken = seen.groupBy("show_id").agg(F.count(F.lit(1)).alias("admitted"))
-        outcome = admit_attendance(batch, ds["people"], ds["shows"], ds["venues"], as_of, seen, taken)
-    elif table == "bookings":
-        seen = stored.select("show_id", "person_id")
-        held = stored.select("show_id", "person_id").join(_booking_slots(ds), "show_id").select(
-            "person_id", "show_date", "start_sec"
-        )
-        outcome = admit_bookings(batch, ds["artists"], ds["shows"], seen, held).drop("show_date", "start_sec")
-    else:
-        raise ValueError(f"rows are inserted into attendance or bookings, not {table}")
-    outcome = materialize(outcome)
-    rejected = outcome.filter(F.col("rule").isNotNull())
-    if mode == "strict":
-        count = rejected.count()
-        if count:
-            raise InsertRejected(rejected, count)
-    elif mode != "quarantine":
-        raise ValueError(f"mode is 'quarantine' or 'strict', not {mode}")
-    admitted = outcome.filter(F.col("rule").isNull()).select("seq")
-    new_rows = batch.dropDuplicates(["seq"]).join(admitted, "seq", "left_semi")
-    new_rows = new_rows.select(*[c for c in stored.columns if c in new_rows.columns])
-    return {**ds, table: stored.unionByName(new_rows, allowMissingColumns=True)}, rejected

@@ -14,14 +14,15 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.functions.columns import fold_name, is_valid_email, is_valid_phone, start_seconds
+from aforo.functions.columns import start_seconds
 from aforo.functions.frames import union_all
 from aforo.operators import admission
 from aforo.operators.cascade import delete_stored, rekey_statuses, rekey_stored
-from aforo.operators.checks import audience_of, duplicate_names, not_null_flags, repeat_rows, repeated_keys, taken_slots, type_flags
+from aforo.operators.checks import audience_of, duplicate_names, repeat_rows, repeated_keys, taken_slots
 from aforo.operators.feeds import distinct_seq
+from aforo.operators.inserts import judge_catalog_rows, local_flags
 from aforo.plans import reports
-from aforo.schema import CATALOG_TABLES, DATASET_TABLES, LINKS, ROW_KEY, SPECS
+from aforo.schema import CATALOG_TABLES, DATASET_TABLES, ROW_KEY
 from aforo.session import materialize
 from aforo.sources.store import Store
 from aforo.sources.tables import Dataset, load_typed, read_text_shows, register_views
@@ -239,24 +240,12 @@ def _rules_array(flags: list[tuple[str, F.Column]]) -> F.Column:
     return F.array_distinct(F.filter(arr, lambda x: x.isNotNull()))
 
 
-def _local_flags(table: str) -> list[tuple[str, F.Column]]:
-    flags = [("type", c) for c in type_flags(table).values()]
-    flags += [("not_null", c) for c in not_null_flags(table).values()]
-    if table == "people":
-        flags.append(("email", F.col("email").isNotNull() & ~is_valid_email(F.col("email"))))
-    if table == "phones":
-        flags.append(("phone", F.col("phone").isNotNull() & ~is_valid_phone(F.col("phone"))))
-    if table == "venues":
-        flags.append(("positive", F.col("capacity") <= 0))
-    return flags
-
-
 def _with_rules(df: DataFrame, table: str, parents: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Add ``_rules``: the row-local rules broken, plus foreign_key against written parents.
 
     Materialised once, since both the written table and the quarantine read it.
     """
-    flags = _local_flags(table)
+    flags = local_flags(table)
     for i, (column, parent, parent_col) in enumerate(parents):
         flag = f"_p{i}"
         keys = parent.select(F.col(parent_col).alias(column), F.lit(True).alias(flag)).distinct()
@@ -347,34 +336,6 @@ def venue_double_booking_audit(ds: Dataset, out: str) -> DataFrame:
     )
 
 
-def _judge_delivery(rows: DataFrame, table: str, stored: DataFrame, parents: Dataset) -> DataFrame:
-    """Add ``rule`` to new ``rows`` of a catalog table (``seq`` orders them): the first rule that each breaks, or null.
-
-    A key, name or slot belongs to the stored row that has it, else to the first new row that breaks no earlier rule.
-    """
-    spec = SPECS[table]
-    key = spec.key[0]
-    rules = _local_flags(table)
-    for i, link in enumerate(link for link in LINKS if link.child == table):
-        known = parents[link.parent].select(F.col(link.parent_column).alias(link.column), F.lit(True).alias(f"_parent{i}"))
-        rows = rows.join(known, link.column, "left")
-        rules.append(("foreign_key", F.col(link.column).isNotNull() & F.col(f"_parent{i}").isNull()))
-    if "unreadable" in rows.columns:
-        rules.insert(0, ("type", F.size("unreadable") > 0))
-    rows = rows.withColumn("rule", admission.first_rule(*rules, ("primary_key", F.col(key).isNull())))
-    takes = [("primary_key", [key])]
-    if spec.unique_name:
-        rows = rows.withColumn("_name", fold_name(F.col(spec.unique_name)))
-        stored = stored.withColumn("_name", fold_name(F.col(spec.unique_name)))
-        takes.append(("unique", ["_name"]))
-    if table == "shows":
-        takes.append(("venue_slot", ["venue_id", "show_date", "start_sec"]))
-    for rule, columns in takes:
-        decided, rest = admission.split_by_rule(materialize(rows))
-        rows = decided.unionByName(admission.first_per_key(rest, columns, rule, stored))
-    return rows.drop("_name")
-
-
 def insert_catalog_delivery(ds: Dataset, new_shows: DataFrame, new_rows: DataFrame, out: str) -> DataFrame:
     """Insert delivered rows into the catalog that ``ingest_catalog`` stores, parents before their children.
 
@@ -393,7 +354,7 @@ def insert_catalog_delivery(ds: Dataset, new_shows: DataFrame, new_rows: DataFra
         else:
             own = new_rows.filter(F.col("table_name") == table)
             source, rows = "new_catalog_rows", own.select(F.col("row_id").alias("seq"), *stored.columns)
-        judged = write_table(_judge_delivery(rows, table, stored, tables), f"{out}/judged/{table}")
+        judged = write_table(judge_catalog_rows(rows, table, stored, tables), f"{out}/judged/{table}")
         inserted = judged.filter(F.col("rule").isNull()).select(*[F.col(f.name).cast(f.dataType) for f in stored.schema])
         tables[table] = write_table(stored.unionByName(inserted), f"{out}/{table}")
         write_table(judged.filter(F.col("rule").isNotNull()), f"{out}/refused/{table}")

@@ -27,6 +27,7 @@ from aforo.functions.columns import (
 from aforo.operators.feeds import (
     attendance_pairs,
     booking_pairs,
+    distinct_seq,
     show_attendance,
     show_fees,
 )
@@ -632,3 +633,59 @@ def artist_fee_trend(ds: Dataset) -> DataFrame:
         "known_fees",
         _dec(mean_cents / 100, 14, 2).alias("mean_fee"),
     )
+
+
+def export_personal_data(ds: Dataset) -> DataFrame:
+    """Everything held about each person who asks to be erased, as one record per person, good values and bad.
+
+    A person's own rows are gathered in one record; requests name single people, so records stay small.
+    """
+    asked = ds["erasures"].select("person_id").distinct()
+    people = ds["people"].select("person_id", "first_name", "surname1", "surname2", "email").join(asked, "person_id", "left_semi")
+    own = lambda table: ds[table].join(people.select("person_id"), "person_id", "left_semi")
+    phones = own("phones").groupBy("person_id").agg(F.array_sort(F.collect_set("phone")).alias("phones"))
+    artists = own("artists").groupBy("person_id").agg(F.min(F.struct("stage_name", "bio")).alias("artist"))
+    shows = ds["shows"].select("show_id", "show_name", "show_date")
+    out = people.join(phones, "person_id", "left").join(artists, "person_id", "left")
+    for table, value in (("attendance", "rating"), ("bookings", "fee")):
+        rows = distinct_seq(own(table)).join(shows, "show_id", "left")
+        row = F.struct("seq", "show_id", "show_name", "show_date", value, "recorded_at")
+        out = out.join(rows.groupBy("person_id").agg(F.array_sort(F.collect_list(row)).alias(table)), "person_id", "left")
+    names = ["person_id", "first_name", "surname1", "surname2", "email"]
+    listed = lambda name: F.coalesce(name, F.array()).alias(name)
+    return out.select(*names, listed("phones"), "artist.stage_name", "artist.bio", listed("attendance"), listed("bookings"))
+
+
+def promotion_return(ds: Dataset) -> DataFrame:
+    """Visitors, their ticket revenue and the cost per visitor of every promotion.
+
+    A visitor counts on the UTC day of their first record for the show, for the promotion that started last by then
+    (the smaller id of those that started together). Visitors are counted per show and day before they meet the
+    promotions, so a show with a large audience brings as many rows as it has days.
+    """
+    pairs = ds["attendance"].groupBy("person_id", "show_id").agg(F.min("recorded_at").alias("first"))
+    days = pairs.groupBy("show_id", utc_day(F.col("first")).alias("day")).agg(F.count(F.lit(1)).alias("visitors"))
+    promotions = ds["promotions"].select("promotion_id", "show_id", "spend", "starts_on")
+    starts = promotions.filter("starts_on IS NOT NULL").groupBy("show_id", F.col("starts_on").alias("day")).agg(F.min("promotion_id").alias("promotion_id"))
+    last = Window.partitionBy("show_id").orderBy("day", F.col("visitors").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    credited = (
+        days.unionByName(starts, allowMissingColumns=True)
+        .withColumn("promotion_id", F.last("promotion_id", ignorenulls=True).over(last))
+        .filter("visitors IS NOT NULL AND promotion_id IS NOT NULL")
+        .groupBy("promotion_id")
+        .agg(F.sum("visitors").alias("visitors"))
+    )
+    cents = (F.col("spend") * 100).cast("bigint")
+    visitors = F.coalesce("visitors", F.lit(0)).cast("bigint")
+    return (
+        promotions.join(credited, "promotion_id", "left")
+        .withColumn("visitors", visitors)
+        .join(ds["shows"].select("show_id", "ticket_price"), "show_id", "left")
+        .select(
+            "promotion_id",
+            "show_id",
+            "visitors",
+            (F.col("visitors") * F.col("ticket_price")).cast("decimal(22,2)").alias("revenue"),
+            F.when(F.col("spend") >= 0, round_ratio_half_up(cents, F.col("visitors") * 100, 2, 12)).alias("cost_per_visitor"),
+        )
+    )

@@ -384,3 +384,11 @@ def venue_rent_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_fee_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.artist_fee_trend(_ds(spark, root))
+
+
+def export_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    return reports.export_personal_data(_ds(spark, root))
+
+
+def promotion_return(spark: SparkSession, root: str) -> DataFrame:
+    return reports.promotion_return(_ds(spark, root))

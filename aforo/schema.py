@@ -108,3 +108,21 @@ ROW_KEY = {
     "bookings": "seq",
     "show_moves": "seq",
 }
+
+# Declared types of the columns of every table, in order; "time" is a clock time, held as seconds after midnight.
+COLUMN_TYPES: dict[str, dict[str, str]] = {
+    "people": {"person_id": "bigint", "first_name": "string", "surname1": "string", "surname2": "string", "email": "string"},
+    "phones": {"phone": "string", "person_id": "bigint"},
+    "activities": {"activity_id": "bigint", "activity_name": "string", "activity_type": "string"},
+    "venues": {
+        "venue_id": "bigint", "venue_name": "string", "address": "string", "locality": "string",
+        "capacity": "int", "rent": "decimal(8,2)", "features": "string",
+    },
+    "shows": {
+        "show_id": "bigint", "show_name": "string", "venue_id": "bigint", "show_date": "date", "start_time": "time",
+        "ticket_price": "decimal(6,2)", "activity_id": "bigint", "description": "string",
+    },
+    "artists": {"person_id": "bigint", "stage_name": "string", "bio": "string"},
+    "attendance": {"seq": "bigint", "person_id": "bigint", "show_id": "bigint", "rating": "int", "recorded_at": "timestamp"},
+    "bookings": {"seq": "bigint", "person_id": "bigint", "show_id": "bigint", "fee": "decimal(8,2)", "recorded_at": "timestamp"},
+}

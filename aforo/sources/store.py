@@ -93,10 +93,13 @@ class Store:
         """All tables of a build, by default the current one. They stay as they are when later builds follow."""
         return {name: self._open(*table) for name, table in self._listed(build).items()}
 
-    def adopt(self, paths: Mapping[str, str]) -> int:
-        """Start a build from the Parquet files or folders in ``paths``, which stay where they are."""
+    def adopt(self, paths: Mapping[str, str], without: str | None = None) -> int:
+        """Start a build from the Parquet files or folders in ``paths``, which stay where they are.
+
+        A column named ``without`` is left out of the tables, though it stays in the files.
+        """
         found = {name: self.spark.read.parquet(path) for name, path in paths.items()}
-        return self._commit({name: (df.schema.json(), _files(df)) for name, df in found.items()})
+        return self._commit({name: (df.drop(without or "").schema.json(), _files(df)) for name, df in found.items()})
 
     def publish(self, tables: Dataset) -> int:
         """Write ``tables`` as a whole new build that replaces all tables of the one before."""

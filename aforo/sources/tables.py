@@ -74,7 +74,7 @@ def load_text_shows(shows: DataFrame) -> DataFrame:
 # Every table a dataset folder may hold.
 ALL_TABLES = (
     "people", "phones", "activities", "venues", "shows", "artists",
-    "attendance", "bookings", "show_moves", "erasures", "person_rekeys",
+    "attendance", "bookings", "show_moves", "erasures", "person_rekeys", "promotions",
 )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import fold_name, is_valid_email, is_valid_phone, round_ratio_half_up, start_seconds
-from aforo.operators import admission, checks
+from aforo.operators import admission, checks, inserts
 from aforo.operators.ordering import max_before_seq, rank_by_seq
 from aforo.plans import reports
 
@@ -176,7 +176,7 @@ def test_insert_after_stored_rows_respects_seats_taken(spark):
     )
     batch = spark.createDataFrame([(5, 2, 10, None), (6, 3, 10, None), (7, 4, 10, None), (8, 1, 10, 4)],
                                   "seq long, person_id long, show_id long, rating int")
-    new, rejected = admission.insert_rows(ds, "attendance", batch)
+    new, rejected = inserts.insert_rows(ds, "attendance", batch, mode="quarantine")
     assert sorted(r.person_id for r in new["attendance"].collect()) == [1, 2, 3]
     assert {r.seq: r.rule for r in rejected.collect()} == {7: "capacity", 8: "primary_key"}
 
@@ -185,17 +185,29 @@ def test_strict_insert_rejects_the_whole_batch(spark):
     ds = _ds(spark, venues=[(1, 2)], shows=[(10, 1, D, "19:00")], people=[(1,), (2,), (3,)],
              attendance=[(1, 1, 10, None)])
     batch = spark.createDataFrame([(5, 2, 10, 9), (6, 3, 10, None)], "seq long, person_id long, show_id long, rating int")
-    new, rejected = admission.insert_rows(ds, "attendance", batch)
+    new, rejected = inserts.insert_rows(ds, "attendance", batch, mode="quarantine")
     assert [r.person_id for r in new["attendance"].filter("person_id = 3").collect()] == [3]
     assert [r.rule for r in rejected.collect()] == ["rating_range"]
     try:
-        admission.insert_rows(ds, "attendance", batch, mode="strict")
-    except admission.InsertRejected as failure:
+        inserts.insert_rows(ds, "attendance", batch)
+    except inserts.InsertRejected as failure:
         assert failure.count == 1
     else:
         raise AssertionError("strict insert accepted a bad row")
 
 
+def test_catalog_rows_are_inserted_under_their_rules(spark):
+    ds = _ds(spark, venues=[(1, 2)], shows=[(10, 1, D, "19:00")], people=[(1,), (2,)], artists=[(1,)])
+    ds["phones"] = spark.createDataFrame([("600000001", 1)], "phone string, person_id long")
+    batch = [(1, "600000001", 2), (2, "600000002", 2), (3, "600000002", 1), (4, "6", 1), (5, "600000003", 9), (6, "600000004", None)]
+    rows = spark.createDataFrame(batch, "seq long, phone string, person_id long")
+    new, rejected = inserts.insert_rows(ds, "phones", rows, mode="quarantine")
+    assert sorted(r.phone for r in new["phones"].collect()) == ["600000001", "600000002", "600000004"]
+    assert {r.seq: r.rule for r in rejected.collect()} == {1: "primary_key", 3: "primary_key", 4: "phone", 5: "foreign_key"}
+    new, rejected = inserts.insert_rows(ds, "phones", rows.filter("seq IN (2, 6)"))
+    assert new["phones"].count() == 3 and rejected.count() == 0
+
+
 def test_insert_booking_clashes_with_a_held_slot(spark):
     ds = _ds(
         spark,
@@ -205,7 +217,7 @@ def test_insert_booking_clashes_with_a_held_slot(spark):
         artists=[(7,)],
     )
     batch = spark.createDataFrame([(5, 7, 11, Decimal("50")), (6, 7, 12, None)], "seq long, person_id long, show_id long, fee decimal(12,2)")
-    new, rejected = admission.insert_rows(ds, "bookings", batch)
+    new, rejected = inserts.insert_rows(ds, "bookings", batch, mode="quarantine")
     assert {r.seq: r.rule for r in rejected.collect()} == {5: "artist_clash"}
     assert sorted(r.show_id for r in new["bookings"].collect()) == [10, 12]
 
