@@ -6,7 +6,7 @@ carry labels, so words of toxic documents are labelled from a sample: a word is
 toxic where one of its features stands in toxic documents far more often than in
 others. The field learns feature and transition weights from these words by
 forward-backward. A document's score comes from the marginals of all its words:
-their sum, the expected number of toxic words, calibrated on labelled documents.
+their sum, the expected number of toxic words, weighed against the text's length as labelled documents teach.
 
 Training is bounded: ``SAMPLE_TEXTS`` texts per label of up to ``SAMPLE_CHARS``
 characters, ``FIELD_TEXTS`` of them for the field. Of a longer text, ``SNIPPET_CHARS``
@@ -32,6 +32,7 @@ PREFIX_BYTES = (5, 7)
 MARKER_EVIDENCE = 14.0  # log-likelihood ratio of a feature that marks toxic documents
 CHAIN_WORDS = 256
 STEPS = 60
+JOINED = (1, 10, 100)
 KIND = "struct<score:double,spans:array<struct<start:int,end:int>>>"
 
 _LETTERS = np.zeros(256, bool)
@@ -40,13 +41,13 @@ _LETTERS[97:123] = _LETTERS[65:91] = _LETTERS[128:] = True
 
 class Field(NamedTuple):
     """Hashes of features in order and their weights; bias; weights of the tag pairs (other, toxic), (toxic, other),
-    (toxic, toxic); and the calibration's intercept and slope."""
+    (toxic, toxic); and the calibration's weights of the evidence."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
     moves: np.ndarray
-    scale: tuple[float, float]
+    scale: np.ndarray
 
 
 def _read(data: np.ndarray, offsets: np.ndarray):
@@ -156,22 +157,40 @@ def _fit_field(features, begin, size, labels) -> Field:
         parameters += 0.3 * speed / (1 - 0.9**step) / (np.sqrt(moment / (1 - 0.99**step)) + 1e-6)
     weights = parameters[:-4]
     used = np.abs(weights) > 0.05
-    return Field(names[used], weights[used], float(parameters[-4]), parameters[-3:].copy(), (0.0, 1.0))
+    return Field(names[used], weights[used], float(parameters[-4]), parameters[-3:].copy(), np.zeros(3))
 
 
-def _evidence(toxic_words: np.ndarray) -> np.ndarray:
-    return np.log(toxic_words + 0.01)
+def _evidence(toxic_words: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What a score weighs, a row for each: a constant, the expected number of toxic words, and the text's length.
 
+    A toxic word or two, or some hundred words more or less, change little.
+    """
+    return np.stack((np.ones(len(words)), np.log(toxic_words + 2.0), np.log(words + 1000.0)))
+
+
+def _calibrate(toxic_words: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression of the label on the evidence, for texts of all lengths.
 
-def _calibrate(toxic_words: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on the expected number of toxic words."""
-    x = np.stack((np.ones(len(toxic)), _evidence(toxic_words)))
-    w = np.zeros(2)
+    Long texts are rare, so ones as long as ``JOINED`` sampled texts are made up from sums: clean texts joined stay
+    clean, and one toxic text makes the whole toxic. Each length counts alike.
+    """
+    counts = np.stack((toxic_words, words))
+    clean, marked = counts[:, toxic == 0], counts[:, toxic == 1]
+    parts, labels, weights = [], [], []
+    for size in JOINED:
+        groups = clean.shape[1] // size
+        if groups:
+            joined = clean[:, : groups * size].reshape(2, groups, size)
+            parts += [joined.sum(axis=2), marked + joined[:, np.arange(marked.shape[1]) % groups, 1:].sum(axis=2)]
+            labels += [np.zeros(groups), np.ones(marked.shape[1])]
+            weights += [np.full(groups, float(size)), np.ones(marked.shape[1])]
+    x, y, weight = _evidence(*np.concatenate(parts, axis=1)), np.concatenate(labels), np.concatenate(weights)
+    w = np.zeros(3)
     for _ in range(30):
-        p = 1 / (1 + np.exp(-w @ x))
-        hessian = (x * (p * (1 - p))) @ x.T + 1e-2 * np.eye(2)
-        w += np.linalg.solve(hessian, x @ (toxic - p) - 1e-2 * w)
-    return float(w[0]), float(max(w[1], 0.0))
+        p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
+        hessian = (x * (weight * p * (1 - p))) @ x.T + 1e-2 * np.eye(3)
+        w += np.linalg.solve(hessian, x @ (weight * (y - p)) - 1e-2 * w)
+    return w
 
 
 def learn(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Field:
@@ -180,11 +199,14 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
     readable = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     marked = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("toxic"))
     usable = readable.select("key").join(marked, "key")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
-    chosen = usable.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE_TEXTS)
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        return Field(np.empty(0, np.uint64), np.empty(0), -10.0, np.zeros(3), (0.0, 1.0))
+        return Field(np.empty(0, np.uint64), np.empty(0), -10.0, np.zeros(3), np.array([0.0, 1.0, 0.0]))
+    # Hashes thin out each label to a few times the sample, so no task ranks a whole label.
+    share = F.when(F.col("toxic") == 1, counts[1]).otherwise(counts[0])
+    near = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 30)) * share < F.lit(2 * SAMPLE_TEXTS << 30)
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
+    chosen = usable.filter(near).withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE_TEXTS)
     start = F.pmod(F.xxhash64("key"), F.char_length("text") - SNIPPET_CHARS + 1).cast("int") + 1
     snippet = F.when(F.char_length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(F.substring(F.col("text"), start, F.lit(SNIPPET_CHARS)))
     texts = readable.select("key", F.lower(snippet).alias("text"))
@@ -211,9 +233,9 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
         own = slice(*np.searchsorted(begin, (a, b)))
         chance, _, _ = marginals(_weights(field, features[:, a:b]), begin[own] - a, size[own], field.moves)
         toxic_words += np.bincount(doc[a:b], chance, len(toxic))
-    intercept, slope = _calibrate(toxic_words, toxic)
-    sampled = np.log(toxic.sum() / (len(toxic) - toxic.sum()))
-    return field._replace(scale=(intercept + float(np.log(counts[1] / counts[0]) - sampled), slope))
+    scale = _calibrate(toxic_words, np.bincount(doc, minlength=len(toxic)), toxic)
+    scale[0] += np.log(counts[1] / counts[0]) - np.log(toxic.sum() / (len(toxic) - toxic.sum()))
+    return field._replace(scale=scale)
 
 
 def score(text: Column, field: Field) -> Column:
@@ -228,9 +250,9 @@ def score(text: Column, field: Field) -> Column:
             start, end, features, begin, size = _read(data, offsets)
             chance, _, _ = marginals(_weights(field, features), begin, size, field.moves)
             doc = np.searchsorted(offsets, start, "right") - 1
-            words = np.bincount(doc, chance, len(offsets) - 1)
-            scores.append(1 / (1 + np.exp(-field.scale[0] - field.scale[1] * _evidence(words))))
-            found: list[list[dict[str, int]]] = [[] for _ in words]
+            evidence = _evidence(np.bincount(doc, chance, len(offsets) - 1), np.bincount(doc, minlength=len(offsets) - 1))
+            scores.append(1 / (1 + np.exp(-np.clip(field.scale @ evidence, -500, 500))))
+            found: list[list[dict[str, int]]] = [[] for _ in scores[-1]]
             last = -2
             for i in np.flatnonzero(chance >= 0.5).tolist():
                 own, at = found[doc[i]], offsets[doc[i]]
