@@ -147,9 +147,11 @@ def encode(docs: DataFrame, folder: str | None = None, text: str = "text") -> Da
     rest = [c for c in docs.columns if c not in (text, "ids")]
     is_long = F.coalesce(F.char_length(text) > LONG_TEXT, F.lit(False))
     short = docs.filter(~is_long).select(*rest, _encode_here(F.col(text), folder).alias("ids"))
-    long = docs.filter(is_long).withColumn("digest", F.sha2(text, 256))
-    found = _encode_long(long.select("digest", F.col(text).alias("text")).dropDuplicates(["digest"]), folder)
-    return short.unionByName(long.drop("ids").join(found, "digest").select(*rest, "ids"))
+    own = F.struct(*rest) if rest else F.lit(None)  # so that no column's name meets those used here
+    long = docs.filter(is_long).select(own.alias("own"), F.sha2(text, 256).alias("digest"), F.col(text).alias("text"))
+    found = _encode_long(long.select("digest", "text").dropDuplicates(["digest"]), folder)
+    back = [F.col("own").getField(name).alias(name) for name in rest]
+    return short.unionByName(long.drop("text").join(found, "digest").select(*back, "ids"))
 
 
 def decode(ids: Column, folder: str | None = None) -> Column:
