@@ -31,8 +31,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that are not running text, and documents that fail as a whole."""
-    judged = quality.judge(docs).filter("quality.kept").withColumn("text", F.col("quality.cleaned"))
-    return judged.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
+    given = docs.withColumnRenamed("quality", "_quality")  # documents may have a column of that name
+    judged = quality.judge(given).filter("quality.kept").withColumn("text", F.col("quality.cleaned"))
+    judged = judged.withColumn("n_chars", F.char_length("text").cast("bigint"))
+    return judged.select([F.col("_quality").alias(c) if c == "quality" else c for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
