@@ -4,6 +4,9 @@ The feeds are read with Structured Streaming (file source, ``maxFilesPerTrigger`
 micro-batches) and each micro-batch is handled by ``foreachBatch`` with the
 same DataFrame operators as the batch jobs, given state read back from the
 committed outputs of earlier batches (see :mod:`aforo.streaming.batches`).
+What is looked up by key (stored pairs, seats, booked times, the per-show table) is
+kept in buckets, of which a batch reads those of its own keys (see
+:mod:`aforo.streaming.state`).
 
 Feeds arrive in ``seq`` order except for redelivered copies, which repeat an
 earlier ``seq``; so a row whose ``seq`` is above the largest ``seq`` already
@@ -39,7 +42,8 @@ from pyspark.sql.types import (
 from aforo.functions.columns import round_ratio_half_up
 from aforo.operators import admission
 from aforo.operators.ordering import max_before_seq
-from aforo.streaming.batches import BatchLog
+from aforo.streaming.batches import BatchLog, BatchWriter
+from aforo.streaming.state import KeyedState
 
 LATE_HOURS = 48
 HOUR_US = 3_600_000_000
@@ -109,8 +113,9 @@ def _new_rows(log: BatchLog, seen_table: str, batch: DataFrame, batch_id: int, m
         return batch.dropDuplicates(["seq"])
     fresh = batch.filter(F.col("seq") > F.lit(max_seq))
     older = batch.filter(F.col("seq") <= F.lit(max_seq))
-    if older.limit(1).count() > 0:
-        seen = log.read(seen_table, schema_of("seq long"), before=batch_id)
+    low, high = older.agg(F.min("seq"), F.max("seq")).first()
+    if low is not None:  # files of batches with other seqs are skipped by their statistics
+        seen = log.read(seen_table, schema_of("seq long"), before=batch_id).filter(F.col("seq").between(low, high))
         fresh = fresh.unionByName(older.join(seen, "seq", "left_anti"))
     return fresh.dropDuplicates(["seq"])
 
@@ -126,6 +131,11 @@ def _progress_row(rows: DataFrame, max_seq: int | None, high_us: int | None) ->
 ATTENDANCE_OUTCOME = schema_of("seq long, person_id long, show_id long, rating int, rule string")
 ALERTS = schema_of("show_id long, capacity int, last_seat_seq long")
 SEATS = schema_of("show_id long, admitted long")
+PAIR = schema_of("person_id long, show_id long")
+
+
+def _sum_seats(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("show_id").agg(F.sum("admitted").alias("admitted"))
 
 
 def attendance_admission_handler(
@@ -135,21 +145,19 @@ def attendance_admission_handler(
     capacities = shows.select("show_id", "venue_id").join(venues.select("venue_id", "capacity"), "venue_id").select(
         "show_id", "capacity"
     ).filter(F.col("capacity") > 0)
+    pairs = KeyedState(log, "stored_pairs", PAIR, "show_id")
+    seats = KeyedState(log, "seats", SEATS, "show_id", _sum_seats)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
         max_seq, high_us = _progress(log, batch_id)
         rows = _new_rows(log, "outcome", batch, batch_id, max_seq)
-        prior = log.read("outcome", ATTENDANCE_OUTCOME, before=batch_id)
-        stored = prior.filter(F.col("rule").isNull() | F.col("rule").isin("primary_key", "capacity"))
-        # Seats taken so far: per-show counts written by each earlier batch.
-        counts = log.read("seats", SEATS, before=batch_id).groupBy("show_id").agg(
-            F.sum("admitted").cast("long").alias("admitted")
-        )
+        touched = pairs.buckets(rows)
+        seen, counts = pairs.read(batch_id, touched), seats.read(batch_id, touched)
         outcome = admission.admit_attendance(
             rows, people, shows, venues, as_of,
-            seen_pairs=stored.select("person_id", "show_id"), admitted_per_show=counts,
+            seen_pairs=seen, admitted_per_show=counts,
         )
         writer = log.begin(batch_id)
         writer.write("outcome", outcome)
@@ -166,7 +174,8 @@ def attendance_admission_handler(
             .select("show_id", "capacity", "last_seat_seq")
         )
         writer.write("alerts", alerts)
-        writer.write("seats", now.select("show_id", F.col("_new").cast("long").alias("admitted")))
+        seats.add(writer, now.select("show_id", F.col("_new").alias("admitted")))
+        pairs.add(writer, written.filter(F.col("rule").isNull() | (F.col("rule") == "capacity")))
         writer.write("progress", _progress_row(rows, max_seq, high_us))
         writer.commit()
 
@@ -203,23 +212,31 @@ BOOKING_OUTCOME = schema_of(
 )
 
 
+SLOT = schema_of("person_id long, show_date date, start_sec int")
+
+
 def booking_admission_handler(log: BatchLog, artists: DataFrame, shows: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Admit each micro-batch after the bookings already stored and the times that artists are booked for."""
+    pairs = KeyedState(log, "stored_pairs", PAIR, "show_id")
+    slots = KeyedState(log, "held_slots", SLOT, "show_date")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
         max_seq, high_us = _progress(log, batch_id)
         rows = _new_rows(log, "outcome", batch, batch_id, max_seq)
-        prior = log.read("outcome", BOOKING_OUTCOME, before=batch_id)
-        stored = prior.filter(F.col("rule").isNull() | F.col("rule").isin("primary_key", "artist_clash"))
-        held = prior.filter(F.col("rule").isNull()).select("person_id", "show_date", "start_sec")
+        seen = pairs.read(batch_id, pairs.buckets(rows))
+        held = slots.read(batch_id, slots.buckets(shows.join(rows, "show_id", "left_semi")))
         outcome = admission.admit_bookings(
-            rows, artists, shows, seen_pairs=stored.select("show_id", "person_id"), held_slots=held
+            rows, artists, shows, seen_pairs=seen, held_slots=held
         )
         writer = log.begin(batch_id)
         writer.write("outcome", outcome)
         written = log.spark.read.parquet(f"{log.out}/outcome/batch={batch_id}/attempt={writer.attempt}")
         writer.write("bookings", written.filter(F.col("rule").isNull()).drop("rule", "show_date", "start_sec"))
         writer.write("quarantine", written.filter(F.col("rule").isNotNull()).drop("show_date", "start_sec"))
+        pairs.add(writer, written.filter(F.col("rule").isNull() | (F.col("rule") == "artist_clash")))
+        slots.add(writer, written.filter(F.col("rule").isNull() & F.col("start_sec").isNotNull()))
         writer.write("progress", _progress_row(rows, max_seq, high_us))
         writer.commit()
 
@@ -343,9 +360,9 @@ def _write_final_hours(
 
     In a feed in ``seq`` order no later row can change them. Where rows came out of order, the
     emitted hours that they change are emitted again; the latest batch's counts hold."""
-    ends = F.unix_micros("hour") + F.lit(HOUR_US)
-    closed = ends <= F.lit(new_high - LATE_HOURS * HOUR_US)
-    newly = F.lit(True) if old_high is None else ends > F.lit(old_high - LATE_HOURS * HOUR_US)
+    bound = lambda high: F.timestamp_micros(F.lit(high - (LATE_HOURS + 1) * HOUR_US))  # compared with files' statistics
+    closed = F.col("hour") <= bound(new_high)
+    newly = F.lit(True) if old_high is None else F.col("hour") > bound(old_high)
     partial = log.read("hourly", HOURLY, before=batch_id).withColumn("_now", F.lit(False)).unionByName(
         hourly.withColumn("_now", F.lit(True))
     )
@@ -355,7 +372,29 @@ def _write_final_hours(
     writer.write("final_hours", final.filter(newly | F.col("_now")).drop("_now"))
 
 
-def _write_show_state(log: BatchLog, writer, batch_id: int, rows: DataFrame, shows: DataFrame) -> None:
+SHOW_STATE = schema_of("show_id long, attendees long, ratings long, rating_sum long, last_seq long, batch int")
+
+
+def _first_of_pairs(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("person_id", "show_id").agg(
+        F.min_by("rating", "first_seq").alias("rating"), F.min("first_seq").alias("first_seq")
+    )
+
+
+def _latest_of_shows(rows: DataFrame) -> DataFrame:
+    latest = [F.max_by(c, "batch").alias(c) for c in ("attendees", "ratings", "rating_sum", "last_seq")]
+    return rows.groupBy("show_id").agg(*latest, F.max("batch").alias("batch"))
+
+
+def _pair_state(log: BatchLog) -> KeyedState:
+    return KeyedState(log, "pairs", PAIRS, "show_id", _first_of_pairs)
+
+
+def _show_state(log: BatchLog) -> KeyedState:
+    return KeyedState(log, "show_state", SHOW_STATE, "show_id", _latest_of_shows)
+
+
+def _write_show_state(log: BatchLog, writer: BatchWriter, batch_id: int, rows: DataFrame, shows: DataFrame) -> None:
     """Upsert the per-show attendance table: new pairs add attendees and ratings.
 
     A pair's rating is that of its smallest ``seq``; a smaller one that comes later replaces it."""
@@ -366,16 +405,16 @@ def _write_show_state(log: BatchLog, writer, batch_id: int, rows: DataFrame, sho
         .join(shows.select("show_id"), "show_id", "left_semi")
     )
     same = F.col("n.person_id").eqNullSafe(F.col("o.person_id")) & (F.col("n.show_id") == F.col("o.show_id"))
-    known = log.read("pairs", PAIRS, before=batch_id).alias("o").join(pairs.alias("n"), same, "left_semi")
-    old = known.groupBy("person_id", "show_id").agg(
-        F.min("first_seq").alias("old_seq"), F.min_by("rating", "first_seq").alias("old_rating")
+    touched = _pair_state(log).buckets(rows)
+    old = _pair_state(log).read(batch_id, touched).select(
+        "person_id", "show_id", F.col("first_seq").alias("old_seq"), F.col("rating").alias("old_rating")
     )
     first = F.col("old_seq").isNull() | (F.col("first_seq") < F.col("old_seq"))
     merged = pairs.alias("n").join(old.alias("o"), same, "left").select(
         "n.*", "old_seq", "old_rating", first.alias("_first")
     )
     merged = writer.write_and_read("pair_changes", merged)
-    writer.write("pairs", merged.filter("_first").select(*PAIRS.fieldNames()))
+    _pair_state(log).add(writer, merged.filter("_first"))
     gained = lambda new, gone: F.sum(F.when(F.col("_first"), new - gone).otherwise(0)).cast("long")
     has = lambda c: F.col(c).isNotNull().cast("int")
     value = lambda c: F.coalesce(F.col(c), F.lit(0))
@@ -385,25 +424,22 @@ def _write_show_state(log: BatchLog, writer, batch_id: int, rows: DataFrame, sho
         gained(value("rating"), value("old_rating")).alias("rating_sum"),
         F.max("last_seq").alias("last_seq"),
     )
-    current = current_show_state(log, before=batch_id)
+    current = _show_state(log).read(batch_id, touched)
     totals = [
         (F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.col(f"d.{c}")).alias(c) for c in ("attendees", "ratings", "rating_sum")
     ]
-    writer.write(
-        "show_state",
+    _show_state(log).add(
+        writer,
         delta.alias("d").join(current.alias("c"), "show_id", "left").select(
-            "show_id", *totals, F.greatest(F.col("c.last_seq"), F.col("d.last_seq")).alias("last_seq")
+            "show_id", *totals, F.greatest(F.col("c.last_seq"), F.col("d.last_seq")).alias("last_seq"),
+            F.lit(batch_id).alias("batch"),
         ),
     )
 
 
-def current_show_state(log: BatchLog, before: int | None = None) -> DataFrame:
-    """The per-show table as of the committed batches: each show's latest upsert."""
-    rows = log.read("show_state", schema_of(
-        "show_id long, attendees long, ratings long, rating_sum long, last_seq long, batch int"
-    ), before=before)
-    latest = [F.max_by(c, "batch").cast("long").alias(c) for c in ("attendees", "ratings", "rating_sum", "last_seq")]
-    return rows.groupBy("show_id").agg(*latest)
+def current_show_state(log: BatchLog) -> DataFrame:
+    """The per-show table as of the committed batches."""
+    return _show_state(log).read().drop("batch")
 
 
 def stream_captures(
