@@ -4,9 +4,10 @@ A rule names a host with all its subdomains and the beginning of a path; the lon
 rule that fits decides. URLs without one are judged by two smoothed Markov models, one
 of the URLs that rules accept and one of those they reject. A model uses the longest
 context of up to three characters that it has seen, mixing in the shorter ones. The
-models read a host without its last two names, which rules decide on. The
-mean log ratio per character is compared with a threshold that all but one percent of
-the accepted URLs pass.
+models read a host without its last two names, and a path without as many leading
+folders as rules name: rules decide on those. The mean log ratio per character is
+compared with a threshold that all but one percent of the accepted URLs pass; these are
+a quarter of them, from which the models have not learned.
 
 Characters are folded into 33 symbols, so a model has at most 33^4 entries however
 many URLs there are: that bounds what is broadcast.
@@ -25,6 +26,7 @@ ORDER = 4  # characters: three of context and the one judged
 SYMBOLS = 33
 SMOOTHING = 4.0
 ACCEPTED_PASS = 0.99
+CALIBRATION = 4  # one URL in so many sets the threshold
 
 Rule = tuple[str, str]  # verdict, "host/path"
 
@@ -46,10 +48,16 @@ def rule_of(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Column,
     return rule, verdict
 
 
-def _grams(host: Column, path: Column) -> Column:
-    """Every character of a URL behind its three predecessors."""
+def ruled_folders(rules: Sequence[Rule]) -> int:
+    """Most folders that a rule's path names."""
+    return max((sum(map(bool, name.split("/")[1:])) for _, name in rules), default=0)
+
+
+def _grams(host: Column, path: Column, folders: int) -> Column:
+    """Every character behind its three predecessors, in what rules leave of a URL."""
     own = F.regexp_replace(host, r"(^|\.)[^.]+\.[^.]+$", "")
-    plain = F.regexp_replace(F.regexp_replace(F.lower(F.concat(own, path)), "[0-9]", "0"), r"[^a-z0./_-]", "~")
+    rest = F.regexp_replace(path, rf"^(?:/[^/]*){{0,{folders}}}(?=/)", "")
+    plain = F.regexp_replace(F.regexp_replace(F.lower(F.concat(own, rest)), "[0-9]", "0"), r"[^a-z0./_-]", "~")
     padded = F.concat(F.lit("^" * (ORDER - 1)), plain)
     places = F.when(F.char_length(plain) > 0, F.sequence(F.lit(1), F.char_length(plain)))
     return F.transform(places, lambda i: F.substring(padded, i, F.lit(ORDER)))
@@ -71,18 +79,22 @@ def _ratios(counts: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: str = "url") -> DataFrame:
     """Per row: the key, ``host``, ``path``, ``rule`` (or null), ``verdict`` (allow or block) and ``score``.
 
-    Null URLs and those without ``://`` have an empty host and path, no rule and no score, and are allowed. Without URLs that
-    rules accept there is no threshold, and whatever has no rule is allowed. Rows may repeat; keys name rows.
+    Null URLs and those without ``://`` have an empty host and path, no rule and no score, and are allowed. Without URLs
+    that rules accept and that are kept for it there is no threshold, and whatever has no rule is allowed. Rows and keys
+    may repeat or be null: the score is the URL's own.
     """
     host, path = host_and_path(F.col(url))
     parts = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
     rule, verdict = rule_of(F.col("host"), F.col("path"), rules)
-    known = parts.withColumns({"rule": rule, "ruled": verdict})
-    grams = known.select("key", "ruled", F.explode(_grams(F.col("host"), F.col("path"))).alias("gram"))
-    counts = grams.groupBy("gram").agg(*(F.count_if(F.col("ruled") == side).alias(side) for side in ("block", "allow")))
-    scores = grams.join(F.broadcast(_ratios(counts)), "gram").groupBy("key").agg(F.avg("ratio").alias("score"))
-    scored = staged(known.join(scores, "key", "left"), "urls")
-    limit = scored.filter("ruled = 'allow'").agg(F.percentile_approx("score", ACCEPTED_PASS, 10_000)).first()[0]
+    kept = F.pmod(F.xxhash64("host", "path"), F.lit(CALIBRATION)) == 0
+    known = parts.withColumns({"rule": rule, "ruled": verdict, "calibrates": kept & (verdict == "allow")})
+    gram = F.explode(_grams(F.col("host"), F.col("path"), ruled_folders(rules))).alias("gram")
+    grams = known.select("host", "path", "ruled", "calibrates", gram)
+    learned = lambda side: F.count_if((F.col("ruled") == side) & ~F.col("calibrates")).alias(side)
+    counts = grams.groupBy("gram").agg(learned("block"), learned("allow"))
+    scores = grams.join(F.broadcast(_ratios(counts)), "gram").groupBy("host", "path").agg(F.avg("ratio").alias("score"))
+    scored = staged(known.join(scores, ["host", "path"], "left"), "urls")
+    limit = scored.filter("calibrates").agg(F.percentile_approx("score", ACCEPTED_PASS, 10_000)).first()[0]
     blocked = F.col("score") > F.lit(limit if limit is not None else float("inf"))
     own = F.when(F.coalesce(blocked, F.lit(False)), "block").otherwise("allow")
     return scored.select(

@@ -34,6 +34,7 @@ SHARD_PAGES = 2000
 ROLL_BYTES = 32 << 20
 DATE = "1970-01-01T00:00:00Z"
 LEVEL = 5
+STEP = 1 << 16  # bytes unpacked at once
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "file string, records bigint, first_id bigint, last_id bigint, bytes bigint, sha256 string"
 
@@ -42,14 +43,14 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
     """One archive record: a response, or a revisit of the record ``refers_to``, which has no payload of its own."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{'unnumbered' if page_id is None else page_id}>",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{_digest(payload)}",
         f"WARC-Block-Digest: sha1:{_digest(block)}",
@@ -72,20 +73,23 @@ class _File:
         self.system, self.folder = fs.FileSystem.from_uri(folder)
         self.hidden = f"{self.folder}/.{self.name}.{uuid.uuid4().hex}"
         self.stream = self.system.open_output_stream(self.hidden, compression=None)
-        self.hash, self.size, self.ids = hashlib.sha256(), 0, []
+        self.hash, self.size, self.records, self.ids = hashlib.sha256(), 0, 0, []
 
-    def add(self, page_id: int, data: bytes) -> None:
+    def add(self, page_id: int | None, data: bytes) -> None:
         packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
         member = packer.compress(data) + packer.flush()
         self.stream.write(member)
         self.hash.update(member)
         self.size += len(member)
-        self.ids.append(page_id)
+        self.records += 1
+        if page_id is not None:
+            self.ids = [*self.ids[:1], page_id]
 
     def finish(self) -> dict:
         self.stream.close()
         self.system.move(self.hidden, f"{self.folder}/{self.name}")
-        row = {"file": self.name, "records": len(self.ids), "first_id": self.ids[0], "last_id": self.ids[-1]}
+        first, last = (self.ids[0], self.ids[-1]) if self.ids else (None, None)
+        row = {"file": self.name, "records": self.records, "first_id": first, "last_id": last}
         return row | {"bytes": self.size, "sha256": self.hash.hexdigest()}
 
 
@@ -93,7 +97,8 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
     """Archive all ``pages`` in ``folder``, a new one that all executors share; returns the manifest.
 
     A null payload is empty and a null URL is left out. Keys are whole numbers; rows whose key repeats are
-    archived one by one, and where their payloads are equal too, all are responses.
+    archived one by one, and where their payloads are equal too, all are responses. Pages without a key are
+    responses as well, spread over all files by their payload.
     """
     spark = pages.sparkSession
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
@@ -103,10 +108,14 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
     revisits = digests.join(newest.filter("least < refers_to"), ["sha", "size"]).filter("id < refers_to")
     nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("url", "string"), ("payload", "binary"))]
     notes = revisits.select("id", *nothing, "refers_to", "sha", "size")
-    shard = range_of(F.col("id"), range_starts(pages.select("id"), SHARD_PAGES))
+    starts = range_starts(pages.select("id"), SHARD_PAGES)
+    shards = len(starts) or -(-pages.count() // SHARD_PAGES) or 1
+    anywhere = F.pmod(F.xxhash64("payload", "url"), F.lit(shards)).cast("int")
+    shard = F.when(F.col("id").isNull(), anywhere).otherwise(range_of(F.col("id"), starts))
     rows = pages.unionByName(notes.distinct(), allowMissingColumns=True)
     same = F.coalesce("sha", F.sha1("payload")), F.coalesce("size", F.octet_length("payload"))
-    rows = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "id", *same, F.col("refers_to").desc())
+    rows = rows.withColumn("shard", shard).repartitionById(shards, F.col("shard"))  # a task for each
+    rows = rows.sortWithinPartitions("shard", "id", *same, F.col("refers_to").desc(), "url")
     kind = pa.schema([("file", pa.string()), *((c, pa.int64()) for c in ("records", "first_id", "last_id", "bytes")), ("sha256", pa.string())])
     uri = folder if "://" in folder or folder.startswith("/") else re.sub("^([a-z]+):/*", r"\1:///", folder)
 
@@ -146,23 +155,31 @@ _HEADER = re.compile(rb"^([^:\r\n]+): ?(.*?)\r\n", re.M)
 
 
 def parse(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of every record of an archive file."""
-    while data:
-        member = zlib.decompressobj(31)
-        text = member.decompress(data)
-        data = member.unused_data
-        head, _, rest = text.partition(b"\r\n\r\n")
+    """Headers and block of every record of an archive file, unpacked in small steps."""
+    data, at = memoryview(data), 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            step = data[at : at + STEP]
+            if not step:
+                raise ValueError("the archive ends within a record")
+            parts.append(member.decompress(step))
+            at += len(step) - len(member.unused_data)
+        head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
         headers = {k.decode(): v.decode() for k, v in _HEADER.findall(head + b"\r\n")}
         yield headers, rest[: int(headers["Content-Length"])]
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the archives in ``folder``: page_id, url, record_type, refers_to, payload_digest,
+    """One row per record of the archives in ``folder``: page_id (or null), url, record_type, refers_to, payload_digest,
     payload_bytes (of the whole payload, also for revisits) and payload (null for revisits)."""
     schema = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, payload binary"
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
     names = [field.split()[0] for field in schema.split(", ")]
-    number = lambda text: int(text.rpartition(":")[2].rstrip(">"))
+
+    def number(name: str) -> int | None:
+        last = name.rpartition(":")[2].rstrip(">")
+        return None if last == "unnumbered" else int(last)
 
     def rows(content: bytes) -> Iterator[tuple]:
         for headers, block in parse(content):

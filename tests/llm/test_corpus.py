@@ -296,6 +296,16 @@ def test_pages_with_one_id_keep_their_own_payloads(spark):
     )
 
 
+def test_pages_without_an_id_are_archived(spark):
+    pages = [(None, "same"), (None, "same"), (3, "same"), (None, None), (4, "other")]
+    for rows in (pages, pages[:2]):
+        folder = scratch_path(spark, "archives")
+        manifest = warc.write(spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit(None).cast("string")), folder)
+        assert sum(r.records for r in manifest.collect()) == len(rows)
+        got = Counter((r.page_id, r.refers_to, r.payload.decode()) for r in warc.read(spark, folder).collect())
+        assert got == Counter((i, None, html or "") for i, html in rows)
+
+
 def test_ranges_are_even_for_ids_of_any_spread(spark):
     ids = [*range(500), *(10**15 + 7 * i for i in range(500)), -(2**62), 2**62]
     table = spark.createDataFrame([(i,) for i in ids], "id long")
@@ -315,3 +325,5 @@ def test_empty_tables(spark):
     assert fingerprints.fingerprint(none, ["doc_id"]).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert urls.judge(pages, [("block", "net/")]).count() == 0
+    folder = scratch_path(spark, "archives")
+    assert warc.write(pages, folder).count() == 0 and warc.read(spark, folder).count() == 0
