@@ -6,8 +6,9 @@ of the URLs that rules accept and one of those they reject. A model uses the lon
 context of up to three characters that it has seen, mixing in the shorter ones. The
 models read a host without its last two names, and a path without as many leading
 folders as rules name: rules decide on those. The mean log ratio per character is
-compared with a threshold that all but one percent of the accepted URLs pass; these are
-a quarter of them, from which the models have not learned.
+compared with a threshold that all but one percent of the accepted URLs pass. It is set
+on a quarter of the sites, from which the models have not learned: they know the names of
+the others by heart.
 
 Characters are folded into 33 symbols, so a model has at most 33^4 entries however
 many URLs there are: that bounds what is broadcast.
@@ -26,7 +27,7 @@ ORDER = 4  # characters: three of context and the one judged
 SYMBOLS = 33
 SMOOTHING = 4.0
 ACCEPTED_PASS = 0.99
-CALIBRATION = 4  # one URL in so many sets the threshold
+CALIBRATION = 4  # one accepted site in so many sets the threshold
 
 Rule = tuple[str, str]  # verdict, "host/path"
 
@@ -86,7 +87,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: st
     host, path = host_and_path(F.col(url))
     parts = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
     rule, verdict = rule_of(F.col("host"), F.col("path"), rules)
-    kept = F.pmod(F.xxhash64("host", "path"), F.lit(CALIBRATION)) == 0
+    site = F.regexp_extract("host", r"(?:[^.]+\.){0,2}[^.]*$", 0)
+    kept = F.pmod(F.xxhash64(site), F.lit(CALIBRATION)) == 0
     known = parts.withColumns({"rule": rule, "ruled": verdict, "calibrates": kept & (verdict == "allow")})
     gram = F.explode(_grams(F.col("host"), F.col("path"), ruled_folders(rules))).alias("gram")
     grams = known.select("host", "path", "ruled", "calibrates", gram)

@@ -8,7 +8,7 @@ from aforo.llm import urls
 
 RULES = [("block", "net/"), ("allow", "org/fr/"), ("allow", "example.net/en/")]
 #: Made up for the test: accepted sites write of music, rejected ones of prizes; one folder in each language.
-ACCEPTED = [f"http://{place}.hall.org/fr/{what}-{i}" for i, place in enumerate(["www", "tickets", "archive"] * 20) for what in ("concert", "recital")]
+ACCEPTED = [f"http://{place}.hall{i}.org/fr/{what}-{i}" for i, place in enumerate(["www", "tickets", "archive"] * 20) for what in ("concert", "recital")]
 REJECTED = [f"http://win{i}.site.net/{lang}/free-prizes-{i}" for i in range(40) for lang in ("es", "de", "en")]
 OTHERS = [f"http://www.city.com/{lang}/concert-{i}" for i in range(5) for lang in ("fr", "es", "de", "en")]
 SPAM = ["http://win7.city.com/fr/free-prizes-9", "http://win8.city.com/es/free-prizes-1"]
