@@ -105,10 +105,14 @@ def admit_within_capacity(ds: Dataset) -> DataFrame:
     return within_capacity(rows).select("seq", "show_id", F.col("rule").isNull().alias("admitted"))
 
 
-def _slots(shows: DataFrame) -> DataFrame:
-    """Date and start of each show, whose start is stored as seconds or as text."""
+def start_of(shows: DataFrame) -> F.Column:
+    """Start of each show in seconds, which is stored so or as text."""
     start = F.col("start_sec") if "start_sec" in shows.columns else start_seconds(F.col("start_time"))
-    return shows.select("show_id", "show_date", start.alias("start_sec"), F.lit(True).alias("_show_known"))
+    return start.alias("start_sec")
+
+
+def _slots(shows: DataFrame) -> DataFrame:
+    return shows.select("show_id", "show_date", start_of(shows), F.lit(True).alias("_show_known"))
 
 
 def booking_slots(ds: Dataset) -> DataFrame:

@@ -22,7 +22,7 @@ from aforo.operators.checks import audience_of, duplicate_names, repeat_rows, re
 from aforo.operators.feeds import distinct_seq
 from aforo.operators.inserts import judge_catalog_rows, local_flags
 from aforo.plans import reports
-from aforo.schema import CATALOG_TABLES, DATASET_TABLES, ROW_KEY
+from aforo.schema import CATALOG_TABLES, DATASET_TABLES, FEED_TABLES, ROW_KEY
 from aforo.session import materialize
 from aforo.sources.store import Store
 from aforo.sources.tables import Dataset, load_typed, read_text_shows, register_views
@@ -99,7 +99,7 @@ def apply_show_moves(ds: Dataset, out: str) -> DataFrame:
     venue_slot (the target slot is held by another show, or taken by an
     earlier applied move; slots freed by moves stay taken).
     """
-    shows = ds["shows"].select("show_id", "venue_id", "show_date", start_seconds(F.col("start_time")).alias("start_sec"))
+    shows = ds["shows"].select("show_id", "venue_id", "show_date", admission.start_of(ds["shows"]))
     moves = distinct_seq(ds["show_moves"]).select("seq", "show_id", "new_venue_id")
     first = moves.groupBy("show_id").agg(F.min("seq").alias("_first_move"))
     audience = audience_of(ds["attendance"], first).withColumnRenamed("attendees", "_audience")
@@ -208,8 +208,7 @@ def admit_bookings_into_stored(ds: Dataset, stored: DataFrame, out: str) -> Data
     """Admit the booking feed after the ``stored`` rows (person_id, show_id, fee), whose pairs and whose
     artists' dates and start times are taken. Writes the new table and the refused rows with their rule."""
     pairs = materialize(stored.select("show_id", "person_id").distinct())
-    shows = ds["shows"].select("show_id", "show_date", start_seconds(F.col("start_time")).alias("start_sec"))
-    slots = pairs.join(shows, "show_id").select("person_id", "show_date", "start_sec")
+    slots = pairs.join(admission.booking_slots(ds), "show_id").select("person_id", "show_date", "start_sec")
     outcome = admission.admit_bookings(ds["bookings"], ds["artists"], ds["shows"], pairs, slots)
     return _store(outcome.drop("show_date", "start_sec"), stored, "bookings", out)
 
@@ -396,6 +395,67 @@ def rebuild_database(ds: Dataset, store: Store, as_of: str = admission.DEFAULT_A
     )
 
 
+def _known_pairs(stored: DataFrame, value: str, people: DataFrame, shows: DataFrame) -> DataFrame:
+    """Each stored pair once, with its smallest ``value``, if its person and its show exist."""
+    pairs = stored.groupBy("person_id", "show_id").agg(F.min(value).alias(value))
+    return pairs.join(people, "person_id", "left_semi").join(shows, "show_id", "left_semi")
+
+
+def update_database(
+    ds: Dataset, stored: Dataset, new_shows: DataFrame, new_rows: DataFrame, erasures: DataFrame, rekeys: DataFrame,
+    store: Store, as_of: str = admission.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Bring the whole database up to date: deliveries for all tables, venue moves, erasures, then id changes.
+
+    ``ds`` holds the stored catalog, the new attendance and bookings and the ``show_moves``; ``stored`` the attendance
+    and bookings from before. Every step works on the tables that the step before left. The eight tables become the
+    current build of ``store``; refused rows and requests are written with their rule beside them. Returns for each table
+    stored_rows, inserted_rows, removed_rows (by erasures), changed_rows (another venue or person id) and final_rows.
+    """
+    spark, out = store.spark, f"{store.folder}/update-{uuid.uuid4().hex}"
+    read = lambda path: spark.read.parquet(f"{out}/{path}")
+    insert_catalog_delivery(ds, new_shows, new_rows, f"{out}/catalog")
+    before = {name: read(f"catalog/stored/{name}") for name in CATALOG_TABLES}
+    for name, value, people in (("attendance", "rating", "people"), ("bookings", "fee", "artists")):
+        known = _known_pairs(stored[name], value, before[people], before["shows"])
+        before[name] = write_table(known, f"{out}/before/{name}")
+
+    now = {**ds, **{name: read(f"catalog/{name}") for name in CATALOG_TABLES}}
+    admit_attendance_into_stored(now, before["attendance"], f"{out}/attendance", as_of)
+    admit_bookings_into_stored(now, before["bookings"], f"{out}/bookings")
+    for name in FEED_TABLES:
+        now[name] = write_table(load_typed(read(f"{name}/{name}"), name), f"{out}/typed/{name}")
+    moves = apply_show_moves(now, f"{out}/moves")
+
+    paths = {name: f"{out}/catalog/{name}" for name in CATALOG_TABLES} | {name: f"{out}/typed/{name}" for name in FEED_TABLES}
+    store.adopt(paths | {"shows": f"{out}/moves/shows"})
+    inserted = store.tables()
+    unknown = erasures.join(inserted["people"], "person_id", "left_anti").withColumn("rule", F.lit("unknown"))
+    write_table(unknown, f"{out}/refused/erasures")
+    erase_people(store, erasures)
+    statuses = rekey_people_job(store, rekeys).withColumnRenamed("status", "rule")
+    write_table(statuses.filter("rule != 'applied'"), f"{out}/refused/person_rekeys")
+
+    final = store.tables()
+    new_ids = statuses.filter("rule = 'applied'").select(F.col("new_person_id").alias("person_id"))
+    changed = {name: df.join(new_ids, "person_id", "left_semi") for name, df in final.items() if "person_id" in df.columns}
+    changed["shows"] = moves.filter(F.col("rule").isNull() & ~F.col("old_venue_id").eqNullSafe(F.col("new_venue_id")))
+    stages = {"stored": before, "inserted": inserted, "changed": changed, "final": final}
+    counts = union_all([
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(stage).alias("stage"), "n")
+        for stage, tables in stages.items() for name, df in tables.items()
+    ])
+    rows = counts.groupBy("table_name").pivot("stage", list(stages)).agg(F.sum("n")).fillna(0)
+    return rows.select(
+        "table_name",
+        F.col("stored").alias("stored_rows"),
+        (F.col("inserted") - F.col("stored")).alias("inserted_rows"),
+        (F.col("inserted") - F.col("final")).alias("removed_rows"),
+        F.col("changed").alias("changed_rows"),
+        F.col("final").alias("final_rows"),
+    )
+
+
 def publish_dataset(ds: Dataset, store: Store) -> DataFrame:
     """Write the eight tables (shows with ``start_sec``) as the current build of ``store``, read them back,
     and register every table and the ``show_summary`` view by name for SQL. Returns table_name and row_count."""

@@ -378,6 +378,13 @@ def rebuild_database(spark: SparkSession, root: str) -> DataFrame:
     return jobs.rebuild_database(_ds(spark, root), Store(spark, scratch_path(spark, "database")))
 
 
+def update_database(spark: SparkSession, root: str) -> DataFrame:
+    given = lambda name: read_table(spark, root, name)
+    stored = {name: given(f"stored_{name}") for name in ("attendance", "bookings")}
+    requests = [given(name) for name in ("new_shows", "new_catalog_rows", "erasures", "person_rekeys")]
+    return jobs.update_database(_ds(spark, root), stored, *requests, Store(spark, scratch_path(spark, "updated")))
+
+
 def venue_rent_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.venue_rent_coverage(_ds(spark, root))
 

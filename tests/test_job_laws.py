@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from aforo.functions.columns import fold_name, is_valid_phone
 from aforo.operators import admission
+from aforo.operators.cascade import CASCADE_LINKS
 from aforo.plans import jobs, reports
-from aforo.schema import DATASET_TABLES
+from aforo.schema import CATALOG_TABLES, DATASET_TABLES, FEED_TABLES, ROW_KEY
 from aforo.sources.store import Store
 from aforo.sources.tables import load_dataset
 
@@ -122,3 +123,31 @@ def test_publish_round_trip_keeps_rows_and_types(spark, data_dir, tmp_path):
         assert back.schema.simpleString() == given.schema.simpleString(), name
         assert back.exceptAll(given).count() == 0 and given.exceptAll(back).count() == 0, name
         assert counts[name] == given.count()
+
+
+def test_an_update_leaves_a_consistent_database(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    given = lambda name: spark.read.parquet(f"{root}/{name}.parquet")
+    store = Store(spark, str(tmp_path / "database"))
+    stored = {name: given(f"stored_{name}") for name in ("attendance", "bookings")}
+    requests = [given(name) for name in ("new_shows", "new_catalog_rows", "erasures", "person_rekeys")]
+    report = {r.table_name: r for r in jobs.update_database(load_dataset(spark, root), stored, *requests, store).collect()}
+    final = store.tables()
+    assert set(report) == set(final) == set(DATASET_TABLES)
+    for name, r in report.items():
+        assert r.final_rows == r.stored_rows + r.inserted_rows - r.removed_rows == final[name].count(), name
+        assert r.inserted_rows >= 0 and r.removed_rows >= 0 and r.changed_rows <= r.final_rows, name
+    assert sum(r.inserted_rows for r in report.values()) and report["people"].removed_rows and report["people"].changed_rows
+    keys = {name: [ROW_KEY[name]] for name in CATALOG_TABLES} | {name: ["person_id", "show_id"] for name in FEED_TABLES}
+    for name, key in keys.items():
+        assert final[name].groupBy(*key).count().filter("count > 1").count() == 0, name
+    for link in CASCADE_LINKS:
+        orphans = final[link.child].filter(F.col(link.column).isNotNull()).join(
+            final[link.parent].select(F.col(link.parent_column).alias(link.column)), link.column, "left_anti"
+        )
+        assert orphans.count() == 0, link
+    held = final["shows"].filter("venue_id IS NOT NULL AND show_date IS NOT NULL AND start_sec IS NOT NULL")
+    assert held.groupBy("venue_id", "show_date", "start_sec").count().filter("count > 1").count() == 0
+    assert final["people"].join(requests[2], "person_id", "left_semi").join(
+        requests[3].select(F.col("new_person_id").alias("person_id")), "person_id", "left_anti"
+    ).count() == 0
