@@ -100,7 +100,7 @@ class _Pieces:
             raw = data.tobytes()
             spans = zip(start[new[at]].tolist(), end[new[at]].tolist())
             self._add(distinct, (raw[a:b].decode() for a, b in spans))
-            slot[new] = self._find(hashes[new])
+            slot = self._find(hashes)  # known pieces too: the table may have grown
         entry = self.entry[slot]
         first = self.ends[entry]
         sizes = self.ends[entry + 1] - first

@@ -75,6 +75,15 @@ def test_special_tokens_match_in_their_own_case():
         assert got == [tokenizer(encoding.FILE).encode(text, add_special_tokens=False).ids for text in order]
 
 
+@pytest.mark.parametrize("kind, name", [(tokens.WordLevel, encoding.FILE), (tokens.ByteLevel, packing.FILE)])
+def test_known_words_keep_their_ids_while_new_ones_fill_the_table(kind, name, monkeypatch):
+    monkeypatch.setattr(tokens, "_FIRST_BITS", 4)
+    model = kind(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    for text in ("one two three", "one two three " + " ".join(map(str, range(500)))):
+        ((ids, _),) = model.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer(name).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n", [3, 40])
 def test_pairs_meet_in_the_first_bucket_that_they_share(spark, n):
     """Equal signatures stand for minima that agree in their lowest bytes; only the bucket of the last band is shared."""
