@@ -12,7 +12,7 @@ right side's are, and between them the window's are.
 from __future__ import annotations
 
 import os
-import unicodedata
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +20,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.normalizers import NFC
 
 from aforo.llm.tokens import WordLevel, word_level
 
 LONG_TEXT = 1 << 16
 FIRST_REACH = 32
 FILE = "word_bpe_49k.json"
+_SPECIAL = re.compile(r"(<\|(?:start|end)oftext\|>)")
 
 
 def _tokenizer(folder: str | None) -> WordLevel:
@@ -80,8 +82,11 @@ def join(model: WordLevel, text: str, left: Tokens, right: Tokens, begin: int, c
 
 
 def halves(text: str) -> list[str]:
-    """``text`` in composed form, halved until no part is longer than ``LONG_TEXT``."""
-    text = unicodedata.normalize("NFC", text)
+    """``text`` in composed form, halved until no part is longer than ``LONG_TEXT``.
+
+    An accent after a special token does not join it, so what stands between such tokens is composed by itself.
+    """
+    text = "".join(NFC().normalize_str(part) for part in _SPECIAL.split(text))
     parts = 1
     while len(text) > parts * LONG_TEXT:
         parts *= 2

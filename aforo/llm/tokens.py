@@ -123,8 +123,9 @@ class WordLevel:
         for data, offsets in slices(column):
             start, end = find_words(data, offsets)
             hashes = hash_spans(fold_case(data), start, end)
-            marks = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
-            if len(marks):  # special tokens match in their own case only
+            special = (data[:-1] == ord("<")) & (data[1:] == ord("|"))
+            marks = 1 + np.flatnonzero(special | (data[1:] & 0xFE == 0xCC))
+            if len(marks):  # special tokens match in their own case only, and accents join "j" but not "J"
                 own = np.unique(np.searchsorted(start, marks, "right") - 1)
                 hashes[own] = hash_spans(data, start[own], end[own])
             yield _encoded(self.pieces, data, start, end, hashes, offsets)

@@ -84,6 +84,18 @@ def test_known_words_keep_their_ids_while_new_ones_fill_the_table(kind, name, mo
         assert ids.tolist() == tokenizer(name).encode(text, add_special_tokens=False).ids
 
 
+def test_accents_join_the_letters_and_cases_that_they_belong_to(monkeypatch):
+    model = encoding._tokenizer(None)
+    whole = lambda text: model.tokenizer.encode(text, add_special_tokens=False).ids
+    for text in ("J\u030c", "j\u030c", "J\u030c"):  # one character only in lower case
+        ((ids, _),) = model.encode(pa.array([text]))
+        assert ids.tolist() == whole(text)
+    monkeypatch.setattr(encoding, "LONG_TEXT", 20)
+    text = "made up <|endoftext|>\u0338 for the test"  # the accent would join a plain >
+    parts = [(part, encoding.encode_part(model, part)) for part in encoding.halves(text)]
+    assert encoding.join_all(model, parts).tolist() == whole(text)
+
+
 @pytest.mark.parametrize("n", [3, 40])
 def test_pairs_meet_in_the_first_bucket_that_they_share(spark, n):
     """Equal signatures stand for minima that agree in their lowest bytes; only the bucket of the last band is shared."""
