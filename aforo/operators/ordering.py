@@ -5,7 +5,8 @@ Admitting rows "in arrival order" needs, per show, the rank of each row by
 plain window over ``partitionBy(show_id)`` would sort a hot show (a tenth of
 a feed, or more) inside a single task.
 
-Here ``seq`` is cut into blocks of ``2**bits`` consecutive values and blocks
+Groups of up to ``2**(bits + 4)`` rows are ranked by such a window. For larger ones
+``seq`` is cut into blocks of ``2**bits`` consecutive values and blocks
 into super-blocks of ``2**bits`` blocks. Because ``seq`` is distinct after
 de-duplication, every window below holds at most ``2**bits`` rows, except
 the top one, which holds one row per non-empty super-block (``2**(2*bits)``
@@ -39,9 +40,18 @@ def rank_by_seq(
     """Add ``rank_col``: the 1-based rank of each row's ``seq`` within its group.
 
     ``seq`` must be distinct within each group. Equivalent to
-    ``row_number().over(partitionBy(group_cols).orderBy("seq"))``.
+    ``row_number().over(partitionBy(group_cols).orderBy("seq"))``. ``df`` is read several times.
     """
     g = list(group_cols)
+    large = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1 << (bits + 4)).select(*g)
+    large = F.broadcast(large)  # few, as each has so many rows
+    whole = F.row_number().over(Window.partitionBy(*g).orderBy("seq")).cast("long")
+    small = df.join(large, g, "left_anti").withColumn(rank_col, whole)
+    return small.unionByName(_rank_in_blocks(df.join(large, g, "left_semi"), g, rank_col, bits))
+
+
+def _rank_in_blocks(df: DataFrame, g: list[str], rank_col: str, bits: int) -> DataFrame:
+    """``rank_by_seq`` for groups too large for one task."""
     keyed = _blocks(df, bits)
     per_block = keyed.groupBy(*g, "_super", "_block").agg(F.count(F.lit(1)).alias("_n"))
     per_super = per_block.groupBy(*g, "_super").agg(F.sum("_n").alias("_sn"))
