@@ -41,6 +41,7 @@ from pyspark.sql.types import (
 
 from aforo.functions.columns import round_ratio_half_up
 from aforo.operators import admission
+from aforo.operators.feeds import distinct_seq
 from aforo.operators.ordering import max_before_seq
 from aforo.streaming.batches import BatchLog, BatchWriter
 from aforo.streaming.state import KeyedState
@@ -102,7 +103,7 @@ def _progress(log: BatchLog, batch_id: int) -> tuple[int | None, int | None]:
 
 
 def _new_rows(log: BatchLog, seen_table: str, batch: DataFrame, batch_id: int, max_seq: int | None) -> DataFrame:
-    """Rows not processed before, one per seq.
+    """Rows not processed before; copies within the batch stay.
 
     Rows above the largest seq processed so far are new; rows at or below it
     are redelivered copies unless their seq is missing from ``seen_table``
@@ -110,14 +111,14 @@ def _new_rows(log: BatchLog, seen_table: str, batch: DataFrame, batch_id: int, m
     only when such rows exist.
     """
     if max_seq is None:
-        return batch.dropDuplicates(["seq"])
+        return batch
     fresh = batch.filter(F.col("seq") > F.lit(max_seq))
     older = batch.filter(F.col("seq") <= F.lit(max_seq))
     low, high = older.agg(F.min("seq"), F.max("seq")).first()
     if low is not None:  # files of batches with other seqs are skipped by their statistics
         seen = log.read(seen_table, schema_of("seq long"), before=batch_id).filter(F.col("seq").between(low, high))
         fresh = fresh.unionByName(older.join(seen, "seq", "left_anti"))
-    return fresh.dropDuplicates(["seq"])
+    return fresh
 
 
 def _progress_row(rows: DataFrame, max_seq: int | None, high_us: int | None) -> DataFrame:
@@ -313,7 +314,8 @@ def capture_handler(
         if log.is_committed(batch_id):
             return
         max_seq, high_us = _progress(log, batch_id)
-        rows = _new_rows(log, "rows", batch, batch_id, max_seq).select("seq", "person_id", "show_id", "rating", "recorded_at")
+        rows = distinct_seq(_new_rows(log, "rows", batch, batch_id, max_seq))
+        rows = rows.select("seq", "person_id", "show_id", "rating", "recorded_at")
         writer = log.begin(batch_id)
         judged, turned, disordered = _judge(log, rows, batch_id, max_seq, high_us)
         marked = writer.write_and_read("rows", judged)
