@@ -382,12 +382,21 @@ def monthly_locality_revenue(ds: Dataset) -> DataFrame:
     )
 
 
+TASK_ROWS = 500_000
+
+
 def loyal_attendees(ds: Dataset, min_shows: int = 10) -> DataFrame:
-    """People with at least ``min_shows`` distinct shows attended, with venues and ratings."""
+    """People with at least ``min_shows`` distinct shows attended, with venues and ratings.
+
+    A task gets about ``TASK_ROWS`` rows of whole people, however many there are, as it keeps their venues in memory.
+    """
+    attendance = ds["attendance"]
+    default = int(attendance.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        attendance_pairs(ds["attendance"])
-        .join(ds["people"].select("person_id"), "person_id", "left_semi")
+        attendance_pairs(attendance)
         .join(ds["shows"].select("show_id", "venue_id", "show_date"), "show_id")
+        .repartition(max(default, attendance.count() // TASK_ROWS), "person_id")
+        .join(ds["people"].select("person_id"), "person_id", "left_semi")
         .groupBy("person_id")
         .agg(
             F.count(F.lit(1)).alias("shows"),
