@@ -100,12 +100,12 @@ def load_sql_script(spark: SparkSession, path: str, store: Store) -> DataFrame:
     table_name, rows, characters (in all text values) and unreadable (values).
     """
     split = scratch_path(spark, "statements")
-    read_statements(spark, path).write.partitionBy("table_name").parquet(split)
+    read_statements(spark, path).write.option("compression", "zstd").partitionBy("table_name").parquet(split)
     kind = "names array<string>, rows array<string>, table_name string"
     statements = spark.read.schema(kind).parquet(split)
     paths = {name: scratch_path(spark, name) for name in (*DATASET_TABLES, "unreadable")}
     for name in DATASET_TABLES:
-        read_text(rows_of(statements, name), name).write.parquet(paths[name])
+        read_text(rows_of(statements, name), name).write.option("compression", "zstd").parquet(paths[name])
     read = {name: spark.read.parquet(paths[name]) for name in DATASET_TABLES}
     failed = [
         df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("string").alias("row_key"), F.inline("unreadable"))
