@@ -87,7 +87,8 @@ def _rank_in_blocks(df: DataFrame, g: list[str], rank_col: str, bits: int) -> Da
 def max_before_seq(df: DataFrame, value_col: str, out_col: str, bits: int = DEFAULT_BITS) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows with a smaller ``seq``.
 
-    Null for the first row. ``seq`` must be distinct across ``df``. ``greatest``
+    Null for the first row. Rows with equal ``seq`` are copies, of which one is kept: they
+    share a block, so the pass that looks inside blocks drops them too. ``greatest``
     skips nulls, so a missing prefix at either level is simply ignored.
     """
     keyed = _blocks(df, bits)
@@ -105,12 +106,16 @@ def max_before_seq(df: DataFrame, value_col: str, out_col: str, bits: int = DEFA
     prefix = block_prefix.join(super_prefix, "_super").select(
         "_block", F.greatest("_sp", "_bp").alias("_prefix")
     )
-    within = Window.partitionBy("_block").orderBy("seq").rowsBetween(*earlier)
+    within = Window.partitionBy("_block").orderBy("seq")
     return (
         keyed.drop("_super")
-        .withColumn("_inblock", F.max(value_col).over(within))
+        .withColumns({
+            "_inblock": F.max(value_col).over(within.rangeBetween(*earlier)),
+            "_copy": F.row_number().over(within) - F.rank().over(within),
+        })
+        .filter("_copy = 0")
         .join(prefix, "_block")
         .withColumn(out_col, F.greatest(F.col("_prefix"), F.col("_inblock")))
-        .drop("_block", "_prefix", "_inblock")
+        .drop("_block", "_prefix", "_inblock", "_copy")
     )
 

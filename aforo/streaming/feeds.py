@@ -41,7 +41,6 @@ from pyspark.sql.types import (
 
 from aforo.functions.columns import round_ratio_half_up
 from aforo.operators import admission
-from aforo.operators.feeds import distinct_seq
 from aforo.operators.ordering import max_before_seq
 from aforo.streaming.batches import BatchLog, BatchWriter
 from aforo.streaming.state import KeyedState
@@ -258,11 +257,11 @@ def admitted_bookings(log: BatchLog) -> DataFrame:
 
 
 def mark_late(rows: DataFrame, high_us: int | None, late_hours: int = LATE_HOURS) -> DataFrame:
-    """Add ``late``: captured more than ``late_hours`` before the latest earlier capture."""
-    with_high = max_before_seq(rows.withColumn("_us", F.unix_micros("recorded_at")), "_us", "_high")
-    high = F.greatest(F.col("_high"), F.lit(high_us).cast("long"))
-    late = F.coalesce(F.col("_us") < high - F.lit(late_hours * HOUR_US), F.lit(False))
-    return with_high.withColumn("late", late).drop("_us", "_high")
+    """Drop copies and add ``late``: captured more than ``late_hours`` before the latest earlier capture."""
+    with_high = max_before_seq(rows, "recorded_at", "_high")
+    high = F.greatest(F.unix_micros("_high"), F.lit(high_us).cast("long"))
+    late = F.coalesce(F.unix_micros("recorded_at") < high - F.lit(late_hours * HOUR_US), F.lit(False))
+    return with_high.withColumn("late", late).drop("_high")
 
 
 def _utc_day(ts) -> F.Column:
@@ -314,7 +313,7 @@ def capture_handler(
         if log.is_committed(batch_id):
             return
         max_seq, high_us = _progress(log, batch_id)
-        rows = distinct_seq(_new_rows(log, "rows", batch, batch_id, max_seq))
+        rows = _new_rows(log, "rows", batch, batch_id, max_seq)
         rows = rows.select("seq", "person_id", "show_id", "rating", "recorded_at")
         writer = log.begin(batch_id)
         judged, turned, disordered = _judge(log, rows, batch_id, max_seq, high_us)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from aforo.operators.ordering import rank_by_seq
+from aforo.operators.ordering import max_before_seq, rank_by_seq
 from aforo.plans import reports
 
 
@@ -18,6 +18,12 @@ def test_large_and_small_groups_are_ranked_alike(spark):
     assert len(got) == 200 and seen[99] == 160
 
 
+def test_running_max_drops_copies_in_the_same_pass(spark):
+    rows = [(1, 5), (1, 5), (2, 3), (2, 3), (2, 3), (3, 9), (8, 7), (8, 7)]
+    found = max_before_seq(spark.createDataFrame(rows, "seq long, v int"), "v", "m", bits=1)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 5, None), (2, 3, 5), (3, 9, 5), (8, 7, 9)]
+
+
 def test_loyal_attendees_takes_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(reports, "TASK_ROWS", 2)
     visits = [(i, i % 3, i // 3, 4) for i in range(60)]
