@@ -70,7 +70,7 @@ class BatchWriter:
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         path = f"{self.log._path(table)}/batch={self.batch_id}/attempt={self.attempt}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -55,3 +55,9 @@ def test_batch_20_reads_only_its_buckets_and_recent_changes(spark, tmp_path):
     assert got[1] == expected[1] and got[None] == expected[None]
     with pytest.raises(Exception, match="(?i)parquet|checksum|read"):
         state.read(20).collect()
+
+
+def test_batch_tables_are_stored_with_zstd(spark, tmp_path):
+    BatchLog(spark, str(tmp_path)).begin(0).write("seats", spark.range(5))
+    files = glob.glob(f"{tmp_path}/seats/**/*.parquet", recursive=True)
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
