@@ -70,3 +70,10 @@ def test_another_session_finds_the_last_complete_build(spark, store):
 def test_deleting_everything_leaves_empty_tables(spark, store):
     delete_stored(store, "people", spark.range(500).withColumnRenamed("id", "person_id"))
     assert {name: df.count() for name, df in store.tables().items()} == {"people": 0, "phones": 0, "attendance": 0, "venues": 1}
+
+
+def test_tables_of_jobs_are_stored_with_zstd(spark, tmp_path):
+    from aforo.plans.jobs import write_table
+
+    assert write_table(spark.range(5), str(tmp_path / "table")).count() == 5
+    assert list((tmp_path / "table").glob("*.zstd.parquet")) and not list((tmp_path / "table").glob("*.snappy.parquet"))
