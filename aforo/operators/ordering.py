@@ -31,6 +31,11 @@ def _blocks(df: DataFrame, bits: int) -> DataFrame:
     )
 
 
+def large_groups(df: DataFrame, group_cols: Sequence[str], bits: int = DEFAULT_BITS) -> DataFrame:
+    """The groups of ``df`` that have too many rows for one task. They are few, as each has so many."""
+    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1 << (bits + 4)).select(*group_cols)
+
+
 def rank_by_seq(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -43,8 +48,7 @@ def rank_by_seq(
     ``row_number().over(partitionBy(group_cols).orderBy("seq"))``. ``df`` is read several times.
     """
     g = list(group_cols)
-    large = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1 << (bits + 4)).select(*g)
-    large = F.broadcast(large)  # few, as each has so many rows
+    large = F.broadcast(large_groups(df, g, bits))
     whole = F.row_number().over(Window.partitionBy(*g).orderBy("seq")).cast("long")
     small = df.join(large, g, "left_anti").withColumn(rank_col, whole)
     return small.unionByName(_rank_in_blocks(df.join(large, g, "left_semi"), g, rank_col, bits))
